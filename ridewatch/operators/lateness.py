@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewatch.functions.timekeys import MICROS_PER_HOUR, floor_to
+from ridewatch.operators.airport import AIRPORT_TRIPS_HOURLY_SQL
+from ridewatch.operators.long_trips import AS_CODED_SQL_TEMPLATE, LONG_TRIPS_3H_SQL
 
 # Largest watermark table that is broadcast; beyond it the join shuffles.
 MAX_BROADCAST_BATCHES = 2_000_000
@@ -73,6 +75,16 @@ def split_late(
     return joined.withColumn("window_start", start).withColumn("is_late", late)
 
 
+def on_time(
+    rows: DataFrame,
+    batch_key: str,
+    window_us: int,
+    event_col: str = "pickup_ts",
+) -> DataFrame:
+    """The rows of :func:`split_late` that the stream keeps (original columns only)."""
+    return split_late(rows, batch_key, window_us, event_col).where(~F.col("is_late")).select(*rows.columns)
+
+
 # Reference SQL (DuckDB) over a ``taxi_trips`` view, used by the tests:
 # hourly arrival batches, zero-delay watermark over earlier batches.
 AIRPORT_LATE_TRIPS_SQL = """
@@ -109,3 +121,31 @@ SELECT record_id, vendor_id, pickup_ts, dropoff_ts, arrival_ts,
 FROM k JOIN m USING (b)
 WHERE time_bucket(INTERVAL 3 HOUR, pickup_ts, TIMESTAMP '1970-01-01') + INTERVAL 3 HOUR <= wm
 """
+
+# Rows an hourly-batch stream keeps: {KEEP} filters the rows that move the
+# watermark and {HOURS} is the window size.
+_ON_TIME_SQL_TEMPLATE = """
+SELECT * EXCLUDE (b, wm) FROM (
+  SELECT k.*, m.wm FROM (
+    SELECT *, time_bucket(INTERVAL 1 HOUR, timezone('UTC', arrival_ts), TIMESTAMP '1970-01-01') AS b
+    FROM taxi_trips WHERE {KEEP}) k
+  JOIN (
+    SELECT b, max(max(pickup_ts)) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+    FROM (SELECT pickup_ts,
+                 time_bucket(INTERVAL 1 HOUR, timezone('UTC', arrival_ts), TIMESTAMP '1970-01-01') AS b
+          FROM taxi_trips WHERE {KEEP})
+    GROUP BY b) m USING (b))
+WHERE wm IS NULL
+   OR time_bucket(INTERVAL {HOURS} HOUR, timezone('UTC', pickup_ts), TIMESTAMP '1970-01-01')
+      + INTERVAL {HOURS} HOUR > timezone('UTC', wm)
+"""
+
+AIRPORT_ON_TIME_SQL = _ON_TIME_SQL_TEMPLATE.format(KEEP="passenger_count >= 2 AND rate_code_id = 2", HOURS=1)
+LONG_TRIPS_ON_TIME_SQL = _ON_TIME_SQL_TEMPLATE.format(KEEP="true", HOURS=3)
+
+# What each hourly-batch report stream emits, over its on-time rows.
+AIRPORT_TRIPS_STREAM_SQL = AIRPORT_TRIPS_HOURLY_SQL.replace("FROM taxi_trips", f"FROM ({AIRPORT_ON_TIME_SQL})")
+LONG_TRIPS_STREAM_SQL = LONG_TRIPS_3H_SQL.replace("FROM taxi_trips", f"FROM ({LONG_TRIPS_ON_TIME_SQL})")
+LONG_TRIPS_STREAM_AS_CODED_SQL = AS_CODED_SQL_TEMPLATE.format(
+    ORDER="pickup_ts, dropoff_ts", SOURCE=f"({LONG_TRIPS_ON_TIME_SQL})"
+)

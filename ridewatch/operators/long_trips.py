@@ -276,14 +276,15 @@ GROUP BY vendor_id, time_bucket(INTERVAL 3 HOUR, pickup_ts, TIMESTAMP '1970-01-0
 HAVING count(*) >= 5
 """
 
-# The fold as a list reduction; {ORDER} is the order of each group's rows.
-_AS_CODED_SQL_TEMPLATE = """
+# The fold as a list reduction; {ORDER} is the order of each group's rows and
+# {SOURCE} the relation holding the trips.
+AS_CODED_SQL_TEMPLATE = """
 WITH t AS (
   SELECT vendor_id, record_id, arrival_ts,
          timezone('UTC', pickup_ts) AS pickup_ts, timezone('UTC', dropoff_ts) AS dropoff_ts,
          CAST(trunc(CAST(trunc((epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 1000000.0) AS BIGINT) % 3600 / 60.0)
               AS INTEGER) >= 20 AS lg
-  FROM taxi_trips),
+  FROM {SOURCE}),
 f AS (
   SELECT vendor_id,
          time_bucket(INTERVAL 3 HOUR, pickup_ts, TIMESTAMP '1970-01-01') AS window_start,
@@ -304,9 +305,11 @@ FROM f
 WHERE r.n >= 5
 """
 
-LONG_TRIPS_AS_CODED_SQL = _AS_CODED_SQL_TEMPLATE.format(ORDER="pickup_ts, dropoff_ts")
+LONG_TRIPS_AS_CODED_SQL = AS_CODED_SQL_TEMPLATE.format(ORDER="pickup_ts, dropoff_ts", SOURCE="taxi_trips")
 
-LONG_TRIPS_AS_CODED_ARRIVAL_ORDER_SQL = _AS_CODED_SQL_TEMPLATE.format(ORDER="arrival_ts, record_id")
+LONG_TRIPS_AS_CODED_ARRIVAL_ORDER_SQL = AS_CODED_SQL_TEMPLATE.format(
+    ORDER="arrival_ts, record_id", SOURCE="taxi_trips"
+)
 
 LONG_TRIPS_READING_DIFF_SQL = f"""
 WITH d AS ({LONG_TRIPS_3H_SQL}),

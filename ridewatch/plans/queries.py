@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewatch.functions.durations import is_long
 from ridewatch.operators import airport as A
 from ridewatch.operators import disorder, durations, ingest, lateness
 from ridewatch.operators import long_trips as LT
@@ -115,16 +116,8 @@ def pickup_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both reports over taxi_trips, written as tuple-text files and read back as (report, line)."""
     use_utc(spark)
-    trips = read_taxi_trips(spark, tables_dir)
     out = new_work_dir(spark, "reports")
-    lines = report_lines(A.airport_trips(trips), LT.long_trips(trips))
-    from ridewatch.plans.report_files import write_report_files
-
-    write_report_files(
-        spark,
-        {name: lines.where(F.col("report") == name) for name in ("jfkTrips.csv", "largeTrips.csv")},
-        out,
-    )
+    jobs.write_trip_reports(spark, read_taxi_trips(spark, tables_dir), out)
     return read_report_files(spark, out)
 
 
@@ -175,8 +168,6 @@ def airport_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips the hourly-batch long-trips stream drops as late, with the watermark and flag."""
     use_utc(spark)
-    from ridewatch.functions.durations import is_long
-
     rows = _arrival_batches(spark, tables_dir)
     split = lateness.split_late(rows, "arrival_hour", 3 * 3_600_000_000)
     return split.where("is_late").select(
@@ -189,3 +180,56 @@ def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         "watermark_ts",
         F.coalesce(is_long(F.col("pickup_ts"), F.col("dropoff_ts")), F.lit(False)).alias("is_long"),
     )
+
+
+def airport_trips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the hourly-batch airport stream emits: the report over qualifying, on-time trips.
+
+    Batches are UTC arrival hours; see :mod:`ridewatch.operators.lateness`.  The
+    streaming job itself is :func:`ridewatch.streaming.reports.airport_stream`.
+    """
+    use_utc(spark)
+    kept = _arrival_batches(spark, tables_dir).where(A.airport_condition())
+    return A.airport_trips(lateness.on_time(kept, "arrival_hour", 3_600_000_000))
+
+
+def long_trips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the hourly-batch long-trips stream emits (every trip moves the watermark)."""
+    use_utc(spark)
+    rows = _arrival_batches(spark, tables_dir)
+    return LT.long_trips(lateness.on_time(rows, "arrival_hour", 3 * 3_600_000_000))
+
+
+def long_trips_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the hourly-batch as-coded long-trips stream emits (fold in pickup order)."""
+    use_utc(spark)
+    rows = _arrival_batches(spark, tables_dir)
+    return LT.long_trips_as_coded(lateness.on_time(rows, "arrival_hour", 3 * 3_600_000_000), LT.PICKUP_ORDER)
+
+
+def _stream_report_lines(spark: SparkSession, tables_dir: str, as_coded: bool) -> DataFrame:
+    lines = read_trip_lines(spark, tables_dir)
+    trips = ingest.strict_trips(lines, carry=("file_mtime",))
+    cols = ["vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "rate_code_id", "file_mtime"]
+    trips = trips.select(*cols)
+    kept = trips.where(A.airport_condition())
+    airport = A.airport_trips(lateness.on_time(kept, "file_mtime", 3_600_000_000))
+    on_time = lateness.on_time(trips, "file_mtime", 3 * 3_600_000_000)
+    longs = LT.long_trips_as_coded(on_time, LT.PICKUP_ORDER) if as_coded else LT.long_trips(on_time)
+    return report_lines(airport, longs)
+
+
+def trip_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the file stream over trip_lines writes: both report files as (report, line).
+
+    Batches are files sharing a modification time, in time order.  The streaming
+    job itself is :func:`ridewatch.streaming.jobs.start_trip_report_streams`.
+    """
+    use_utc(spark)
+    return _stream_report_lines(spark, tables_dir, as_coded=False)
+
+
+def trip_reports_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`trip_reports_stream`, with the as-coded long-trips rule."""
+    use_utc(spark)
+    return _stream_report_lines(spark, tables_dir, as_coded=True)
