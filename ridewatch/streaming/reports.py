@@ -41,6 +41,7 @@ from ridewatch.operators.long_trips import (
     long_trips,
 )
 from ridewatch.sources.schema import LINE_TABLE_SCHEMA, TAXI_TRIPS_SCHEMA
+from ridewatch.workspace import write_single_file
 
 # Pickup of the end-of-input marker: later than any real trip.
 END_OF_INPUT_PICKUP = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
@@ -188,9 +189,7 @@ def end_of_input_line(spark: SparkSession) -> DataFrame:
 
 def write_end_of_input(marker: DataFrame, source_dir: str) -> str:
     """Drop the end-of-input marker into a stream's source folder as one new file."""
-    folder = f"{source_dir.rstrip('/')}/end-of-input-{uuid.uuid4().hex}"
-    marker.coalesce(1).write.parquet(folder)
-    return folder
+    return write_single_file(marker, f"{source_dir.rstrip('/')}/end-of-input-{uuid.uuid4().hex}.parquet")
 
 
 def without_marker(report: DataFrame) -> DataFrame:

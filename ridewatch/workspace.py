@@ -90,3 +90,24 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, so collected timestamps print as stored."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+
+
+def write_single_file(df, target: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as exactly one file at ``target``.
+
+    The file is written by one task into a hidden staging folder next to
+    ``target`` (file sources skip names starting with '_'), then moved into place
+    in one rename, so a folder watched by a stream never shows a partial file.
+    """
+    spark = df.sparkSession
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        df.coalesce(1).write.format(fmt).save(staging)
+        parts = list_files(spark, staging)
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one file in {staging}, found {len(parts)}")
+        publish_file(spark, parts[0], f"{parent}/{name}")
+        return f"{parent}/{name}"
+    finally:
+        remove_own_dir(spark, staging)
