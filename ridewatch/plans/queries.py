@@ -208,10 +208,13 @@ def long_trips_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _stream_report_lines(spark: SparkSession, tables_dir: str, as_coded: bool) -> DataFrame:
+    # Parse once into a work table (all 18 fields validated), then both reports
+    # and both watermark tables read the six columns they need from it.
     lines = read_trip_lines(spark, tables_dir)
-    trips = ingest.strict_trips(lines, carry=("file_mtime",))
     cols = ["vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "rate_code_id", "file_mtime"]
-    trips = trips.select(*cols)
+    parsed = new_work_dir(spark, "parsed-trips")
+    ingest.strict_trips(lines, carry=("file_mtime",)).select(*cols).write.parquet(parsed)
+    trips = spark.read.parquet(parsed)
     kept = trips.where(A.airport_condition())
     airport = A.airport_trips(lateness.on_time(kept, "file_mtime", 3_600_000_000))
     on_time = lateness.on_time(trips, "file_mtime", 3 * 3_600_000_000)
