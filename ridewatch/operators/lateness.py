@@ -122,17 +122,16 @@ FROM k JOIN m USING (b)
 WHERE time_bucket(INTERVAL 3 HOUR, pickup_ts, TIMESTAMP '1970-01-01') + INTERVAL 3 HOUR <= wm
 """
 
-# Rows an hourly-batch stream keeps: {KEEP} filters the rows that move the
-# watermark and {HOURS} is the window size.
-_ON_TIME_SQL_TEMPLATE = """
+# Rows a stream keeps: {KEEP} filters the rows that move the watermark, {BATCH}
+# is the micro-batch key and {HOURS} the window size.
+ON_TIME_SQL_TEMPLATE = """
 SELECT * EXCLUDE (b, wm) FROM (
   SELECT k.*, m.wm FROM (
-    SELECT *, time_bucket(INTERVAL 1 HOUR, timezone('UTC', arrival_ts), TIMESTAMP '1970-01-01') AS b
+    SELECT *, {BATCH} AS b
     FROM taxi_trips WHERE {KEEP}) k
   JOIN (
     SELECT b, max(max(pickup_ts)) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
-    FROM (SELECT pickup_ts,
-                 time_bucket(INTERVAL 1 HOUR, timezone('UTC', arrival_ts), TIMESTAMP '1970-01-01') AS b
+    FROM (SELECT pickup_ts, {BATCH} AS b
           FROM taxi_trips WHERE {KEEP})
     GROUP BY b) m USING (b))
 WHERE wm IS NULL
@@ -140,8 +139,10 @@ WHERE wm IS NULL
       + INTERVAL {HOURS} HOUR > timezone('UTC', wm)
 """
 
-AIRPORT_ON_TIME_SQL = _ON_TIME_SQL_TEMPLATE.format(KEEP="passenger_count >= 2 AND rate_code_id = 2", HOURS=1)
-LONG_TRIPS_ON_TIME_SQL = _ON_TIME_SQL_TEMPLATE.format(KEEP="true", HOURS=3)
+ARRIVAL_HOUR_SQL = "time_bucket(INTERVAL 1 HOUR, timezone('UTC', arrival_ts), TIMESTAMP '1970-01-01')"
+AIRPORT_KEEP_SQL = "passenger_count >= 2 AND rate_code_id = 2"
+AIRPORT_ON_TIME_SQL = ON_TIME_SQL_TEMPLATE.format(KEEP=AIRPORT_KEEP_SQL, HOURS=1, BATCH=ARRIVAL_HOUR_SQL)
+LONG_TRIPS_ON_TIME_SQL = ON_TIME_SQL_TEMPLATE.format(KEEP="true", HOURS=3, BATCH=ARRIVAL_HOUR_SQL)
 
 # What each hourly-batch report stream emits, over its on-time rows.
 AIRPORT_TRIPS_STREAM_SQL = AIRPORT_TRIPS_HOURLY_SQL.replace("FROM taxi_trips", f"FROM ({AIRPORT_ON_TIME_SQL})")

@@ -16,8 +16,16 @@ from ridewatch.functions.durations import is_long
 from ridewatch.operators import airport as A
 from ridewatch.operators import disorder, durations, ingest, lateness
 from ridewatch.operators import long_trips as LT
+from ridewatch.operators.airport import AIRPORT_TRIPS_HOURLY_SQL
+from ridewatch.operators.lateness import AIRPORT_KEEP_SQL, ON_TIME_SQL_TEMPLATE
+from ridewatch.operators.long_trips import AS_CODED_SQL_TEMPLATE, LONG_TRIPS_3H_SQL, LONG_TRIPS_AS_CODED_SQL
 from ridewatch.plans import jobs
-from ridewatch.plans.report_files import read_report_files, report_lines
+from ridewatch.plans.report_files import (
+    TRIP_LINES_AS_TRIPS_SQL,
+    read_report_files,
+    report_lines,
+    report_lines_sql,
+)
 from ridewatch.sources.tables import read_inbox_lines, read_taxi_trips, read_trip_lines, table_path
 from ridewatch.workspace import new_work_dir, use_utc
 
@@ -236,3 +244,26 @@ def trip_reports_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFr
     """As :func:`trip_reports_stream`, with the as-coded long-trips rule."""
     use_utc(spark)
     return _stream_report_lines(spark, tables_dir, as_coded=True)
+
+
+# --- reference SQL (DuckDB) of the report-file queries, used by the tests ------------
+
+REPORT_LINES_SQL = report_lines_sql(AIRPORT_TRIPS_HOURLY_SQL, LONG_TRIPS_3H_SQL)
+TRIP_REPORTS_JOB_SQL = report_lines_sql(AIRPORT_TRIPS_HOURLY_SQL, LONG_TRIPS_3H_SQL, TRIP_LINES_AS_TRIPS_SQL)
+TRIP_REPORTS_JOB_AS_CODED_SQL = report_lines_sql(
+    AIRPORT_TRIPS_HOURLY_SQL, LONG_TRIPS_AS_CODED_SQL, TRIP_LINES_AS_TRIPS_SQL
+)
+
+_FILE_BATCH = "arrival_ts"
+_AIRPORT_ON_TIME_LINES = ON_TIME_SQL_TEMPLATE.format(KEEP=AIRPORT_KEEP_SQL, HOURS=1, BATCH=_FILE_BATCH)
+_LONG_ON_TIME_LINES = ON_TIME_SQL_TEMPLATE.format(KEEP="true", HOURS=3, BATCH=_FILE_BATCH)
+TRIP_REPORTS_STREAM_SQL = report_lines_sql(
+    AIRPORT_TRIPS_HOURLY_SQL.replace("FROM taxi_trips", f"FROM ({_AIRPORT_ON_TIME_LINES})"),
+    LONG_TRIPS_3H_SQL.replace("FROM taxi_trips", f"FROM ({_LONG_ON_TIME_LINES})"),
+    TRIP_LINES_AS_TRIPS_SQL,
+)
+TRIP_REPORTS_STREAM_AS_CODED_SQL = report_lines_sql(
+    AIRPORT_TRIPS_HOURLY_SQL.replace("FROM taxi_trips", f"FROM ({_AIRPORT_ON_TIME_LINES})"),
+    AS_CODED_SQL_TEMPLATE.format(ORDER="pickup_ts, dropoff_ts", SOURCE=f"({_LONG_ON_TIME_LINES})"),
+    TRIP_LINES_AS_TRIPS_SQL,
+)

@@ -86,3 +86,46 @@ def read_report_files(spark: SparkSession, output_dir: str, names: tuple[str, ..
     paths = [f"{output_dir.rstrip('/')}/{n}" for n in names]
     raw = spark.read.text(paths)
     return raw.select(F.col("_metadata.file_name").alias("report"), F.col("value").alias("line"))
+
+
+# --- reference SQL (DuckDB), used by the tests -----------------------------------
+
+
+def _ts_text_sql(x: str) -> str:
+    return (
+        f"strftime({x}, '%Y-%m-%d %H:%M:%S') || '.' || CASE WHEN microsecond({x}) % 1000000 = 0 THEN '0' "
+        f"ELSE rtrim(lpad(CAST(microsecond({x}) % 1000000 AS VARCHAR), 6, '0'), '0') END"
+    )
+
+
+def report_lines_sql(airport_sql: str, long_trips_sql: str, trips_sql: str | None = None) -> str:
+    """(report, line) rows of two report queries; ``trips_sql``, when given,
+    stands in for the ``taxi_trips`` relation they read."""
+    head = f"WITH taxi_trips AS ({trips_sql}),\n" if trips_sql else "WITH "
+    return f"""
+{head}a AS ({airport_sql}),
+l AS ({long_trips_sql})
+SELECT 'jfkTrips.csv' AS report,
+       '(' || vendor_id || ',' || {_ts_text_sql('first_pickup_ts')} || ','
+           || {_ts_text_sql('last_dropoff_ts')} || ',' || passengers || ')' AS line
+FROM a
+UNION ALL
+SELECT 'largeTrips.csv' AS report,
+       '(' || vendor_id || ',' || strftime(trip_day, '%Y-%m-%d') || ',' || trips || ','
+           || {_ts_text_sql('first_pickup_ts')} || ',' || {_ts_text_sql('last_dropoff_ts')} || ')' AS line
+FROM l
+"""
+
+
+# trip_lines (all lines valid) as trips: the report fields, times as UTC, plus
+# the file time as the arrival time.
+TRIP_LINES_AS_TRIPS_SQL = """
+SELECT CAST(p[1] AS INTEGER) AS vendor_id,
+       timezone('UTC', CAST(p[2] AS TIMESTAMP)) AS pickup_ts,
+       timezone('UTC', CAST(p[3] AS TIMESTAMP)) AS dropoff_ts,
+       CAST(p[4] AS INTEGER) AS passenger_count,
+       CAST(p[6] AS INTEGER) AS rate_code_id,
+       file_mtime AS arrival_ts,
+       line_id AS record_id
+FROM (SELECT string_split(line, ',') AS p, file_mtime, line_id FROM trip_lines)
+"""
