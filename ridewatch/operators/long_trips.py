@@ -34,11 +34,13 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridewatch.functions.durations import LONG_TRIP_MINUTES, is_long, is_long_wrapped
 from ridewatch.functions.timekeys import floor_to, hours, utc_date
@@ -60,30 +62,45 @@ def long_trip_groups(
     window_hours: int = LONG_WINDOW_HOURS,
     watermark_delay: str = "0 seconds",
 ) -> DataFrame:
-    """Documented report with the window start kept: report columns + window_start."""
+    """Documented report with the window kept: report columns + window_start
+    (+ window_start_us, the grouping key, on batch input)."""
     base = trips.select("vendor_id", "pickup_ts", "dropoff_ts")
     if base.isStreaming:
         # The watermark sits below the long filter, so every trip moves event time.
         base = base.withWatermark("pickup_ts", watermark_delay)
     long_rows = base.where(is_long(F.col("pickup_ts"), F.col("dropoff_ts"), min_minutes))
-    grouped = long_rows.groupBy(
-        F.col("vendor_id"), F.window("pickup_ts", f"{window_hours} hours").alias("window")
-    )
-    agg = grouped.agg(
+    aggs = [
         F.count(F.lit(1)).alias("trips"),
         F.min("pickup_ts").alias("first_pickup_ts"),
         F.max("dropoff_ts").alias("last_dropoff_ts"),
-    )
-    return agg.where(F.col("trips") >= min_trips).select(
+    ]
+    report = [
         "vendor_id",
         utc_date(F.col("first_pickup_ts")).alias("trip_day"),
         "trips",
         "first_pickup_ts",
         "last_dropoff_ts",
-        F.col("window.start").alias("window_start"),
+    ]
+    if base.isStreaming:
+        # Streaming state is evicted by the event-time window struct.
+        grouped = long_rows.groupBy(F.col("vendor_id"), F.window("pickup_ts", f"{window_hours} hours").alias("window"))
+        agg = grouped.agg(*aggs)
+        return agg.where(F.col("trips") >= min_trips).select(*report, F.col("window.start").alias("window_start"))
+    # Batch groups on the window start in epoch microseconds: a cheap hash key,
+    # and the same partitioning the as-coded fold uses, so joins of the two
+    # readings need no further exchange.
+    keyed = long_rows.withColumn("window_start_us", window_start_us(F.col("pickup_ts"), window_hours))
+    agg = keyed.groupBy("vendor_id", "window_start_us").agg(*aggs)
+    return agg.where(F.col("trips") >= min_trips).select(
+        *report, F.timestamp_micros("window_start_us").alias("window_start"), "window_start_us"
     )
 
 
+def window_start_us(pickup, window_hours: int = LONG_WINDOW_HOURS):
+    """Epoch microseconds of the start of the UTC-aligned window holding ``pickup``."""
+    return F.unix_micros(floor_to(pickup, hours(window_hours)))
+
+
 def long_trips(
     trips: DataFrame,
     min_minutes: int = LONG_TRIP_MINUTES,
@@ -115,7 +132,7 @@ def _wrapped_long_us(span_us: int, min_minutes: int) -> bool:
 
 
 def _fold_sorted(batches: Iterator[pd.DataFrame], min_minutes: int) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (vendor_id, window_start_us, order...) into one row per group."""
+    """Fold rows sorted by (vendor_id, window_start_us, _key) into one row per group."""
     key = None
     start = end = count = 0
     long_state = False
@@ -161,6 +178,35 @@ def _fold_frame(out: dict[str, list]) -> pd.DataFrame:
     return frame
 
 
+def _decimal_lit(value: int, digits: int):
+    return F.lit(Decimal(value)).cast(f"decimal({digits},0)")
+
+
+def packed_order_key(trips: DataFrame, order: Sequence[str]):
+    """One ``decimal(38,0)`` that sorts like the tuple of ``order`` columns.
+
+    Timestamps take 18 digits (epoch microseconds shifted to be non-negative),
+    integers 20 (shifted by 2^63).  A single decimal keeps the aggregate that
+    picks a window's last short row hash-based (a struct maximum would force a
+    sort-based aggregate) and gives the fold one sort key.
+    """
+    parts = []
+    for name in order:
+        dtype = trips.schema[name].dataType
+        if isinstance(dtype, T.TimestampType):
+            parts.append((F.unix_micros(F.col(name)).cast("decimal(18,0)") + _decimal_lit(10**17, 18), 18))
+        elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            parts.append((F.col(name).cast("decimal(20,0)") + _decimal_lit(2**63, 20), 20))
+        else:
+            raise TypeError(f"cannot order the fold by {name} of type {dtype.simpleString()}")
+    if sum(d for _, d in parts) > 38:
+        raise ValueError(f"order columns {list(order)} do not fit one decimal(38,0) key")
+    key, _ = parts[0]
+    for part, digits in parts[1:]:
+        key = key * _decimal_lit(10**digits, digits + 1) + part
+    return key.cast("decimal(38,0)")
+
+
 def long_trips_as_coded_groups(
     trips: DataFrame,
     order_by: Sequence[str] = PICKUP_ORDER,
@@ -168,49 +214,41 @@ def long_trips_as_coded_groups(
     min_trips: int = MIN_LONG_TRIPS,
     window_hours: int = LONG_WINDOW_HOURS,
 ) -> DataFrame:
-    """As-coded report with the window start kept: report columns + window_start.
+    """As-coded report with the window kept: report columns + window_start, window_start_us.
 
-    ``order_by`` names the columns that order each group's rows for the fold;
-    ties between rows equal in those columns must be rows that are equal for the
-    fold (exact copies, or rows with equal pickup and dropoff).
+    ``order_by`` names the columns that order each group's rows for the fold
+    (timestamps or integers); ties between rows equal in those columns must be
+    rows that are equal for the fold (exact copies, or equal pickup and dropoff).
     """
     order = list(order_by)
-    size_us = hours(window_hours)
     needed = list(dict.fromkeys(["vendor_id", "pickup_ts", "dropoff_ts", *order]))
-    rows = (
-        trips.select(*needed)
-        .where(F.col("pickup_ts").isNotNull())
-        .select(
-            "vendor_id",
-            F.unix_micros(floor_to(F.col("pickup_ts"), size_us)).alias("window_start_us"),
-            *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-            F.unix_micros("pickup_ts").alias("start_us"),
-            F.unix_micros("dropoff_ts").alias("end_us"),
-            F.coalesce(is_long_wrapped(F.col("pickup_ts"), F.col("dropoff_ts"), min_minutes), F.lit(False)).alias(
-                "is_long"
-            ),
-        )
+    base = trips.select(*needed).where(F.col("pickup_ts").isNotNull())
+    rows = base.select(
+        "vendor_id",
+        window_start_us(F.col("pickup_ts"), window_hours).alias("window_start_us"),
+        packed_order_key(base, order).alias("_key"),
+        F.unix_micros("pickup_ts").alias("start_us"),
+        F.unix_micros("dropoff_ts").alias("end_us"),
+        F.coalesce(is_long_wrapped(F.col("pickup_ts"), F.col("dropoff_ts"), min_minutes), F.lit(False)).alias(
+            "is_long"
+        ),
     )
-    order_cols = [f"_o{i}" for i in range(len(order))]
     long_rows = rows.where("is_long")
     # Only the last short row of a group can change the fold's result.
     last_short = (
         rows.where(~F.col("is_long"))
         .groupBy("vendor_id", "window_start_us")
-        .agg(F.max(F.struct(*order_cols, "start_us", "end_us")).alias("_last"))
-        .select(
-            "vendor_id",
-            "window_start_us",
-            *[F.col(f"_last.{c}").alias(c) for c in order_cols],
-            F.col("_last.start_us").alias("start_us"),
-            F.col("_last.end_us").alias("end_us"),
-            F.lit(False).alias("is_long"),
+        .agg(
+            F.max("_key").alias("_key"),
+            F.max_by("start_us", "_key").alias("start_us"),
+            F.max_by("end_us", "_key").alias("end_us"),
         )
+        .withColumn("is_long", F.lit(False))
     )
     sequence = (
         long_rows.unionByName(last_short)
         .repartition("vendor_id", "window_start_us")
-        .sortWithinPartitions("vendor_id", "window_start_us", *order_cols, "start_us", "end_us")
+        .sortWithinPartitions("vendor_id", "window_start_us", "_key")
     )
     folded = sequence.mapInPandas(lambda it: _fold_sorted(it, min_minutes), _FOLD_SCHEMA)
     return folded.where(F.col("trips") >= min_trips).select(
@@ -220,6 +258,7 @@ def long_trips_as_coded_groups(
         F.timestamp_micros("span_start_us").alias("first_pickup_ts"),
         F.timestamp_micros("span_end_us").alias("last_dropoff_ts"),
         F.timestamp_micros("window_start_us").alias("window_start"),
+        "window_start_us",
     )
 
 
@@ -238,25 +277,27 @@ def long_trips_as_coded(
 def reading_diff(documented: DataFrame, as_coded: DataFrame) -> DataFrame:
     """Reconcile the two readings per vendor and window.
 
-    Both inputs carry report columns plus ``window_start``.  Output: vendor_id,
-    window_start, documented_trips, as_coded_trips, same_row (true only when both
-    rows exist and agree on all five report columns).  Both sides hold one row
-    per reported group, so the full outer join shuffles only report rows.
+    Both inputs carry report columns plus ``window_start_us`` (as given by
+    :func:`long_trip_groups` and :func:`long_trips_as_coded_groups` on batch
+    input).  Output: vendor_id, window_start, documented_trips, as_coded_trips,
+    same_row (true only when both rows exist and agree on all five report
+    columns).  Both sides come out of exchanges on (vendor_id, window_start_us),
+    so the full outer join reuses that partitioning.
     """
     d = documented.select(
-        "vendor_id", "window_start", *[F.col(c).alias(f"d_{c}") for c in LONG_REPORT_COLUMNS[1:]]
+        "vendor_id", "window_start_us", *[F.col(c).alias(f"d_{c}") for c in LONG_REPORT_COLUMNS[1:]]
     )
     a = as_coded.select(
-        "vendor_id", "window_start", *[F.col(c).alias(f"a_{c}") for c in LONG_REPORT_COLUMNS[1:]]
+        "vendor_id", "window_start_us", *[F.col(c).alias(f"a_{c}") for c in LONG_REPORT_COLUMNS[1:]]
     )
-    joined = d.join(a, ["vendor_id", "window_start"], "full_outer")
+    joined = d.join(a, ["vendor_id", "window_start_us"], "full_outer")
     both = F.col("d_trips").isNotNull() & F.col("a_trips").isNotNull()
     same = both
     for c in LONG_REPORT_COLUMNS[1:]:
         same = same & F.col(f"d_{c}").eqNullSafe(F.col(f"a_{c}"))
     return joined.select(
         "vendor_id",
-        "window_start",
+        F.timestamp_micros("window_start_us").alias("window_start"),
         F.col("d_trips").alias("documented_trips"),
         F.col("a_trips").alias("as_coded_trips"),
         F.coalesce(same, F.lit(False)).alias("same_row"),
