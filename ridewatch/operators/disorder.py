@@ -15,7 +15,8 @@ one task:
    pickup before it *within its partition* (``mapInPandas``, numpy);
 3. the largest pickup of each partition, turned into an exclusive running
    maximum over partition ids, is the carry into each partition: a table with
-   one row per partition (bounded by the partition count), broadcast to all;
+   one row per partition (bounded by the partition count), broadcast to all.
+   Both branches read the same range exchange, which Spark runs once;
 4. the row's latest earlier pickup is the larger of the two, and an hourly
    aggregate (partial, then final) gives the report.
 
@@ -70,19 +71,24 @@ def pickup_order_violations(trips: DataFrame, partitions: int | None = None) ->
     keyed = trips.select("arrival_ts", "record_id", "pickup_ts").where(
         F.col("arrival_ts").isNotNull() & F.col("pickup_ts").isNotNull()
     )
-    ranged = keyed.repartitionByRange(n, "arrival_ts", "record_id").sortWithinPartitions(
-        "arrival_ts", "record_id"
+    # One range exchange feeds both branches below; Spark reuses it, so the
+    # rows are shuffled once and nothing is written besides the shuffle.
+    ranged = keyed.repartitionByRange(n, "arrival_ts", "record_id")
+    part_max = ranged.select(F.spark_partition_id().alias("part"), "pickup_ts").groupBy("part").agg(
+        F.max(F.unix_micros("pickup_ts")).alias("part_max_us")
     )
-    local = ranged.select(
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-        F.unix_micros("pickup_ts").alias("pickup_us"),
-        F.spark_partition_id().alias("part"),
-    ).mapInPandas(_local_running_max, _LOCAL_SCHEMA)
-    # Cut lineage: the carry pass and the final pass read the same ranged rows.
-    local = local.checkpoint(eager=True)
-    part_max = local.groupBy("part").agg(F.max("pickup_us").alias("part_max_us"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carry = part_max.select("part", F.max("part_max_us").over(before).alias("carry_us"))
+    local = (
+        ranged.sortWithinPartitions("arrival_ts", "record_id")
+        .select(
+            F.unix_micros("arrival_ts").alias("arrival_us"),
+            F.unix_micros("pickup_ts").alias("pickup_us"),
+            F.spark_partition_id().alias("part"),
+        )
+        .mapInPandas(_local_running_max, _LOCAL_SCHEMA)
+    )
+    # The carry table has one row per partition: a proven bound for broadcast.
     rows = local.join(F.broadcast(carry), "part", "left")
     prev = F.greatest(
         F.when(F.col("prev_max_us") != F.lit(_NONE), F.col("prev_max_us")),
