@@ -267,3 +267,11 @@ TRIP_REPORTS_STREAM_AS_CODED_SQL = report_lines_sql(
     AS_CODED_SQL_TEMPLATE.format(ORDER="pickup_ts, dropoff_ts", SOURCE=f"({_LONG_ON_TIME_LINES})"),
     TRIP_LINES_AS_TRIPS_SQL,
 )
+
+# Valid partner-feed lines as trips (UTC times), for the reports of inbox_reports_job.
+INBOX_TRIPS_SQL = f"""
+SELECT vendor_id, timezone('UTC', pickup_ts) AS pickup_ts, timezone('UTC', dropoff_ts) AS dropoff_ts,
+       passenger_count, rate_code_id
+FROM ({ingest.INBOX_QUARANTINE_INGEST_SQL})
+"""
+INBOX_REPORTS_JOB_SQL = report_lines_sql(AIRPORT_TRIPS_HOURLY_SQL, LONG_TRIPS_3H_SQL, INBOX_TRIPS_SQL)
