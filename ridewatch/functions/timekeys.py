@@ -21,12 +21,6 @@ def floor_to(ts: Column, size_us: int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)))
 
 
-def window_end(ts: Column, size_us: int) -> Column:
-    """End (exclusive) of the epoch-aligned bucket holding ``ts``."""
-    us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)) + F.lit(size_us))
-
-
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of the UTC calendar day holding ``ts``."""
     us = F.unix_micros(ts)

@@ -27,12 +27,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of the lines of files arriving under ``path``."""
+    """A streaming DataFrame of the lines of raw text files arriving under ``path``:
+    (line_id, file_name, line_no, line) with line ids and numbers unknown (null)."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(path)
     return raw.select(
+        F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )

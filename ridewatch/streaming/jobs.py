@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewatch.operators.ingest import strict_trips
+from ridewatch.sources.text import stream_text_lines
 from ridewatch.plans.report_files import (
     AIRPORT_REPORT_FILE,
     LONG_TRIPS_REPORT_FILE,
@@ -55,13 +56,22 @@ def start_trip_report_streams(
     as_coded: bool = False,
     available_now: bool = True,
     max_files_per_trigger: int | None = 1,
+    input_format: str = "line_table",
 ) -> list[StreamingQuery]:
-    """Start the airport and long-trips report streams over arriving line files."""
+    """Start the airport and long-trips report streams over arriving line files.
+
+    ``input_format`` is 'line_table' (Parquet files of line_id, file_name,
+    line_no, line) or 'text' (raw trip files).
+    """
     prepare_session(spark)
     out_dir, checkpoint_dir = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
 
     def trips() -> DataFrame:
-        return strict_trips(read_line_stream(spark, source_dir, max_files_per_trigger))
+        if input_format == "text":
+            lines = stream_text_lines(spark, source_dir, max_files_per_trigger)
+        else:
+            lines = read_line_stream(spark, source_dir, max_files_per_trigger)
+        return strict_trips(lines)
 
     airport = airport_report_lines(airport_stream(trips()))
     longs_report = long_trips_stream_as_coded(trips()) if as_coded else long_trips_stream(trips())

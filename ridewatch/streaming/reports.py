@@ -34,12 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridewatch.functions.durations import LONG_TRIP_MINUTES, is_long, is_long_wrapped
 from ridewatch.functions.timekeys import floor_to, hours, utc_date
 from ridewatch.operators.airport import airport_condition, airport_trips
-from ridewatch.operators.long_trips import (
-    LONG_WINDOW_HOURS,
-    MIN_LONG_TRIPS,
-    PICKUP_ORDER,
-    long_trips,
-)
+from ridewatch.operators.long_trips import LONG_WINDOW_HOURS, MIN_LONG_TRIPS, long_trips
 from ridewatch.sources.schema import LINE_TABLE_SCHEMA, TAXI_TRIPS_SCHEMA
 from ridewatch.workspace import write_single_file
 
@@ -187,14 +182,16 @@ def end_of_input_line(spark: SparkSession) -> DataFrame:
     )
 
 
-def write_end_of_input(marker: DataFrame, source_dir: str) -> str:
-    """Drop the end-of-input marker into a stream's source folder as one new file."""
-    return write_single_file(marker, f"{source_dir.rstrip('/')}/end-of-input-{uuid.uuid4().hex}.parquet")
+def write_end_of_input(marker: DataFrame, source_dir: str, fmt: str = "parquet") -> str:
+    """Drop the end-of-input marker into a stream's source folder as one new file.
 
-
-def without_marker(report: DataFrame) -> DataFrame:
-    """Report rows of real vendors (drops anything keyed by the marker's vendor)."""
-    return report.where(F.col("vendor_id") != END_OF_INPUT_VENDOR)
+    For a folder of raw text files (``fmt='text'``) the marker is written as its
+    line text.
+    """
+    if fmt == "text":
+        marker = marker.select("line")
+    suffix = "csv" if fmt == "text" else fmt
+    return write_single_file(marker, f"{source_dir.rstrip('/')}/end-of-input-{uuid.uuid4().hex}.{suffix}", fmt)
 
 
 class LateRowRecorder:
@@ -278,5 +275,3 @@ def start_side_output(trips: DataFrame, recorder: LateRowRecorder, checkpoint_di
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
-
-ORDER = PICKUP_ORDER

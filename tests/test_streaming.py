@@ -179,6 +179,28 @@ def test_report_streams_over_line_files(spark, scratch):
     assert got == want and got
 
 
+def test_report_streams_over_raw_text_files(spark, scratch):
+    frames = _frames_of(spark, _random_batches(8, batches=3, per_batch=30))
+    lines = _line_frames(spark, frames)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    now = time.time()
+    for i, frame in enumerate(lines):
+        path = write_single_file(frame.select("line"), f"{source}/trips-{i}.csv", "text")
+        os.utime(path, (now + i, now + i))
+    marker = S.write_end_of_input(S.end_of_input_line(spark), source, "text")
+    os.utime(marker, (now + len(lines), now + len(lines)))
+    queries = start_trip_report_streams(spark, source, f"{scratch}/out", f"{scratch}/ck", input_format="text")
+    for q in queries:
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in read_stream_reports(spark, f"{scratch}/out").collect())
+    trips = strict_trips(_union(lines), carry=("file_mtime",))
+    airport = airport_trips(lateness.on_time(trips.where(airport_condition()), "file_mtime", MICROS_PER_HOUR))
+    longs = long_trips(lateness.on_time(trips, "file_mtime", 3 * MICROS_PER_HOUR))
+    want = sorted(tuple(r) for r in report_lines(airport, longs).collect())
+    assert got == want and got
+
+
 def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     frames = _line_frames(spark, _frames_of(spark, _random_batches(9, batches=4, per_batch=25)))
     source, table, ck = f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck"
