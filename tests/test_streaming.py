@@ -215,3 +215,50 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     ids = [r[0] for r in spark.read.parquet(table).select("line_id").collect()]
     assert 0 < first < len(ids)
     assert sorted(ids) == sorted(r[0] for r in _union(frames).select("line_id").collect())
+
+
+def test_real_trips_replayed_hour_by_hour(spark, scratch, small_tables):
+    """The first day of real arrivals, one file per arrival hour, through the real streams."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(small_tables, "taxi_trips.parquet"))
+    hours = pc.floor_temporal(table["arrival_ts"], unit="hour")
+    first = pc.min(hours).as_py()
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    now = time.time()
+    kept_hours = 24
+    for h in range(kept_hours):
+        start = first + dt.timedelta(hours=h)
+        part = table.filter(pc.equal(hours, pa.scalar(start, type=hours.type)))
+        if part.num_rows == 0:
+            continue
+        path = f"{source}/hour-{h:03d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (now + h, now + h))
+    marker = S.write_end_of_input(S.end_of_input_trip(spark), source)
+    os.utime(marker, (now + kept_hours, now + kept_hours))
+
+    S.prepare_session(spark)
+    q1 = S.start_append(S.airport_stream(S.read_trip_stream(spark, source)), f"{scratch}/air", f"{scratch}/ck1")
+    q2 = S.start_append(S.long_trips_stream(S.read_trip_stream(spark, source)), f"{scratch}/long", f"{scratch}/ck2")
+    q3 = S.start_side_output(
+        S.read_trip_stream(spark, source), S.long_trips_late_recorder(f"{scratch}/late", f"{scratch}/marks"), f"{scratch}/ck3"
+    )
+    for q in (q1, q2, q3):
+        q.awaitTermination()
+
+    trips = spark.read.parquet(*[f"{source}/hour-{h:03d}.parquet" for h in range(kept_hours) if os.path.exists(f"{source}/hour-{h:03d}.parquet")])
+    trips = trips.withColumn("arrival_hour", lateness.arrival_hour())
+    air = airport_trips(lateness.on_time(trips.where(airport_condition()), "arrival_hour", MICROS_PER_HOUR))
+    assert rows_of(spark.read.parquet(f"{scratch}/air"), *AIRPORT) == rows_of(air, *AIRPORT)
+    longs = long_trips(lateness.on_time(trips, "arrival_hour", 3 * MICROS_PER_HOUR), min_trips=5)
+    assert rows_of(spark.read.parquet(f"{scratch}/long"), *LONG) == rows_of(longs, *LONG)
+    late = lateness.split_late(trips, "arrival_hour", 3 * MICROS_PER_HOUR).where("is_late")
+    assert late.count() > 0
+    recorded = spark.read.parquet(f"{scratch}/late")
+    assert sorted(r[0] for r in recorded.select("record_id").collect()) == sorted(
+        r[0] for r in late.select("record_id").collect()
+    )
