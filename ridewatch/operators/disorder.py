@@ -65,9 +65,14 @@ def _local_running_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 
 def pickup_order_violations(trips: DataFrame, partitions: int | None = None) -> DataFrame:
-    """arrival_hour, rows, behind_rows, max_behind_us per UTC hour of arrival."""
+    """arrival_hour, rows, behind_rows, max_behind_us per UTC hour of arrival.
+
+    ``partitions`` sets the number of range partitions; by default it is the
+    larger of the shuffle-partition setting and the input's split count, so a
+    range partition holds about one input split's worth of rows at any size.
+    """
     spark = trips.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), trips.rdd.getNumPartitions())
     keyed = trips.select("arrival_ts", "record_id", "pickup_ts").where(
         F.col("arrival_ts").isNotNull() & F.col("pickup_ts").isNotNull()
     )
