@@ -6,7 +6,7 @@ every line strictly, and computes two per-vendor reports:
 * airport trips: per vendor and UTC hour of pickup, the passengers on airport
   flat-rate trips carrying two or more people;
 * long trips: vendors with five or more trips of at least 20 minutes in a fixed
-  3-hour pickup window, both as documented and with the legacy hour-wrapped
+  3-hour pickup window, both as documented and with the hour-wrapped
   reading.
 
 Every operator is a ``DataFrame -> DataFrame`` function that serves batch input

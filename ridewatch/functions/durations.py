@@ -1,7 +1,7 @@
 """Trip durations and the two long-trip rules.
 
 * documented rule: a trip is long when ``dropoff - pickup`` is at least 20 minutes;
-* hour-wrapped rule (the legacy job's arithmetic): take the whole seconds of the
+* hour-wrapped rule: take the whole seconds of the
   duration (truncated toward zero), keep the remainder modulo 3600 with the
   dividend's sign, divide by 60 truncating toward zero, and call the trip long
   when that is at least 20.  So 65 minutes reads as 5, 80 minutes as 20, and

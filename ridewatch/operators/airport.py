@@ -68,7 +68,7 @@ def airport_trips(
     return agg.select(*AIRPORT_REPORT_COLUMNS)
 
 
-# Reference SQL (DuckDB) over a ``taxi_trips`` view, used by the tests.
+# The same results as DuckDB SQL over a ``taxi_trips`` view, used by the tests.
 AIRPORT_TRIP_FILTER_SQL = """
 SELECT record_id, vendor_id, timezone('UTC', pickup_ts) AS pickup_ts,
        timezone('UTC', dropoff_ts) AS dropoff_ts, passenger_count

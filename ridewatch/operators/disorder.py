@@ -111,7 +111,7 @@ def pickup_order_violations(trips: DataFrame, partitions: int | None = None) ->
     )
 
 
-# Reference SQL (DuckDB) over a ``taxi_trips`` view, used by the tests.
+# The same results as DuckDB SQL over a ``taxi_trips`` view, used by the tests.
 PICKUP_ORDER_VIOLATIONS_SQL = """
 WITH o AS (
   SELECT timezone('UTC', arrival_ts) AS arrival_ts, epoch_us(pickup_ts) AS p,

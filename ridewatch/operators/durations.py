@@ -45,7 +45,7 @@ def trip_durations(trips: DataFrame, min_minutes: int = LONG_TRIP_MINUTES) -> Da
     )
 
 
-# Reference SQL (DuckDB) over a ``taxi_trips`` view, used by the tests.
+# The same results as DuckDB SQL over a ``taxi_trips`` view, used by the tests.
 TRIP_DURATIONS_SQL = """
 SELECT record_id, vendor_id, timezone('UTC', pickup_ts) AS pickup_ts,
        timezone('UTC', dropoff_ts) AS dropoff_ts,

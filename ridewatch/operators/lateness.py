@@ -16,7 +16,7 @@ This module computes that split exactly as a batch job:
    (otherwise a shuffle join is used);
 3. each row is joined to its batch's watermark and compared with its window end.
 
-It is the reference for what the Structured Streaming jobs in
+It states exactly what the Structured Streaming jobs in
 :mod:`ridewatch.streaming` emit, and it serves audits of late data on tables
 that were delivered with arrival times.
 """
@@ -85,7 +85,7 @@ def on_time(
     return split_late(rows, batch_key, window_us, event_col).where(~F.col("is_late")).select(*rows.columns)
 
 
-# Reference SQL (DuckDB) over a ``taxi_trips`` view, used by the tests:
+# The same results as DuckDB SQL over a ``taxi_trips`` view, used by the tests:
 # hourly arrival batches, zero-delay watermark over earlier batches.
 AIRPORT_LATE_TRIPS_SQL = """
 WITH k AS (

@@ -10,7 +10,7 @@ Two readings of the same report:
     Plan: scan 3 columns -> filter -> partial aggregate -> exchange -> final
     aggregate -> HAVING.  Fully associative, so a hot vendor is pre-aggregated.
 
-``long_trips_as_coded`` (the legacy job's arithmetic)
+``long_trips_as_coded`` (the hour-wrapped reading)
     Every row of a group takes part in an order-dependent fold.  Flags use
     hour-wrapped minutes (65 minutes reads as 5).  The state starts as the first
     row; a short state is replaced by the next row; a long state skips short rows
@@ -304,7 +304,7 @@ def reading_diff(documented: DataFrame, as_coded: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``taxi_trips`` view, used by the tests.
+# The same results as DuckDB SQL over a ``taxi_trips`` view, used by the tests.
 LONG_TRIPS_3H_SQL = """
 WITH t AS (
   SELECT vendor_id, timezone('UTC', pickup_ts) AS pickup_ts, timezone('UTC', dropoff_ts) AS dropoff_ts

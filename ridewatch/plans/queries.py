@@ -246,7 +246,7 @@ def trip_reports_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFr
     return _stream_report_lines(spark, tables_dir, as_coded=True)
 
 
-# --- reference SQL (DuckDB) of the report-file queries, used by the tests ------------
+# --- the same results as DuckDB SQL, used by the tests -------------------------------
 
 REPORT_LINES_SQL = report_lines_sql(AIRPORT_TRIPS_HOURLY_SQL, LONG_TRIPS_3H_SQL)
 TRIP_REPORTS_JOB_SQL = report_lines_sql(AIRPORT_TRIPS_HOURLY_SQL, LONG_TRIPS_3H_SQL, TRIP_LINES_AS_TRIPS_SQL)

@@ -88,7 +88,7 @@ def read_report_files(spark: SparkSession, output_dir: str, names: tuple[str, ..
     return raw.select(F.col("_metadata.file_name").alias("report"), F.col("value").alias("line"))
 
 
-# --- reference SQL (DuckDB), used by the tests -----------------------------------
+# --- the same results as DuckDB SQL, used by the tests ---------------------------
 
 
 def _ts_text_sql(x: str) -> str:
