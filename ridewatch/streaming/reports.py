@@ -198,9 +198,10 @@ class LateRowRecorder:
     """``foreachBatch`` side output: the rows a zero-delay watermark drops as late.
 
     For each micro-batch it reads the watermark in force (the latest event time of
-    all earlier batches, kept as one small row per batch under ``state_dir``),
-    writes the batch's late rows with that watermark under ``side_dir``, then
-    records the new watermark.  Writes are keyed by batch id and overwrite, so a
+    all earlier batches; each batch records the running value as one small row
+    under ``state_dir``, and only the latest earlier one is read), writes the
+    batch's late rows with that watermark under ``side_dir``, then records the
+    new watermark.  Writes are keyed by batch id and overwrite, so a
     batch replayed after a failure writes the same rows again, never twice.
     """
 
@@ -212,12 +213,20 @@ class LateRowRecorder:
         self.columns = tuple(columns)
 
     def _watermark_before(self, spark: SparkSession, batch_id: int):
-        try:
-            marks = spark.read.parquet(self.state_dir)
-        except Exception:  # no batch recorded yet
+        """The running watermark recorded by the latest batch before ``batch_id``."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.state_dir)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return None
-        row = marks.where(F.col("batch_id") < batch_id).agg(F.max("watermark_ts")).first()
-        return row[0] if row else None
+        earlier = [
+            int(name.split("=", 1)[1])
+            for name in (status.getPath().getName() for status in fs.listStatus(root))
+            if name.startswith("batch=") and int(name.split("=", 1)[1]) < batch_id
+        ]
+        if not earlier:
+            return None
+        return spark.read.parquet(f"{self.state_dir}/batch={max(earlier)}").first()["watermark_ts"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
