@@ -26,10 +26,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_text_lines(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """A streaming DataFrame of the lines of raw text files arriving under ``path``:
     (line_id, file_name, line_no, line) with line ids and numbers unknown (null)."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(path)

@@ -42,9 +42,10 @@ def start_trip_lines_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append the strictly parsed lines of arriving files to the trips table."""
-    lines = read_line_stream(spark, source_dir, max_files_per_trigger)
+    lines = read_line_stream(spark, source_dir, max_files_per_trigger, options)
     return start_append(strict_trips(lines), table_dir, checkpoint_dir, "parquet", available_now)
 
 
@@ -57,6 +58,7 @@ def start_trip_report_streams(
     available_now: bool = True,
     max_files_per_trigger: int | None = 1,
     input_format: str = "line_table",
+    options: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the airport and long-trips report streams over arriving line files.
 
@@ -68,9 +70,9 @@ def start_trip_report_streams(
 
     def trips() -> DataFrame:
         if input_format == "text":
-            lines = stream_text_lines(spark, source_dir, max_files_per_trigger)
+            lines = stream_text_lines(spark, source_dir, max_files_per_trigger, options)
         else:
-            lines = read_line_stream(spark, source_dir, max_files_per_trigger)
+            lines = read_line_stream(spark, source_dir, max_files_per_trigger, options)
         return strict_trips(lines)
 
     airport = airport_report_lines(airport_stream(trips()))

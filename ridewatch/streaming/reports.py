@@ -48,21 +48,33 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
-def read_trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_trip_stream(
+    spark: SparkSession,
+    source_dir: str,
+    max_files_per_trigger: int | None = 1,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """A stream of typed trips from Parquet files arriving in ``source_dir``.
 
     Files are taken oldest first (by modification time); with
-    ``max_files_per_trigger=1`` each file is one micro-batch.
+    ``max_files_per_trigger=1`` each file is one micro-batch.  ``options`` go to
+    the file source (for example a larger ``maxFileAge`` when replaying files
+    whose modification times span more than the default week).
     """
-    reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA)
+    reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
-def read_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_line_stream(
+    spark: SparkSession,
+    source_dir: str,
+    max_files_per_trigger: int | None = 1,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """A stream of raw trip lines from Parquet line files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(LINE_TABLE_SCHEMA)
+    reader = spark.readStream.schema(LINE_TABLE_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir).select("line_id", "file_name", "line_no", "line")
