@@ -7,6 +7,8 @@ import os
 import random
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridewatch.functions.timekeys import MICROS_PER_HOUR
@@ -262,3 +264,45 @@ def test_real_trips_replayed_hour_by_hour(spark, scratch, small_tables):
     assert sorted(r[0] for r in recorded.select("record_id").collect()) == sorted(
         r[0] for r in late.select("record_id").collect()
     )
+
+
+def test_report_streams_resume_after_a_stop(spark, scratch):
+    """Stopped after two batches and restarted, the streams emit what one run emits."""
+    frames = _frames_of(spark, _random_batches(12, batches=5, per_batch=30))
+    lines = _line_frames(spark, frames)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    now = time.time()
+    for i, frame in enumerate(lines[:2]):
+        path = write_single_file(frame, f"{source}/batch-{i}.parquet")
+        os.utime(path, (now + i, now + i))
+    for q in start_trip_report_streams(spark, source, f"{scratch}/out", f"{scratch}/ck"):
+        q.awaitTermination()
+    for i, frame in enumerate(lines[2:], start=2):
+        path = write_single_file(frame, f"{source}/batch-{i}.parquet")
+        os.utime(path, (now + i, now + i))
+    marker = S.write_end_of_input(S.end_of_input_line(spark), source)
+    os.utime(marker, (now + len(lines), now + len(lines)))
+    for q in start_trip_report_streams(spark, source, f"{scratch}/out", f"{scratch}/ck"):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in read_stream_reports(spark, f"{scratch}/out").collect())
+    trips = strict_trips(_union(lines), carry=("file_mtime",))
+    airport = airport_trips(lateness.on_time(trips.where(airport_condition()), "file_mtime", MICROS_PER_HOUR))
+    longs = long_trips(lateness.on_time(trips, "file_mtime", 3 * MICROS_PER_HOUR))
+    want = sorted(tuple(r) for r in report_lines(airport, longs).collect())
+    assert got == want and got
+
+
+def test_report_stream_fails_on_an_invalid_line(spark, scratch):
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    # a deliberately broken line: 17 fields only
+    bad = spark.createDataFrame(
+        [(1, "feed.csv", 7, "1,2019-06-01 00:05:00,2019-06-01 00:50:00,2,1.5,2,N,1,1,1,10,0,0.5,0,0,0.3,11", None)],
+        "line_id long, file_name string, line_no int, line string, file_mtime timestamp",
+    )
+    write_single_file(bad, f"{source}/batch-0.parquet")
+    queries = start_trip_report_streams(spark, source, f"{scratch}/out", f"{scratch}/ck")
+    for q in queries:
+        with pytest.raises(StreamingQueryException, match="file feed.csv line 7"):
+            q.awaitTermination()
