@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ridewatch.functions.durations import LONG_TRIP_MINUTES, is_long, is_long_wrapped
 from ridewatch.functions.timekeys import floor_to, hours, utc_date
 from ridewatch.operators.airport import airport_condition, airport_trips
-from ridewatch.operators.long_trips import LONG_WINDOW_HOURS, MIN_LONG_TRIPS, long_trips
+from ridewatch.operators.long_trips import LONG_WINDOW_HOURS, MIN_LONG_TRIPS, PICKUP_ORDER, long_trips
 from ridewatch.sources.schema import LINE_TABLE_SCHEMA, TAXI_TRIPS_SCHEMA
 from ridewatch.workspace import write_single_file
 
-# Pickup of the end-of-input marker: later than any real trip.
-END_OF_INPUT_PICKUP = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+# Pickup of the end-of-input marker: later than any real trip, and still within
+# the range pandas timestamps can hold, should a Python step ever see it.
+END_OF_INPUT_PICKUP = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 END_OF_INPUT_VENDOR = -1
 
 
@@ -96,24 +98,31 @@ def long_trips_stream_as_coded(
     min_trips: int = MIN_LONG_TRIPS,
     window_hours: int = LONG_WINDOW_HOURS,
     watermark_delay: str = "0 seconds",
+    order_by: Sequence[str] = PICKUP_ORDER,
 ) -> DataFrame:
-    """As-coded long-trips report over a trip stream, folded in pickup order.
+    """As-coded long-trips report over a trip stream, each window folded in ``order_by`` order.
 
     Rows of one window arrive in any order across micro-batches, so the fold runs
     when the window closes.  The state keeps each open window's long rows and
     only its last short row (the only short row that can change the result);
-    the fold then walks the long rows in (pickup, dropoff) order with
-    ``aggregate``, all inside the JVM.
+    the fold then walks the long rows in order (by default pickup, then
+    dropoff; ``ARRIVAL_ORDER`` folds them as they arrived) with ``aggregate``,
+    all inside the JVM.  Late rows are judged per window by Spark's aggregate.
     """
-    base = trips.select("vendor_id", "pickup_ts", "dropoff_ts").withWatermark("pickup_ts", watermark_delay)
+    o0, o1 = order_by
+    needed = list(dict.fromkeys(["vendor_id", "pickup_ts", "dropoff_ts", o0, o1]))
+    base = trips.select(*needed).withWatermark("pickup_ts", watermark_delay)
     lg = F.coalesce(is_long_wrapped(F.col("pickup_ts"), F.col("dropoff_ts"), min_minutes), F.lit(False))
-    row = F.struct(F.col("pickup_ts").alias("o0"), F.col("dropoff_ts").alias("o1"))
+    row = F.struct(
+        F.col(o0).alias("o0"), F.col(o1).alias("o1"), F.col("pickup_ts").alias("s"), F.col("dropoff_ts").alias("e")
+    )
     grouped = base.groupBy(F.col("vendor_id"), F.window("pickup_ts", f"{window_hours} hours").alias("window"))
     agg = grouped.agg(
         F.collect_list(F.when(lg, row)).alias("long_rows"),
         F.max(F.when(~lg, row)).alias("last_short"),
     )
-    final = _fold_expr(F.col("long_rows"), F.col("last_short"), min_minutes)
+    row_type = base.select(row.alias("r")).schema["r"].dataType.simpleString()
+    final = _fold_expr(F.col("long_rows"), F.col("last_short"), min_minutes, row_type)
     return agg.select("vendor_id", final.alias("r")).where(F.col("r.n") >= min_trips).select(
         "vendor_id",
         utc_date(F.col("r.lo")).alias("trip_day"),
@@ -123,21 +132,25 @@ def long_trips_stream_as_coded(
     )
 
 
-def _fold_expr(long_rows, last_short, min_minutes: int):
-    """Final fold state {lo, hi, n, lg} of a window's sorted long rows and last short row."""
+def _fold_expr(long_rows, last_short, min_minutes: int, row_type: str):
+    """Final fold state {lo, hi, n, lg} of a window's sorted long rows and last short row.
+
+    Rows are structs (o0, o1, s, e) of type ``row_type``: the order columns, then
+    pickup and dropoff.
+    """
     zero = F.struct(
         F.lit(None).cast("timestamp").alias("lo"),
         F.lit(None).cast("timestamp").alias("hi"),
         F.lit(0).cast("bigint").alias("n"),
         F.lit(False).alias("lg"),
-        F.lit(None).cast("struct<o0:timestamp,o1:timestamp>").alias("last"),
+        F.lit(None).cast(row_type).alias("last"),
     )
 
     def step(acc, x):
-        lo = F.least(acc["lo"], x["o0"])
-        hi = F.greatest(acc["hi"], x["o1"])
+        lo = F.least(acc["lo"], x["s"])
+        hi = F.greatest(acc["hi"], x["e"])
         fresh = F.struct(
-            x["o0"].alias("lo"), x["o1"].alias("hi"), F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("lg"), x.alias("last")
+            x["s"].alias("lo"), x["e"].alias("hi"), F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("lg"), x.alias("last")
         )
         merged = F.struct(
             lo.alias("lo"),

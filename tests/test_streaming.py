@@ -124,6 +124,21 @@ def _frames_of(spark, batches):
     return frames
 
 
+def test_as_coded_stream_in_arrival_order(spark, scratch):
+    from ridewatch.operators.long_trips import ARRIVAL_ORDER
+
+    frames = _frames_of(spark, _random_batches(21, batches=6, per_batch=40))
+    source = f"{scratch}/source"
+    _stage(frames, source, S.end_of_input_trip(spark))
+    S.prepare_session(spark)
+    report = S.long_trips_stream_as_coded(S.read_trip_stream(spark, source), min_trips=2, order_by=ARRIVAL_ORDER)
+    S.start_append(report, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    trips = _union(frames).withColumn("arrival_hour", lateness.arrival_hour())
+    kept = lateness.on_time(trips, "arrival_hour", 3 * MICROS_PER_HOUR)
+    want = rows_of(long_trips_as_coded(kept, ARRIVAL_ORDER, min_trips=2), *LONG)
+    assert rows_of(spark.read.parquet(f"{scratch}/out"), *LONG) == want and want
+
+
 def test_long_trip_streams_emit_the_batch_model(spark, scratch):
     frames = _frames_of(spark, _random_batches(3))
     source = f"{scratch}/source"
