@@ -54,7 +54,11 @@ def inbox_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inbox_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partner-feed file: lines, invalid lines, first invalid line number, status."""
+    """Per partner-feed file: lines, invalid lines, first invalid line number, status.
+
+    Shows which files would stop a strict run and the first line to look at,
+    without failing: the triage view before choosing strict or quarantine ingest.
+    """
     use_utc(spark)
     return ingest.file_check(read_inbox_lines(spark, tables_dir))
 
@@ -82,7 +86,11 @@ def airport_trips_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per trip: duration, minutes, hour-wrapped minutes and both long-trip flags."""
+    """Per trip: duration, minutes, hour-wrapped minutes and both long-trip flags.
+
+    Puts the two long-trip rules side by side, so a reader can see why a trip
+    counts under one reading and not the other (65 minutes wraps to 5).
+    """
     use_utc(spark)
     return durations.trip_durations(read_taxi_trips(spark, tables_dir))
 
@@ -106,14 +114,23 @@ def long_trips_3h_as_coded_arrival_order(spark: SparkSession, tables_dir: str) -
 
 
 def long_trips_reading_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per vendor and 3-hour window, where the documented and as-coded reports differ."""
+    """Per vendor and 3-hour window, where the documented and as-coded reports differ.
+
+    One row per window reported by either reading, with both counts and whether
+    the rows agree: the size and place of the gap between the two readings.
+    """
     use_utc(spark)
     trips = read_taxi_trips(spark, tables_dir)
     return LT.reading_diff(LT.long_trip_groups(trips), LT.long_trips_as_coded_groups(trips))
 
 
 def pickup_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per UTC arrival hour: rows, rows arriving behind event time, and the largest lag."""
+    """Per UTC arrival hour: rows, rows arriving behind event time, and the largest lag.
+
+    Measures the disorder an event-time stream must absorb: how many records
+    arrive with a pickup earlier than one already seen, and by how much, which
+    is what a watermark delay would have to cover.
+    """
     use_utc(spark)
     return disorder.pickup_order_violations(read_taxi_trips(spark, tables_dir))
 
@@ -164,7 +181,11 @@ def _arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airport_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Airport-rate trips the hourly-batch airport stream drops as late, with the watermark."""
+    """Airport-rate trips the hourly-batch airport stream drops as late, with the watermark.
+
+    The side output of the stream: trips that would otherwise vanish silently,
+    each with the watermark that had already closed its window.
+    """
     use_utc(spark)
     kept = _arrival_batches(spark, tables_dir).where(A.airport_condition())
     split = lateness.split_late(kept, "arrival_hour", 3_600_000_000)
@@ -174,7 +195,11 @@ def airport_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips the hourly-batch long-trips stream drops as late, with the watermark and flag."""
+    """Trips the hourly-batch long-trips stream drops as late, with the watermark and flag.
+
+    Every trip moves this stream's watermark, so short trips can be late too;
+    ``is_long`` tells which late trips the report would have counted.
+    """
     use_utc(spark)
     rows = _arrival_batches(spark, tables_dir)
     split = lateness.split_late(rows, "arrival_hour", 3 * 3_600_000_000)
