@@ -92,3 +92,56 @@ def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
         for name in (AIRPORT_REPORT_FILE, LONG_TRIPS_REPORT_FILE)
     ]
     return parts[0].unionByName(parts[1])
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the streaming ingest or the two report streams from the command line.
+
+    ``--available-now`` processes what is in the source folder and stops
+    (catch-up runs, tests); otherwise the queries run until stopped.
+    ``--end-of-input`` drops the end-of-input marker first, so a finite replay
+    emits its last open windows.
+    """
+    import argparse
+
+    from ridewatch.streaming.reports import end_of_input_line, write_end_of_input
+
+    parser = argparse.ArgumentParser(description="Streaming trip ingest and reports over a folder of arriving files.")
+    parser.add_argument("mode", choices=("ingest", "reports"))
+    parser.add_argument("--source", required=True, help="folder that receives trip line files")
+    parser.add_argument("--output", required=True, help="typed trips table (ingest) or report folder (reports)")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this job")
+    parser.add_argument("--as-coded", action="store_true", help="long trips with the hour-wrapped, restarting rule")
+    parser.add_argument("--input-format", default="line_table", choices=("line_table", "text"))
+    parser.add_argument("--files-per-batch", type=int, default=None, help="files per micro-batch (default: all new)")
+    parser.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    parser.add_argument("--end-of-input", action="store_true", help="mark the end of a finite replay first")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"ridewatch-stream-{args.mode}").getOrCreate()
+    if args.end_of_input:
+        write_end_of_input(end_of_input_line(spark), args.source, "text" if args.input_format == "text" else "parquet")
+    if args.mode == "ingest":
+        if args.input_format != "line_table":
+            raise SystemExit("ingest reads line files (line_id, file_name, line_no, line)")
+        queries = [
+            start_trip_lines_ingest(
+                spark, args.source, args.output, args.checkpoint, args.files_per_batch, args.available_now
+            )
+        ]
+    else:
+        queries = start_trip_report_streams(
+            spark,
+            args.source,
+            args.output,
+            args.checkpoint,
+            as_coded=args.as_coded,
+            available_now=args.available_now,
+            max_files_per_trigger=args.files_per_batch,
+            input_format=args.input_format,
+        )
+    for query in queries:
+        query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -49,10 +49,10 @@ def _batch_frames(spark, batches):
     return frames
 
 
-def _stage(frames, folder, marker=None):
+def _stage(frames, folder, marker=None, now=None):
     """Write one file per batch with increasing modification times, then the marker."""
     os.makedirs(folder, exist_ok=True)
-    now = time.time()
+    now = time.time() if now is None else now
     for i, frame in enumerate(frames):
         path = write_single_file(frame, f"{folder}/batch-{i:04d}.parquet")
         os.utime(path, (now + i, now + i))
@@ -218,6 +218,22 @@ def test_report_streams_over_raw_text_files(spark, scratch):
     assert got == want and got
 
 
+def test_streaming_command_line(spark, scratch):
+    from ridewatch.streaming.jobs import main
+
+    frames = _frames_of(spark, _random_batches(31, batches=3, per_batch=20))
+    lines = _line_frames(spark, frames)
+    source = f"{scratch}/source"
+    _stage(lines, source, now=time.time() - 600)  # older than the marker the command writes
+    main(["reports", "--source", source, "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ck",
+          "--files-per-batch", "1", "--available-now", "--end-of-input"])
+    got = sorted(tuple(r) for r in read_stream_reports(spark, f"{scratch}/out").collect())
+    trips = strict_trips(_union(lines), carry=("file_mtime",))
+    airport = airport_trips(lateness.on_time(trips.where(airport_condition()), "file_mtime", MICROS_PER_HOUR))
+    longs = long_trips(lateness.on_time(trips, "file_mtime", 3 * MICROS_PER_HOUR))
+    assert got == sorted(tuple(r) for r in report_lines(airport, longs).collect()) and got
+
+
 def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     frames = _line_frames(spark, _frames_of(spark, _random_batches(9, batches=4, per_batch=25)))
     source, table, ck = f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck"
