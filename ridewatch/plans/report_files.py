@@ -81,7 +81,11 @@ def write_report_files(spark: SparkSession, reports: dict[str, DataFrame], outpu
         remove_own_dir(spark, staging)
 
 
-def read_report_files(spark: SparkSession, output_dir: str, names: tuple[str, ...] = (AIRPORT_REPORT_FILE, LONG_TRIPS_REPORT_FILE)) -> DataFrame:
+def read_report_files(
+    spark: SparkSession,
+    output_dir: str,
+    names: tuple[str, ...] = (AIRPORT_REPORT_FILE, LONG_TRIPS_REPORT_FILE),
+) -> DataFrame:
     """Read report files back as (report, line) rows."""
     paths = [f"{output_dir.rstrip('/')}/{n}" for n in names]
     raw = spark.read.text(paths)

@@ -150,7 +150,11 @@ def _fold_expr(long_rows, last_short, min_minutes: int, row_type: str):
         lo = F.least(acc["lo"], x["s"])
         hi = F.greatest(acc["hi"], x["e"])
         fresh = F.struct(
-            x["s"].alias("lo"), x["e"].alias("hi"), F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("lg"), x.alias("last")
+            x["s"].alias("lo"),
+            x["e"].alias("hi"),
+            F.lit(1).cast("bigint").alias("n"),
+            F.lit(True).alias("lg"),
+            x.alias("last"),
         )
         merged = F.struct(
             lo.alias("lo"),
@@ -168,7 +172,14 @@ def _fold_expr(long_rows, last_short, min_minutes: int, row_type: str):
     return F.when(wiped, zero).otherwise(folded)
 
 
-def start_append(df: DataFrame, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet", available_now: bool = True, name: str | None = None) -> StreamingQuery:
+def start_append(
+    df: DataFrame,
+    sink_dir: str,
+    checkpoint_dir: str,
+    fmt: str = "parquet",
+    available_now: bool = True,
+    name: str | None = None,
+) -> StreamingQuery:
     """Start ``df`` as an append-mode stream into ``sink_dir`` with its own checkpoint."""
     writer = (
         df.writeStream.outputMode("append")
@@ -303,7 +314,9 @@ def long_trips_late_recorder(side_dir: str, state_dir: str) -> LateRowRecorder:
     )
 
 
-def start_side_output(trips: DataFrame, recorder: LateRowRecorder, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_side_output(
+    trips: DataFrame, recorder: LateRowRecorder, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
     """Run a :class:`LateRowRecorder` over a trip stream with its own checkpoint."""
     writer = trips.writeStream.foreachBatch(recorder).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -16,7 +16,9 @@ def ts(text: str) -> dt.datetime:
 
 def naive(value: dt.datetime) -> dt.datetime:
     """A collected timestamp as naive UTC (the session zone is UTC)."""
-    return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if value.tzinfo is None:
+        return value
+    return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
 def trips_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:

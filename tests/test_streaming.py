@@ -283,7 +283,8 @@ def test_real_trips_replayed_hour_by_hour(spark, scratch, small_tables):
     for q in (q1, q2, q3):
         q.awaitTermination()
 
-    trips = spark.read.parquet(*[f"{source}/hour-{h:03d}.parquet" for h in range(kept_hours) if os.path.exists(f"{source}/hour-{h:03d}.parquet")])
+    hour_files = [f"{source}/hour-{h:03d}.parquet" for h in range(kept_hours)]
+    trips = spark.read.parquet(*[f for f in hour_files if os.path.exists(f)])
     trips = trips.withColumn("arrival_hour", lateness.arrival_hour())
     air = airport_trips(lateness.on_time(trips.where(airport_condition()), "arrival_hour", MICROS_PER_HOUR))
     assert rows_of(spark.read.parquet(f"{scratch}/air"), *AIRPORT) == rows_of(air, *AIRPORT)
