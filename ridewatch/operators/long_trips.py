@@ -245,6 +245,8 @@ def long_trips_as_coded_groups(
         )
         .withColumn("is_long", F.lit(False))
     )
+    # repartition (not rebalance): adaptive execution may coalesce these
+    # partitions but never splits one, so a window's rows stay in one task.
     sequence = (
         long_rows.unionByName(last_short)
         .repartition("vendor_id", "window_start_us")
