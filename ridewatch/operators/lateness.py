@@ -49,6 +49,26 @@ def batch_watermarks(rows: DataFrame, batch_key: str, event_col: str = "pickup_t
     return per_batch.select(batch_key, F.max("_batch_max").over(earlier).alias("watermark_ts"))
 
 
+def watermark_table(
+    rows: DataFrame, batch_key: str, streams: dict[str, Column | None], event_col: str = "pickup_ts"
+) -> DataFrame:
+    """Watermarks of several streams over the same batches, from one aggregate.
+
+    ``streams`` maps a column name to the filter of the rows that move that
+    stream's watermark (None: every row).  The table has one row per batch and
+    one watermark column per stream; it is materialized in the checkpoint folder
+    so the callers that join it read it once.
+    """
+    maxes = [
+        F.max(F.col(event_col) if keep is None else F.when(keep, F.col(event_col))).alias(f"_max_{name}")
+        for name, keep in streams.items()
+    ]
+    per_batch = rows.groupBy(batch_key).agg(*maxes)
+    earlier = Window.orderBy(batch_key).rowsBetween(Window.unboundedPreceding, -1)
+    table = per_batch.select(batch_key, *[F.max(f"_max_{name}").over(earlier).alias(name) for name in streams])
+    return table.checkpoint(eager=True)
+
+
 def _join_watermarks(rows: DataFrame, marks: DataFrame, batch_key: str) -> DataFrame:
     marks = marks.checkpoint(eager=True)
     if marks.count() <= MAX_BROADCAST_BATCHES:
@@ -56,6 +76,22 @@ def _join_watermarks(rows: DataFrame, marks: DataFrame, batch_key: str) -> DataF
     return rows.join(marks, batch_key, "left")
 
 
+def on_time_by(rows: DataFrame, marks: DataFrame, batch_key: str, mark: str, window_us: int,
+               event_col: str = "pickup_ts") -> DataFrame:
+    """Rows of ``rows`` not late under watermark column ``mark`` of a :func:`watermark_table`.
+
+    The table has one row per batch: it is broadcast when within
+    ``MAX_BROADCAST_BATCHES`` rows, else joined with a shuffle.
+    """
+    side = marks.select(batch_key, F.col(mark).alias("_watermark"))
+    if marks.count() <= MAX_BROADCAST_BATCHES:
+        side = F.broadcast(side)
+    start = floor_to(F.col(event_col), window_us)
+    end = F.timestamp_micros(F.unix_micros(start) + F.lit(window_us))
+    joined = rows.join(side, batch_key, "left")
+    return joined.where(~F.coalesce(end <= F.col("_watermark"), F.lit(False))).select(*rows.columns)
+
+
 def split_late(
     rows: DataFrame,
     batch_key: str,

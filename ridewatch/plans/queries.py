@@ -248,9 +248,11 @@ def _stream_report_lines(spark: SparkSession, tables_dir: str, as_coded: bool) -
     parsed = new_work_dir(spark, "parsed-trips")
     ingest.strict_trips(lines, carry=("file_mtime",)).select(*cols).write.parquet(parsed)
     trips = spark.read.parquet(parsed)
+    # One aggregate gives both streams' watermarks per batch.
+    marks = lateness.watermark_table(trips, "file_mtime", {"airport": A.airport_condition(), "all": None})
     kept = trips.where(A.airport_condition())
-    airport = A.airport_trips(lateness.on_time(kept, "file_mtime", 3_600_000_000))
-    on_time = lateness.on_time(trips, "file_mtime", 3 * 3_600_000_000)
+    airport = A.airport_trips(lateness.on_time_by(kept, marks, "file_mtime", "airport", 3_600_000_000))
+    on_time = lateness.on_time_by(trips, marks, "file_mtime", "all", 3 * 3_600_000_000)
     longs = LT.long_trips_as_coded(on_time, LT.PICKUP_ORDER) if as_coded else LT.long_trips(on_time)
     return report_lines(airport, longs)
 
