@@ -76,8 +76,14 @@ def _join_watermarks(rows: DataFrame, marks: DataFrame, batch_key: str) -> DataF
     return rows.join(marks, batch_key, "left")
 
 
-def on_time_by(rows: DataFrame, marks: DataFrame, batch_key: str, mark: str, window_us: int,
-               event_col: str = "pickup_ts") -> DataFrame:
+def on_time_by(
+    rows: DataFrame,
+    marks: DataFrame,
+    batch_key: str,
+    mark: str,
+    window_us: int,
+    event_col: str = "pickup_ts",
+) -> DataFrame:
     """Rows of ``rows`` not late under watermark column ``mark`` of a :func:`watermark_table`.
 
     The table has one row per batch: it is broadcast when within
