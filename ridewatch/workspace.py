@@ -6,6 +6,11 @@ or the SparkContext's checkpoint directory.  Each run takes a fresh, uniquely
 named subfolder and removes only that subfolder.  Writing intermediates to the
 shared folder cuts lineage, so a lost executor never forces a re-parse of the
 raw input.
+
+File operations (listing, renaming a finished file into place, removing a
+folder this run made) go through Hadoop's ``FileSystem`` and ``FileContext``
+reached via the session's JVM gateway: PySpark has no public file-system API,
+and the Hadoop classes work the same on local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
