@@ -2,10 +2,11 @@
 
 Intermediate tables (parsed trips, staged report files) are written under the
 cluster's shared checkpoint folder, read from the session: ``spark.checkpoint.dir``
-or the SparkContext's checkpoint directory.  Each run takes a fresh, uniquely
-named subfolder and removes only that subfolder.  Writing intermediates to the
-shared folder cuts lineage, so a lost executor never forces a re-parse of the
-raw input.
+or the SparkContext's checkpoint directory.  Each use takes a fresh, uniquely
+named subfolder.  Scratch folders a job only needs while it runs are removed
+when it ends; folders that hold a result the caller reads later stay.  Nothing
+else is ever removed.  Writing intermediates to the shared folder cuts
+lineage, so a lost executor never forces a re-parse of the raw input.
 
 File operations (listing, renaming a finished file into place, removing a
 folder this run made) go through Hadoop's ``FileSystem`` and ``FileContext``
