@@ -68,11 +68,12 @@ def pickup_order_violations(trips: DataFrame, partitions: int | None = None) ->
     """arrival_hour, rows, behind_rows, max_behind_us per UTC hour of arrival.
 
     ``partitions`` sets the number of range partitions; by default it is the
-    larger of the shuffle-partition setting and the input's split count, so a
-    range partition holds about one input split's worth of rows at any size.
+    larger of the input's split count and the default parallelism, so a range
+    partition holds about one input split's worth of rows (three columns of it)
+    at any size, and a small input still uses every core.
     """
     spark = trips.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), trips.rdd.getNumPartitions())
+    n = partitions or max(trips.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     keyed = trips.select("arrival_ts", "record_id", "pickup_ts").where(
         F.col("arrival_ts").isNotNull() & F.col("pickup_ts").isNotNull()
     )
