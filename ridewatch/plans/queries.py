@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.functions.durations import is_long
+from ridewatch.functions.timekeys import MICROS_PER_HOUR, hours
 from ridewatch.operators import airport as A
 from ridewatch.operators import disorder, durations, ingest, lateness
 from ridewatch.operators import long_trips as LT
@@ -30,6 +31,11 @@ from ridewatch.sources.tables import read_inbox_lines, read_taxi_trips, read_tri
 from ridewatch.workspace import new_work_dir, use_utc
 
 
+# Window sizes of the two reports, in microseconds.
+AIRPORT_WINDOW_US = MICROS_PER_HOUR
+LONG_WINDOW_US = hours(LT.LONG_WINDOW_HOURS)
+
+
 # --- ingest and validation ---------------------------------------------------
 
 
@@ -188,7 +194,7 @@ def airport_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     kept = _arrival_batches(spark, tables_dir).where(A.airport_condition())
-    split = lateness.split_late(kept, "arrival_hour", 3_600_000_000)
+    split = lateness.split_late(kept, "arrival_hour", AIRPORT_WINDOW_US)
     return split.where("is_late").select(
         "record_id", "vendor_id", "pickup_ts", "arrival_ts", "window_start", "watermark_ts"
     )
@@ -202,7 +208,7 @@ def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     rows = _arrival_batches(spark, tables_dir)
-    split = lateness.split_late(rows, "arrival_hour", 3 * 3_600_000_000)
+    split = lateness.split_late(rows, "arrival_hour", LONG_WINDOW_US)
     return split.where("is_late").select(
         "record_id",
         "vendor_id",
@@ -223,21 +229,21 @@ def airport_trips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     kept = _arrival_batches(spark, tables_dir).where(A.airport_condition())
-    return A.airport_trips(lateness.on_time(kept, "arrival_hour", 3_600_000_000))
+    return A.airport_trips(lateness.on_time(kept, "arrival_hour", AIRPORT_WINDOW_US))
 
 
 def long_trips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the hourly-batch long-trips stream emits (every trip moves the watermark)."""
     use_utc(spark)
     rows = _arrival_batches(spark, tables_dir)
-    return LT.long_trips(lateness.on_time(rows, "arrival_hour", 3 * 3_600_000_000))
+    return LT.long_trips(lateness.on_time(rows, "arrival_hour", LONG_WINDOW_US))
 
 
 def long_trips_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the hourly-batch as-coded long-trips stream emits (fold in pickup order)."""
     use_utc(spark)
     rows = _arrival_batches(spark, tables_dir)
-    return LT.long_trips_as_coded(lateness.on_time(rows, "arrival_hour", 3 * 3_600_000_000), LT.PICKUP_ORDER)
+    return LT.long_trips_as_coded(lateness.on_time(rows, "arrival_hour", LONG_WINDOW_US), LT.PICKUP_ORDER)
 
 
 def _stream_report_lines(spark: SparkSession, tables_dir: str, as_coded: bool) -> DataFrame:
@@ -251,8 +257,8 @@ def _stream_report_lines(spark: SparkSession, tables_dir: str, as_coded: bool) -
     # One aggregate gives both streams' watermarks per batch.
     marks = lateness.watermark_table(trips, "file_mtime", {"airport": A.airport_condition(), "all": None})
     kept = trips.where(A.airport_condition())
-    airport = A.airport_trips(lateness.on_time_by(kept, marks, "file_mtime", "airport", 3_600_000_000))
-    on_time = lateness.on_time_by(trips, marks, "file_mtime", "all", 3 * 3_600_000_000)
+    airport = A.airport_trips(lateness.on_time_by(kept, marks, "file_mtime", "airport", AIRPORT_WINDOW_US))
+    on_time = lateness.on_time_by(trips, marks, "file_mtime", "all", LONG_WINDOW_US)
     longs = LT.long_trips_as_coded(on_time, LT.PICKUP_ORDER) if as_coded else LT.long_trips(on_time)
     return report_lines(airport, longs)
 
