@@ -250,13 +250,14 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert sorted(ids) == sorted(r[0] for r in _union(frames).select("line_id").collect())
 
 
-def test_real_trips_replayed_hour_by_hour(spark, scratch, small_tables):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_real_trips_replayed_hour_by_hour(spark, scratch, data_dir, scale):
     """The first day of real arrivals, one file per arrival hour, through the real streams."""
     import pyarrow as pa
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
-    table = pq.read_table(os.path.join(small_tables, "taxi_trips.parquet"))
+    table = pq.read_table(os.path.join(data_dir, scale, "taxi_trips.parquet"))
     hours = pc.floor_temporal(table["arrival_ts"], unit="hour")
     first = pc.min(hours).as_py()
     source = f"{scratch}/source"
