@@ -74,19 +74,22 @@ def pickup_order_violations(trips: DataFrame, partitions: int | None = None) ->
     """
     spark = trips.sparkSession
     n = partitions or max(trips.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    # The row id breaks ties between exact copies (same arrival and record id),
+    # so the range bounds can split even a huge group of copies; copies share
+    # their pickup, so their relative order never changes a result.
     keyed = trips.select("arrival_ts", "record_id", "pickup_ts").where(
         F.col("arrival_ts").isNotNull() & F.col("pickup_ts").isNotNull()
-    )
+    ).withColumn("_row", F.monotonically_increasing_id())
     # One range exchange feeds both branches below; Spark reuses it, so the
     # rows are shuffled once and nothing is written besides the shuffle.
-    ranged = keyed.repartitionByRange(n, "arrival_ts", "record_id")
+    ranged = keyed.repartitionByRange(n, "arrival_ts", "record_id", "_row")
     part_max = ranged.select(F.spark_partition_id().alias("part"), "pickup_ts").groupBy("part").agg(
         F.max(F.unix_micros("pickup_ts")).alias("part_max_us")
     )
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carry = part_max.select("part", F.max("part_max_us").over(before).alias("carry_us"))
     local = (
-        ranged.sortWithinPartitions("arrival_ts", "record_id")
+        ranged.sortWithinPartitions("arrival_ts", "record_id", "_row")
         .select(
             F.unix_micros("arrival_ts").alias("arrival_us"),
             F.unix_micros("pickup_ts").alias("pickup_us"),
