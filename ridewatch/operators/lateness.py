@@ -10,10 +10,11 @@ rows of the same batch never make each other late.
 This module computes that split exactly as a batch job:
 
 1. per batch key, the latest pickup (partial aggregate: one row per batch);
-2. an exclusive running maximum over batch keys gives each batch its watermark;
-   the table has one row per batch, materialized to the checkpoint folder and
-   counted, and it is broadcast only when that count is within a bound
-   (otherwise a shuffle join is used);
+2. an exclusive running maximum over batch keys gives each batch its watermark
+   (:func:`watermark_table`; several streams' watermarks come from one
+   aggregate); the table has one row per batch, is materialized to the
+   checkpoint folder and counted, and is broadcast only when that count is
+   within a bound (otherwise a shuffle join is used);
 3. each row is joined to its batch's watermark and compared with its window end.
 
 It states exactly what the Structured Streaming jobs in
@@ -39,25 +40,17 @@ def arrival_hour(col: str = "arrival_ts") -> Column:
     return floor_to(F.col(col), MICROS_PER_HOUR)
 
 
-def batch_watermarks(rows: DataFrame, batch_key: str, event_col: str = "pickup_ts") -> DataFrame:
-    """(batch key, watermark): the latest ``event_col`` over all earlier batches.
-
-    The first batch's watermark is null (nothing is late yet).
-    """
-    per_batch = rows.groupBy(batch_key).agg(F.max(event_col).alias("_batch_max"))
-    earlier = Window.orderBy(batch_key).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(batch_key, F.max("_batch_max").over(earlier).alias("watermark_ts"))
-
-
 def watermark_table(
     rows: DataFrame, batch_key: str, streams: dict[str, Column | None], event_col: str = "pickup_ts"
 ) -> DataFrame:
-    """Watermarks of several streams over the same batches, from one aggregate.
+    """Watermarks of one or more streams over the same batches, from one aggregate.
 
     ``streams`` maps a column name to the filter of the rows that move that
-    stream's watermark (None: every row).  The table has one row per batch and
-    one watermark column per stream; it is materialized in the checkpoint folder
-    so the callers that join it read it once.
+    stream's watermark (None: every row).  Each watermark is the latest
+    ``event_col`` over all earlier batches (null for the first batch: nothing is
+    late yet).  The table has one row per batch and one column per stream; it
+    is materialized in the checkpoint folder, so callers that join it several
+    times read it once.
     """
     maxes = [
         F.max(F.col(event_col) if keep is None else F.when(keep, F.col(event_col))).alias(f"_max_{name}")
@@ -69,11 +62,21 @@ def watermark_table(
     return table.checkpoint(eager=True)
 
 
-def _join_watermarks(rows: DataFrame, marks: DataFrame, batch_key: str) -> DataFrame:
-    marks = marks.checkpoint(eager=True)
+def with_watermark(rows: DataFrame, marks: DataFrame, batch_key: str, mark: str) -> DataFrame:
+    """``rows`` with ``watermark_ts``: the watermark column ``mark`` of their batch.
+
+    The watermark table has one row per batch; it is broadcast when it holds at
+    most ``MAX_BROADCAST_BATCHES`` rows, else joined with a shuffle.
+    """
+    side = marks.select(batch_key, F.col(mark).alias("watermark_ts"))
     if marks.count() <= MAX_BROADCAST_BATCHES:
-        marks = F.broadcast(marks)
-    return rows.join(marks, batch_key, "left")
+        side = F.broadcast(side)
+    return rows.join(side, batch_key, "left")
+
+
+def _window_start_and_end(event_col: str, window_us: int) -> tuple[Column, Column]:
+    start = floor_to(F.col(event_col), window_us)
+    return start, F.timestamp_micros(F.unix_micros(start) + F.lit(window_us))
 
 
 def on_time_by(
@@ -84,18 +87,10 @@ def on_time_by(
     window_us: int,
     event_col: str = "pickup_ts",
 ) -> DataFrame:
-    """Rows of ``rows`` not late under watermark column ``mark`` of a :func:`watermark_table`.
-
-    The table has one row per batch: it is broadcast when within
-    ``MAX_BROADCAST_BATCHES`` rows, else joined with a shuffle.
-    """
-    side = marks.select(batch_key, F.col(mark).alias("_watermark"))
-    if marks.count() <= MAX_BROADCAST_BATCHES:
-        side = F.broadcast(side)
-    start = floor_to(F.col(event_col), window_us)
-    end = F.timestamp_micros(F.unix_micros(start) + F.lit(window_us))
-    joined = rows.join(side, batch_key, "left")
-    return joined.where(~F.coalesce(end <= F.col("_watermark"), F.lit(False))).select(*rows.columns)
+    """Rows of ``rows`` not late under watermark column ``mark`` of a :func:`watermark_table`."""
+    _, end = _window_start_and_end(event_col, window_us)
+    joined = with_watermark(rows, marks, batch_key, mark)
+    return joined.where(~F.coalesce(end <= F.col("watermark_ts"), F.lit(False))).select(*rows.columns)
 
 
 def split_late(
@@ -109,10 +104,9 @@ def split_late(
     ``rows`` must already be the rows that move the watermark (for example, only
     qualifying trips for a report that filters before its watermark).
     """
-    marks = batch_watermarks(rows, batch_key, event_col)
-    joined = _join_watermarks(rows, marks, batch_key)
-    start = floor_to(F.col(event_col), window_us)
-    end = F.timestamp_micros(F.unix_micros(start) + F.lit(window_us))
+    marks = watermark_table(rows, batch_key, {"watermark_ts": None}, event_col)
+    joined = with_watermark(rows, marks, batch_key, "watermark_ts")
+    start, end = _window_start_and_end(event_col, window_us)
     late = F.coalesce(end <= F.col("watermark_ts"), F.lit(False))
     return joined.withColumn("window_start", start).withColumn("is_late", late)
 
@@ -123,8 +117,9 @@ def on_time(
     window_us: int,
     event_col: str = "pickup_ts",
 ) -> DataFrame:
-    """The rows of :func:`split_late` that the stream keeps (original columns only)."""
-    return split_late(rows, batch_key, window_us, event_col).where(~F.col("is_late")).select(*rows.columns)
+    """The rows the stream keeps (original columns only)."""
+    marks = watermark_table(rows, batch_key, {"watermark_ts": None}, event_col)
+    return on_time_by(rows, marks, batch_key, "watermark_ts", window_us, event_col)
 
 
 # The same results as DuckDB SQL over a ``taxi_trips`` view, used by the tests:
