@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewatch.functions.timekeys import floor_to, hours
+
 AIRPORT_RATE_CODE = 2
 MIN_PASSENGERS = 2
-AIRPORT_WINDOW = "1 hour"
+AIRPORT_WINDOW_HOURS = 1
 
 AIRPORT_FILTER_COLUMNS = ("record_id", "vendor_id", "pickup_ts", "dropoff_ts", "passenger_count")
 AIRPORT_REPORT_COLUMNS = ("vendor_id", "first_pickup_ts", "last_dropoff_ts", "passengers")
@@ -45,7 +47,7 @@ def airport_trips(
     trips: DataFrame,
     min_passengers: int = MIN_PASSENGERS,
     rate_code: int = AIRPORT_RATE_CODE,
-    window: str = AIRPORT_WINDOW,
+    window_hours: int = AIRPORT_WINDOW_HOURS,
     watermark_delay: str = "0 seconds",
 ) -> DataFrame:
     """The airport report: vendor_id, first_pickup_ts, last_dropoff_ts, passengers.
@@ -58,8 +60,13 @@ def airport_trips(
         "vendor_id", "pickup_ts", "dropoff_ts", "passenger_count"
     )
     if kept.isStreaming:
+        # Streaming state is evicted by the event-time window struct.
         kept = kept.withWatermark("pickup_ts", watermark_delay)
-    grouped = kept.groupBy(F.col("vendor_id"), F.window("pickup_ts", window).alias("window"))
+        grouped = kept.groupBy(F.col("vendor_id"), F.window("pickup_ts", f"{window_hours} hours").alias("window"))
+    else:
+        # Batch groups on the window start in epoch microseconds: a cheap hash key.
+        start_us = F.unix_micros(floor_to(F.col("pickup_ts"), hours(window_hours)))
+        grouped = kept.groupBy(F.col("vendor_id"), start_us.alias("window_start_us"))
     agg = grouped.agg(
         F.min("pickup_ts").alias("first_pickup_ts"),
         F.max("dropoff_ts").alias("last_dropoff_ts"),
