@@ -25,13 +25,16 @@ from ridewatch.plans.report_files import (
     airport_report_lines,
     long_trips_report_lines,
 )
+from ridewatch.operators.airport import airport_condition
 from ridewatch.streaming.reports import (
+    LateRowRecorder,
     airport_stream,
     long_trips_stream,
     long_trips_stream_as_coded,
     prepare_session,
     read_line_stream,
     start_append,
+    start_side_output,
 )
 
 
@@ -59,11 +62,14 @@ def start_trip_report_streams(
     max_files_per_trigger: int | None = 1,
     input_format: str = "line_table",
     options: dict[str, str] | None = None,
+    late_dir: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the airport and long-trips report streams over arriving line files.
 
     ``input_format`` is 'line_table' (Parquet files of line_id, file_name,
-    line_no, line) or 'text' (raw trip files).
+    line_no, line) or 'text' (raw trip files).  With ``late_dir``, two more
+    queries record the trips each report drops as late, with the watermark that
+    closed their window, under ``late_dir/airport`` and ``late_dir/long``.
     """
     prepare_session(spark)
     out_dir, checkpoint_dir = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
@@ -78,10 +84,22 @@ def start_trip_report_streams(
     airport = airport_report_lines(airport_stream(trips()))
     longs_report = long_trips_stream_as_coded(trips()) if as_coded else long_trips_stream(trips())
     longs = long_trips_report_lines(longs_report)
-    return [
+    queries = [
         start_append(airport, f"{out_dir}/{AIRPORT_REPORT_FILE}", f"{checkpoint_dir}/airport", "text", available_now),
         start_append(longs, f"{out_dir}/{LONG_TRIPS_REPORT_FILE}", f"{checkpoint_dir}/long", "text", available_now),
     ]
+    if late_dir:
+        late_dir = late_dir.rstrip("/")
+        columns = ("line_id", "file_name", "line_no", "vendor_id", "pickup_ts", "dropoff_ts")
+        recorders = {
+            "airport": LateRowRecorder(
+                f"{late_dir}/airport", f"{late_dir}/_airport_marks", 1, keep=airport_condition(), columns=columns
+            ),
+            "long": LateRowRecorder(f"{late_dir}/long", f"{late_dir}/_long_marks", 3, columns=columns),
+        }
+        for name, recorder in recorders.items():
+            queries.append(start_side_output(trips(), recorder, f"{checkpoint_dir}/late-{name}", available_now))
+    return queries
 
 
 def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -116,6 +134,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--files-per-batch", type=int, default=None, help="files per micro-batch (default: all new)")
     parser.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     parser.add_argument("--end-of-input", action="store_true", help="mark the end of a finite replay first")
+    parser.add_argument("--late", help="folder for the trips each report drops as late (reports mode)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ridewatch-stream-{args.mode}").getOrCreate()
     if args.end_of_input:
@@ -138,6 +157,7 @@ def main(argv: list[str] | None = None) -> None:
             available_now=args.available_now,
             max_files_per_trigger=args.files_per_batch,
             input_format=args.input_format,
+            late_dir=args.late,
         )
     for query in queries:
         query.awaitTermination()

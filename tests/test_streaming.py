@@ -196,6 +196,26 @@ def test_report_streams_over_line_files(spark, scratch):
     assert got == want and got
 
 
+def test_report_streams_record_late_trips(spark, scratch):
+    frames = _frames_of(spark, _random_batches(41, batches=5, per_batch=30))
+    lines = _line_frames(spark, frames)
+    source = f"{scratch}/source"
+    _stage(lines, source, S.end_of_input_line(spark))
+    queries = start_trip_report_streams(
+        spark, source, f"{scratch}/out", f"{scratch}/ck", late_dir=f"{scratch}/late"
+    )
+    for q in queries:
+        q.awaitTermination()
+    trips = strict_trips(_union(lines), carry=("file_mtime",))
+    want_airport = lateness.split_late(trips.where(airport_condition()), "file_mtime", MICROS_PER_HOUR)
+    want_long = lateness.split_late(trips, "file_mtime", 3 * MICROS_PER_HOUR)
+    for name, want in (("airport", want_airport), ("long", want_long)):
+        got = sorted(r[0] for r in spark.read.parquet(f"{scratch}/late/{name}").select("line_id").collect())
+        expected = sorted(r[0] for r in want.where("is_late").select("line_id").collect())
+        assert got == expected
+    assert want_long.where("is_late").count() > 0
+
+
 def test_report_streams_over_raw_text_files(spark, scratch):
     frames = _frames_of(spark, _random_batches(8, batches=3, per_batch=30))
     lines = _line_frames(spark, frames)
