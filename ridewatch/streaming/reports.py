@@ -109,13 +109,12 @@ def long_trips_stream_as_coded(
     dropoff; ``ARRIVAL_ORDER`` folds them as they arrived) with ``aggregate``,
     all inside the JVM.  Late rows are judged per window by Spark's aggregate.
     """
-    o0, o1 = order_by
-    needed = list(dict.fromkeys(["vendor_id", "pickup_ts", "dropoff_ts", o0, o1]))
-    base = trips.select(*needed).withWatermark("pickup_ts", watermark_delay)
+    # The buffered row holds each column once, order columns first, so sorting
+    # the structs sorts by the order (in pickup order it is just the span).
+    fields = list(dict.fromkeys([*order_by, "pickup_ts", "dropoff_ts"]))
+    base = trips.select(*dict.fromkeys(["vendor_id", *fields])).withWatermark("pickup_ts", watermark_delay)
     lg = F.coalesce(is_long_wrapped(F.col("pickup_ts"), F.col("dropoff_ts"), min_minutes), F.lit(False))
-    row = F.struct(
-        F.col(o0).alias("o0"), F.col(o1).alias("o1"), F.col("pickup_ts").alias("s"), F.col("dropoff_ts").alias("e")
-    )
+    row = F.struct(*[F.col(c) for c in fields])
     grouped = base.groupBy(F.col("vendor_id"), F.window("pickup_ts", f"{window_hours} hours").alias("window"))
     agg = grouped.agg(
         F.collect_list(F.when(lg, row)).alias("long_rows"),
@@ -135,8 +134,8 @@ def long_trips_stream_as_coded(
 def _fold_expr(long_rows, last_short, min_minutes: int, row_type: str):
     """Final fold state {lo, hi, n, lg} of a window's sorted long rows and last short row.
 
-    Rows are structs (o0, o1, s, e) of type ``row_type``: the order columns, then
-    pickup and dropoff.
+    Rows are structs of type ``row_type``: the order columns first, with
+    ``pickup_ts`` and ``dropoff_ts`` among the fields.
     """
     zero = F.struct(
         F.lit(None).cast("timestamp").alias("lo"),
@@ -147,11 +146,11 @@ def _fold_expr(long_rows, last_short, min_minutes: int, row_type: str):
     )
 
     def step(acc, x):
-        lo = F.least(acc["lo"], x["s"])
-        hi = F.greatest(acc["hi"], x["e"])
+        lo = F.least(acc["lo"], x["pickup_ts"])
+        hi = F.greatest(acc["hi"], x["dropoff_ts"])
         fresh = F.struct(
-            x["s"].alias("lo"),
-            x["e"].alias("hi"),
+            x["pickup_ts"].alias("lo"),
+            x["dropoff_ts"].alias("hi"),
             F.lit(1).cast("bigint").alias("n"),
             F.lit(True).alias("lg"),
             x.alias("last"),
