@@ -6,16 +6,39 @@ or match, with digests in place of texts and files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridewatch.llm.near_dedup import near_duplicates
+from ridewatch.llm.packing import pack_documents
+from ridewatch.llm.token_store import new_store
 from ridewatch.sources.tables import table_path
+from ridewatch.workspace import new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def word_tokenizer() -> str:
+    """The tokenizer file that the queries use, in the folder TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 3-word shingles."""
     return near_duplicates(_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 4096 tokens."""
+    packed = pack_documents(_table(spark, tables_dir, "documents"), word_tokenizer())
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and checksum in a binary token store, read back by key."""
+    path = new_work_dir(spark, "token-store")
+    read = new_store(spark, _table(spark, tables_dir, "documents"), path, word_tokenizer())
+    return read.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
