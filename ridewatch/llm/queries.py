@@ -10,9 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ridewatch.llm.decontaminate import contamination
 from ridewatch.llm.near_dedup import near_duplicates
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.token_store import new_store
+from ridewatch.llm.top_k import nearest, quantized
 from ridewatch.sources.tables import table_path
 from ridewatch.workspace import new_work_dir
 
@@ -42,3 +44,17 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-store")
     read = new_store(spark, _table(spark, tables_dir, "documents"), path, word_tokenizer())
     return read.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word passages of benchmark items, and of which items."""
+    found = contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    ids = F.array_join("item_ids", ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), "contaminated"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by inner product, of every fiftieth embedding."""
+    return nearest(quantized(_table(spark, tables_dir, "embeddings")), F.col("vec_id") % 50 == 0)
