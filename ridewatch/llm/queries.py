@@ -15,6 +15,7 @@ from ridewatch.llm.near_dedup import near_duplicates
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.token_store import new_store
 from ridewatch.llm.top_k import nearest, quantized
+from ridewatch.llm.toxicity import toxicity
 from ridewatch.sources.tables import table_path
 from ridewatch.workspace import new_work_dir
 
@@ -58,3 +59,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors, by inner product, of every fiftieth embedding."""
     return nearest(quantized(_table(spark, tables_dir, "embeddings")), F.col("vec_id") % 50 == 0)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from labels outside one fold in five."""
+    return toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
