@@ -167,7 +167,8 @@ def unit_links(table: pa.Table, rule: SetRule) -> pa.Table:
 
 
 def _confirmed(units: DataFrame, items: DataFrame, rule: SetRule) -> DataFrame:
-    """Links found in units (unit, id, sketch); each unit's texts come from ``items``."""
+    """Links found in units (unit, id, sketch); each unit's texts come from ``items``, whose ids may repeat."""
+    items = items.join(units.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     rows = units.join(items.select("id", "text"), "id").select("unit", "id", "sketch", "text")
     return rows.groupBy("unit").applyInArrow(lambda t: unit_links(t, rule), "a long, b long")
 

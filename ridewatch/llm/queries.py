@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridewatch.llm.decontaminate import contamination
+from ridewatch.llm.line_dedup import without_repeated_lines
 from ridewatch.llm.near_dedup import near_duplicates
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.token_store import new_store
@@ -64,3 +65,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from labels outside one fold in five."""
     return toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many lines stay and go when each group of similar lines keeps its first one."""
+    cleaned = without_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
