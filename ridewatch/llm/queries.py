@@ -14,9 +14,10 @@ from ridewatch.llm.decontaminate import contamination
 from ridewatch.llm.line_dedup import without_repeated_lines
 from ridewatch.llm.near_dedup import near_duplicates
 from ridewatch.llm.packing import pack_documents
+from ridewatch.llm.suffix_lm import language_model_scores
 from ridewatch.llm.token_store import new_store
 from ridewatch.llm.top_k import nearest, quantized
-from ridewatch.llm.toxicity import toxicity
+from ridewatch.llm.toxicity import held_out, toxicity
 from ridewatch.sources.tables import table_path
 from ridewatch.workspace import new_work_dir
 
@@ -71,3 +72,8 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many lines stay and go when each group of similar lines keeps its first one."""
     cleaned = without_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is to a model that learned from four documents in five."""
+    return language_model_scores(_table(spark, tables_dir, "documents"), held_out(1))
