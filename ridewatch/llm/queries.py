@@ -14,6 +14,7 @@ from ridewatch.llm.decontaminate import contamination
 from ridewatch.llm.line_dedup import without_repeated_lines
 from ridewatch.llm.near_dedup import near_duplicates
 from ridewatch.llm.packing import pack_documents
+from ridewatch.llm.repeats import without_repeats
 from ridewatch.llm.suffix_lm import language_model_scores
 from ridewatch.llm.token_store import new_store
 from ridewatch.llm.top_k import nearest, quantized
@@ -77,3 +78,8 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable each document is to a model that learned from four documents in five."""
     return language_model_scores(_table(spark, tables_dir, "documents"), held_out(1))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without 100-byte strings that stand earlier in the corpus."""
+    return without_repeats(_table(spark, tables_dir, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
