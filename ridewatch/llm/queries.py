@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridewatch.llm.decontaminate import contamination
+from ridewatch.llm.language_id import page_languages
 from ridewatch.llm.line_dedup import without_repeated_lines
 from ridewatch.llm.near_dedup import near_duplicates
 from ridewatch.llm.packing import pack_documents
@@ -83,3 +84,8 @@ def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is left without 100-byte strings that stand earlier in the corpus."""
     return without_repeats(_table(spark, tables_dir, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each web page by its text, its declaration and its address."""
+    return page_languages(_table(spark, tables_dir, "pages"), _table(spark, tables_dir, "documents"))
