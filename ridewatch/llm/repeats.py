@@ -71,17 +71,18 @@ def _stretch_rows(documents: DataFrame, length: int) -> DataFrame:
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in order, by prefix doubling; one symbol at least must occur once in any repeat."""
-    rank, span = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
+    """Starts of all suffixes in order, by prefix doubling.  The last symbol must occur once only; symbols stay below 2^21 - 1."""
+    padded = np.concatenate([symbols + 1, [0, 0]]).astype(np.int64)  # three symbols of 21 bits to begin with
+    rank, span = np.unique(padded[:-2] << 42 | padded[1:-1] << 21 | padded[2:], return_inverse=True)[1].astype(np.int64), 3
     while True:
         key = rank * (len(rank) + 1)
         key[:-span] += rank[span:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
         rank = np.empty_like(new)
         rank[order] = new
         span *= 2
-        if new[-1] == len(new) - 1 or span >= len(rank):
+        if new[-1] == len(new) - 1:
             return order
 
 
@@ -105,23 +106,24 @@ def repeat_classes(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np
     found[[0, n]] = True
     found[: len(texts) + 1] = True
     letters = np.unique(symbols[inside])
-    below = np.searchsorted(np.sort(symbols), letters)
-    seen = np.zeros((len(letters), n + 1), np.int32)
-    for row, letter in zip(seen, letters):
-        np.cumsum(before == letter, out=row[1:])
+    base = np.searchsorted(np.sort(symbols), letters)
+    seen = np.zeros((n + 1, len(letters)), np.int32)  # how often each letter stands in the transform so far
+    texts_before = np.flatnonzero(before >= len(texts))
+    seen[texts_before + 1, np.searchsorted(letters, before[texts_before])] = 1
+    np.cumsum(seen, axis=0, out=seen)
     low, high = np.array([0]), np.array([n])
     for step in range(length):  # the interval of each string w, then of each cw: their ends bound prefixes one longer each time
-        lows, highs = [], []
-        for row, base in zip(seen, below):
-            a, b = base + row[low], base + row[high]
-            fresh = np.flatnonzero((b > a) & ~found[b])
-            found[b[fresh]] = True
-            lows.append(a[fresh])
-            highs.append(b[fresh])
+        start = seen[low]
+        count = seen[high] - start
+        interval, letter = np.nonzero(count)
+        low = base[letter] + start[interval, letter]
+        high = low + count[interval, letter]
+        fresh = ~found[high]
+        low, high = low[fresh], high[fresh]
+        found[high] = True
         if step == 0:  # closing symbols are strings of one symbol too
-            lows.append(np.arange(len(texts)))
-            highs.append(np.arange(len(texts)) + 1)
-        low, high = np.concatenate(lows), np.concatenate(highs)
+            low = np.concatenate([low, np.arange(len(texts))])
+            high = np.concatenate([high, np.arange(len(texts)) + 1])
         if not len(low):
             break
     classes = np.empty(n, np.int64)
