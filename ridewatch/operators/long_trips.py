@@ -113,6 +113,48 @@ def long_trips(
     return groups.select(*LONG_REPORT_COLUMNS)
 
 
+def long_trips_sliding(
+    trips: DataFrame, min_minutes: int = LONG_TRIP_MINUTES, min_trips: int = MIN_LONG_TRIPS, window_hours: int = LONG_WINDOW_HOURS
+) -> DataFrame:
+    """The documented report over windows that start at every whole UTC hour.
+
+    Long trips are first summed up per vendor and hour of pickup; each hour's sums then
+    count towards the ``window_hours`` windows that hold it, so rows are never multiplied.
+    """
+    long_rows = trips.select("vendor_id", "pickup_ts", "dropoff_ts").where(
+        is_long(F.col("pickup_ts"), F.col("dropoff_ts"), min_minutes)
+    )
+    hourly = long_rows.groupBy("vendor_id", window_start_us("pickup_ts", 1).alias("hour_us")).agg(
+        F.count(F.lit(1)).alias("trips"), F.min("pickup_ts").alias("first"), F.max("dropoff_ts").alias("last")
+    )
+    starts = F.array(*(F.col("hour_us") - hours(h) for h in range(window_hours)))
+    windows = hourly.withColumn("start_us", F.explode(starts)).groupBy("vendor_id", "start_us").agg(
+        F.sum("trips").alias("trips"), F.min("first").alias("first_pickup_ts"), F.max("last").alias("last_dropoff_ts")
+    )
+    return windows.where(F.col("trips") >= min_trips).select(
+        "vendor_id",
+        F.timestamp_micros("start_us").alias("window_start"),
+        utc_date(F.col("first_pickup_ts")).alias("trip_day"),
+        "trips",
+        "first_pickup_ts",
+        "last_dropoff_ts",
+    )
+
+
+# The same result as DuckDB SQL over a ``taxi_trips`` view, used by the tests.
+LONG_TRIPS_SLIDING_SQL = """
+WITH l AS (
+  SELECT vendor_id, timezone('UTC', pickup_ts) AS p, timezone('UTC', dropoff_ts) AS d FROM taxi_trips
+  WHERE epoch_us(dropoff_ts) - epoch_us(pickup_ts) >= 1200000000),
+w AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, p, TIMESTAMP '1970-01-01') - to_hours(h) AS window_start
+  FROM l, (SELECT unnest([0, 1, 2]) AS h))
+SELECT vendor_id, window_start, CAST(min(p) AS DATE) AS trip_day, count(*) AS trips,
+       min(p) AS first_pickup_ts, max(d) AS last_dropoff_ts
+FROM w GROUP BY vendor_id, window_start HAVING count(*) >= 5
+"""
+
+
 # --- the as-coded fold -------------------------------------------------------
 
 # The fold runs in Python workers; ship this module's functions by value so

@@ -72,8 +72,8 @@ def inbox_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inbox_quarantine_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse valid partner-feed lines into typed trips; set invalid lines aside."""
     use_utc(spark)
-    valid_dir, _ = jobs.quarantine_ingest(read_inbox_lines(spark, tables_dir), new_work_dir(spark, "quarantine"))
-    return jobs.read_valid_trips(spark, valid_dir)
+    judged = jobs.quarantine_ingest(read_inbox_lines(spark, tables_dir), new_work_dir(spark, "quarantine"))
+    return jobs.read_valid_trips(spark, judged)
 
 
 # --- reports over typed trips -------------------------------------------------
@@ -141,6 +141,24 @@ def pickup_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disorder.pickup_order_violations(read_taxi_trips(spark, tables_dir))
 
 
+def vendor_disorder_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and UTC arrival hour: rows, rows behind event time, their mean and largest lag.
+
+    Tells which fleets hold records back; event time is that of the whole stream.
+    """
+    use_utc(spark)
+    return disorder.vendor_disorder(read_taxi_trips(spark, tables_dir))
+
+
+def long_trip_windows_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors with 5+ long trips in any 3-hour window that starts on the hour.
+
+    Finds bursts of long trips that the fixed 3-hour windows cut in two.
+    """
+    use_utc(spark)
+    return LT.long_trips_sliding(read_taxi_trips(spark, tables_dir))
+
+
 # --- report files ----------------------------------------------------------
 
 
@@ -186,6 +204,13 @@ def _arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.withColumn("arrival_hour", lateness.arrival_hour())
 
 
+def _side_table(late: DataFrame, purpose: str) -> DataFrame:
+    """``late`` written to a table of its own, and read back."""
+    path = new_work_dir(late.sparkSession, purpose)
+    late.write.parquet(path)
+    return late.sparkSession.read.schema(late.schema).parquet(path)
+
+
 def airport_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airport-rate trips the hourly-batch airport stream drops as late, with the watermark.
 
@@ -195,9 +220,10 @@ def airport_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     kept = _arrival_batches(spark, tables_dir).where(A.airport_condition())
     split = lateness.split_late(kept, "arrival_hour", AIRPORT_WINDOW_US)
-    return split.where("is_late").select(
+    late = split.where("is_late").select(
         "record_id", "vendor_id", "pickup_ts", "arrival_ts", "window_start", "watermark_ts"
     )
+    return _side_table(late, "airport-late")
 
 
 def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +235,7 @@ def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     rows = _arrival_batches(spark, tables_dir)
     split = lateness.split_late(rows, "arrival_hour", LONG_WINDOW_US)
-    return split.where("is_late").select(
+    late = split.where("is_late").select(
         "record_id",
         "vendor_id",
         "pickup_ts",
@@ -219,6 +245,7 @@ def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         "watermark_ts",
         F.coalesce(is_long(F.col("pickup_ts"), F.col("dropoff_ts")), F.lit(False)).alias("is_long"),
     )
+    return _side_table(late, "long-trips-late")
 
 
 def airport_trips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

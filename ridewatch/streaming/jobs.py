@@ -71,6 +71,8 @@ def start_trip_report_streams(
     queries record the trips each report drops as late, with the watermark that
     closed their window, under ``late_dir/airport`` and ``late_dir/long``.
     """
+    if late_dir and max_files_per_trigger != 1:
+        raise ValueError("late_dir needs one file per batch, so that each query cuts the same batches")
     prepare_session(spark)
     out_dir, checkpoint_dir = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
 
@@ -136,6 +138,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--end-of-input", action="store_true", help="mark the end of a finite replay first")
     parser.add_argument("--late", help="folder for the trips each report drops as late (reports mode)")
     args = parser.parse_args(argv)
+    if args.mode == "ingest" and args.end_of_input:
+        parser.error("--end-of-input is for reports; in a trips table the marker would stand as a trip")
+    if args.late and args.files_per_batch != 1:
+        parser.error("--late needs --files-per-batch 1, so that it judges lateness by the same batches as the reports")
     spark = SparkSession.builder.appName(f"ridewatch-stream-{args.mode}").getOrCreate()
     if args.end_of_input:
         write_end_of_input(end_of_input_line(spark), args.source, "text" if args.input_format == "text" else "parquet")

@@ -1,9 +1,8 @@
-"""Replay a line table as files arriving in a folder, and the streaming ingest query.
+"""Replay a stored line table as files that arrive in a folder, and ingest them as a stream.
 
-The tables hold what arrived, not arriving files, so a replay first writes the
-lines as Parquet files whose modification times follow the lines' file times.
-The library's streaming job then reads that folder; this module only arranges
-the input and reads the result back.
+A table holds what arrived, not arriving files, so a replay first writes one Parquet
+file for each file time, with that modification time.  The streaming ingest job then
+takes them one by one, in order.
 """
 
 from __future__ import annotations
@@ -13,65 +12,41 @@ from pyspark.sql import functions as F
 
 from ridewatch.sources.tables import read_trip_lines
 from ridewatch.streaming.jobs import start_trip_lines_ingest
-from ridewatch.workspace import list_files, new_work_dir, use_utc
+from ridewatch.workspace import list_folders, list_files, move_file, new_work_dir, set_modified, use_utc
 
 
-def _set_mtime(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.setTimes(p, epoch_ms, epoch_ms)
-
-
-def stage_line_files(spark: SparkSession, lines: DataFrame, folder: str, files: int) -> list[str]:
-    """Write ``lines`` as ``files`` Parquet files in file-time order, oldest first.
-
-    Each file holds a contiguous range of file_mtime; its modification time is set
-    to the latest file_mtime inside, so a file stream reads them in order.
-    """
-    ranged = lines.repartitionByRange(files, "file_mtime", "line_id").sortWithinPartitions("file_mtime", "line_id")
-    ranged.write.parquet(folder)
-    paths = list_files(spark, folder, ".parquet")
-    # One small aggregate gives the latest file time in each staged file.
-    latest = {
-        row["name"]: row["latest"]
-        for row in spark.read.parquet(*paths)
-        .groupBy(F.col("_metadata.file_name").alias("name"))
-        .agg(F.max("file_mtime").alias("latest"))
-        .collect()
-    }
-    for path in paths:
-        stamp = latest[path.rsplit("/", 1)[1]]
-        _set_mtime(spark, path, int(stamp.timestamp() * 1000))
-    return paths
+def stage_line_files(spark: SparkSession, lines: DataFrame, folder: str) -> list[tuple[int, str]]:
+    """Write ``lines`` as one Parquet file for each file_mtime: (epoch microseconds, path), oldest first."""
+    timed = lines.withColumn("arrival", F.unix_micros("file_mtime"))
+    timed.repartition("arrival").write.partitionBy("arrival").parquet(folder)
+    staged = []
+    for path in list_folders(spark, folder):
+        arrival = int(path.rsplit("=", 1)[1])
+        staged += [(arrival, file) for file in list_files(spark, path, ".parquet")]
+    return sorted(staged)
 
 
 def trip_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream trip_lines as arriving files into a typed trips table, stopping once midway.
 
-    The first run takes the first half of the files and stops; more files arrive;
-    the second run resumes from the checkpoint.  The table must equal a one-shot
-    strict ingest: every line exactly once.
+    Each file time is one micro-batch.  The first run takes the first half of the files
+    and stops; more files arrive; the second run resumes from the checkpoint.  The table
+    equals a one-shot strict ingest: every line exactly once.
     """
     use_utc(spark)
-    lines = read_trip_lines(spark, tables_dir)
-    staged = new_work_dir(spark, "arrivals")
-    paths = stage_line_files(spark, lines, staged, 8)
-    source = new_work_dir(spark, "source")
-    table = new_work_dir(spark, "trips")
-    checkpoint = new_work_dir(spark, "checkpoint")
-    half = len(paths) // 2
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_root = jvm.org.apache.hadoop.fs.Path(source)
-    fs = src_root.getFileSystem(conf)
-    fs.mkdirs(src_root)
-    for batch in (paths[:half], paths[half:]):
-        for path in batch:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            fs.rename(p, jvm.org.apache.hadoop.fs.Path(src_root, p.getName()))
-        query = start_trip_lines_ingest(
-            spark, source, table, checkpoint, max_files_per_trigger=4, options={"maxFileAge": "3650d"}
-        )
-        query.awaitTermination()
-    return spark.read.parquet(table)
+    return replay_lines(spark, read_trip_lines(spark, tables_dir), new_work_dir(spark, "stream-ingest"))
+
+
+def replay_lines(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+    """Stage ``lines``, ingest them in two runs under the new folder ``work``, and read the table back."""
+    staged = stage_line_files(spark, lines, f"{work}/staged")
+    half = len(staged) // 2
+    for part in (staged[:half], staged[half:]):
+        for arrival, path in part:
+            set_modified(spark, path, arrival // 1000)
+            move_file(spark, path, f"{work}/source/{arrival}.parquet")
+        if part:
+            start_trip_lines_ingest(
+                spark, f"{work}/source", f"{work}/trips", f"{work}/checkpoint", max_files_per_trigger=1, options={"maxFileAge": "3650d"}
+            ).awaitTermination()
+    return spark.read.parquet(f"{work}/trips")

@@ -266,7 +266,8 @@ class LateRowRecorder:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(self.keep) if self.keep is not None else batch
-        rows = rows.where(~F.col("vendor_id").eqNullSafe(F.lit(END_OF_INPUT_VENDOR)))
+        marker = (F.col("vendor_id") == END_OF_INPUT_VENDOR) & (F.col("pickup_ts") == F.lit(END_OF_INPUT_PICKUP))
+        rows = rows.where(~F.coalesce(marker, F.lit(False)))
         mark = self._watermark_before(spark, batch_id)
         start = floor_to(F.col("pickup_ts"), self.window_us)
         end = F.timestamp_micros(F.unix_micros(start) + F.lit(self.window_us))

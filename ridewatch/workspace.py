@@ -77,6 +77,28 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly inside ``folder`` (names not starting with '_' or '.')."""
+    fs, p = _fs(spark, folder)
+    found = (status.getPath() for status in fs.listStatus(p) if status.isDirectory())
+    return sorted(path.toString() for path in found if not path.getName().startswith(("_", ".")))
+
+
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time, by which a file stream orders its files."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, epoch_ms, epoch_ms)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file of this run to a new path, making its folder."""
+    fs, p = _fs(spark, source)
+    _, new = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(p, new):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def publish_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` onto ``target`` in one rename, replacing an earlier ``target``."""
     jvm = spark.sparkContext._jvm
