@@ -62,7 +62,7 @@ def _distinct_lines(documents: DataFrame, least: int, sign: bool) -> DataFrame:
                 keys, first = np.unique(keys, return_index=True)
                 ids, lines = pa.array(keys), lines.take(pa.array(first))
                 if sign:
-                    yield from signature_batch(ids, lines, RULE)
+                    yield from signature_batch(ids, lines, RULE, exact=False)
                 else:
                     yield pa.RecordBatch.from_arrays([ids, lines], ["id", "text"])
 

@@ -84,10 +84,16 @@ def _distinct(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(parts) if parts else hashes[:0], np.concatenate([[0], np.cumsum(sizes)])
 
 
-def signature_batch(ids: pa.Array, texts: pa.Array, rule: SetRule) -> Iterator[pa.RecordBatch]:
-    """One signature row for each text, in blocks."""
+def signature_batch(ids: pa.Array, texts: pa.Array, rule: SetRule, exact: bool = True) -> Iterator[pa.RecordBatch]:
+    """One signature row for each text, in blocks.
+
+    If not ``exact``, repeated shingles count each time in the size and the key of a set.
+    That saves sorting; texts of equal sets may then differ in key, and are linked like any others.
+    """
     for first, stop, data, offsets in text_blocks(texts):
-        hashes, offsets = _distinct(*rule.shingles(data, offsets))
+        hashes, offsets = rule.shingles(data, offsets)
+        if exact:
+            hashes, offsets = _distinct(hashes, offsets)
         sizes = np.diff(offsets)
         with np.errstate(over="ignore"):
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(h)]) for h in (hashes, mix(hashes))]
@@ -128,11 +134,9 @@ def representatives(signed: DataFrame) -> DataFrame:
 
 
 def unit_links(table: pa.Table, rule: SetRule) -> pa.Table:
-    """Links of a spanning forest of one unit (id, sketch, text), confirmed on full sets."""
-    table = table.sort_by("id")
-    ids = table.column("id").to_numpy()
-    fresh = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    table, ids = table.take(pa.array(fresh)), ids[fresh]
+    """Links of a spanning forest of each unit (unit, id, sketch, text), confirmed on full sets."""
+    table = table.combine_chunks()
+    ids, units = table.column("id").to_numpy(), table.column("unit").to_numpy()
     sets = []
     for _, _, data, offsets in text_blocks(table.column("text").combine_chunks()):
         hashes, offsets = _distinct(*rule.shingles(data, offsets))
@@ -142,7 +146,16 @@ def unit_links(table: pa.Table, rule: SetRule) -> pa.Table:
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
     marked = np.zeros(len(values), bool)
-    apart = np.arange(len(ids))
+    order = np.lexsort((ids, units))
+    links = []
+    for members in np.split(order, np.flatnonzero(np.diff(units[order])) + 1):
+        links += _forest(members, ids, sizes, starts, flat, sketches, marked, rule)
+    a, b = (pa.array([int(pair[i]) for pair in links], pa.int64()) for i in (0, 1))
+    return pa.table({"a": a, "b": b})
+
+
+def _forest(apart, ids, sizes, starts, flat, sketches, marked, rule: SetRule) -> list[tuple[int, int]]:
+    """Links among the rows ``apart``, found from member to member: one for each row but a component's first."""
     links = []
     while len(apart) > 1:
         queue, apart = [apart[0]], apart[1:]
@@ -152,25 +165,28 @@ def unit_links(table: pa.Table, rule: SetRule) -> pa.Table:
             near &= 100 * np.minimum(sizes[apart], sizes[x]) >= rule.percent * np.maximum(sizes[apart], sizes[x])
             if not near.any():
                 continue
-            marked[flat[starts[x] : starts[x + 1]]] = True
+            own = flat[starts[x] : starts[x + 1]]
+            marked[own] = True
             for at in np.flatnonzero(near):
                 y = apart[at]
                 common = int(np.count_nonzero(marked[flat[starts[y] : starts[y + 1]]]))
                 near[at] = 100 * common >= rule.percent * (sizes[x] + sizes[y] - common)
-            marked[flat[starts[x] : starts[x + 1]]] = False
+            marked[own] = False
             found = apart[near]
             links += [(ids[y], ids[x]) for y in found]
             queue += found.tolist()
             apart = apart[~near]
-    a, b = (pa.array([int(pair[i]) for pair in links], pa.int64()) for i in (0, 1))
-    return pa.table({"a": a, "b": b})
+    return links
 
 
 def _confirmed(units: DataFrame, items: DataFrame, rule: SetRule) -> DataFrame:
     """Links found in units (unit, id, sketch); each unit's texts come from ``items``, whose ids may repeat."""
     items = items.join(units.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    units = units.withColumn("unit", F.xxhash64("unit")).distinct()
     rows = units.join(items.select("id", "text"), "id").select("unit", "id", "sketch", "text")
-    return rows.groupBy("unit").applyInArrow(lambda t: unit_links(t, rule), "a long, b long")
+    # Most units are small: a task's call takes many of them, about a thousand rows in all.
+    together = F.pmod("unit", F.lit(units.count() // 1000 + 1))
+    return rows.groupBy(together.alias("together")).applyInArrow(lambda t: unit_links(t, rule), "a long, b long")
 
 
 def similar_components(items: DataFrame, signed: DataFrame, rule: SetRule, unit_size: int = 1024) -> DataFrame:

@@ -7,8 +7,21 @@ from tokenizers import Tokenizer
 import numpy as np
 
 
+def _stem(word: bytes) -> tuple[bytes, bytes]:
+    """A lower-cased word without a full stop or comma at its end, and that mark.
+
+    A word that may hold a special token, whose case matters, stays as it is.
+    """
+    if b"<" in word:
+        return word, b""
+    word = word.lower()
+    if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
+        return word[:-1], word[-1:]
+    return word, b""
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never joins words across it.
+    """Encodes texts with a tokenizer that lower-cases, drops white space and parts letters from punctuation.
 
     For such a tokenizer the ids of a text are the ids of its words (split at ASCII
     white space) in a row, so a word that comes again costs one look-up.
@@ -17,9 +30,26 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str, remember: int = 400_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self._tokenizer.get_vocab()
+        self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[bytes, bytes] = {}
         self._remember = remember
 
+    def _encode_alone(self, words: list[str]) -> None:
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self._known.update((w.encode(), np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+
+    def _encode_together(self, groups: list[list[str]]) -> None:
+        """Words of letters only, many in one text: each ends at the next id that closes a word."""
+        for words, e in zip(groups, self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
+            ends = np.flatnonzero(self._closes[ids]) + 1
+            if len(ends) == len(words):
+                self._known.update((w.encode(), ids[a:z].tobytes()) for w, a, z in zip(words, [0, *ends[:-1]], ends))
+            else:  # lower case or composition gave some letter a mark, which parts its word
+                self._encode_alone(words)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids as little-endian unsigned 32-bit numbers."""
         split = [t.split() for t in texts]
@@ -27,9 +57,13 @@ class WordEncoder:
         if len(self._known) + len(fresh) > self._remember:
             self._known = {}
             fresh = list(set().union(*split))
-        for at in range(0, len(fresh), 4096):
-            words = fresh[at : at + 4096]
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        parts = [_stem(w) for w in fresh]
+        stems = list(set(p for pair in parts for p in pair if p).difference(self._known))
+        words = [w.decode() for w in stems]
+        plain = [w for w in words if w.isalpha()]
+        self._encode_alone([w for w in words if not w.isalpha()])
+        self._encode_together([plain[at : at + 256] for at in range(0, len(plain), 256)])
+        self._known[b""] = b""
+        self._known.update((w, self._known[stem] + self._known[mark]) for w, (stem, mark) in zip(fresh, parts))
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]
