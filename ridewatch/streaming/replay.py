@@ -1,7 +1,7 @@
 """Replay a stored line table as files that arrive in a folder, and ingest them as a stream.
 
 A table holds what arrived, not arriving files, so a replay first writes one Parquet
-file for each file time, with that modification time.  The streaming ingest job then
+file for each period of file times, with that modification time.  The streaming ingest job then
 takes them one by one, in order.
 """
 
@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewatch.functions.timekeys import floor_to, hours
 from ridewatch.sources.tables import read_trip_lines
 from ridewatch.streaming.jobs import start_trip_lines_ingest
 from ridewatch.workspace import list_folders, list_files, move_file, new_work_dir, set_modified, use_utc
 
 
-def stage_line_files(spark: SparkSession, lines: DataFrame, folder: str) -> list[tuple[int, str]]:
-    """Write ``lines`` as one Parquet file for each file_mtime: (epoch microseconds, path), oldest first."""
-    timed = lines.withColumn("arrival", F.unix_micros("file_mtime"))
+def stage_line_files(spark: SparkSession, lines: DataFrame, folder: str, period_hours: int = 1) -> list[tuple[int, str]]:
+    """Write ``lines`` as one Parquet file for each period of file_mtime: (its start in epoch microseconds, path), oldest first."""
+    timed = lines.withColumn("arrival", F.unix_micros(floor_to(F.col("file_mtime"), hours(period_hours))))
     timed.repartition("arrival").write.partitionBy("arrival").parquet(folder)
     staged = []
     for path in list_folders(spark, folder):
@@ -29,17 +30,18 @@ def stage_line_files(spark: SparkSession, lines: DataFrame, folder: str) -> list
 def trip_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream trip_lines as arriving files into a typed trips table, stopping once midway.
 
-    Each file time is one micro-batch.  The first run takes the first half of the files
+    Each day of file times is one micro-batch, as every batch costs about half a second
+    besides its rows.  The first run takes the first half of the files
     and stops; more files arrive; the second run resumes from the checkpoint.  The table
     equals a one-shot strict ingest: every line exactly once.
     """
     use_utc(spark)
-    return replay_lines(spark, read_trip_lines(spark, tables_dir), new_work_dir(spark, "stream-ingest"))
+    return replay_lines(spark, read_trip_lines(spark, tables_dir), new_work_dir(spark, "stream-ingest"), period_hours=24)
 
 
-def replay_lines(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+def replay_lines(spark: SparkSession, lines: DataFrame, work: str, period_hours: int = 1) -> DataFrame:
     """Stage ``lines``, ingest them in two runs under the new folder ``work``, and read the table back."""
-    staged = stage_line_files(spark, lines, f"{work}/staged")
+    staged = stage_line_files(spark, lines, f"{work}/staged", period_hours)
     half = len(staged) // 2
     for part in (staged[:half], staged[half:]):
         for arrival, path in part:

@@ -32,7 +32,7 @@ def test_quarantine_of_one_sided_feeds(spark, scratch, line, valid, bad):
     assert read_report_files(spark, reports).count() == (1 if valid and "2,3.5,2" in line else 0)
 
 
-def test_each_file_time_is_one_batch_across_a_restart(spark, scratch, small_tables):
+def test_each_hour_of_file_times_is_one_batch_across_a_restart(spark, scratch, small_tables):
     lines = spark.read.parquet(os.path.join(small_tables, "trip_lines.parquet"))
     times = [r[0] for r in lines.select("file_mtime").distinct().orderBy("file_mtime").limit(7).collect()]
     lines = lines.where(F.col("file_mtime").isin(times))
