@@ -65,7 +65,8 @@ def test_strict_ingest_is_narrow_and_guards_above_the_parse(spark, data_dir):
     assert "Python" not in plan and "Pandas" not in plan
 
 
-def test_disorder_reuses_its_range_exchange(spark, data_dir):
+def test_disorder_orders_its_rows_once(spark, data_dir):
+    """Both passes read the stored order; neither sorts or shuffles the trips again."""
     plan = executed(pickup_order_violations(trips(spark, data_dir), partitions=8))
-    assert "ReusedExchange" in plan
-    assert shuffles(plan).count("rangepartitioning") == 1
+    assert "rangepartitioning" not in plan and "taxi_trips" not in plan
+    assert "MapInPandas" not in plan and "SortMergeJoin" not in plan
