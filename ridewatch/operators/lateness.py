@@ -122,6 +122,63 @@ def on_time(
     return on_time_by(rows, marks, batch_key, "watermark_ts", window_us, event_col)
 
 
+def delay_tradeoff(rows: DataFrame, batch_key: str, window_us: int, matters: Column | None = None) -> DataFrame:
+    """delay_hours, late_trips, incomplete_windows: what a stream loses at each watermark delay.
+
+    A delay of d hours holds every batch's watermark back by d hours.  There is a row for
+    no delay, and one for each delay that saves trips an hour less would lose.  A window is
+    incomplete when it loses a row for which ``matters`` is true (None: any row).
+
+    Rows of one vendor, window and batch share their fate, so they are summed up first; the
+    watermarks come from those sums, and the input is read once.
+    """
+    _, end = _window_start_and_end("pickup_ts", window_us)
+    counted = F.lit(1) if matters is None else F.when(matters, 1)
+    groups = rows.groupBy("vendor_id", end.alias("window_end"), F.col(batch_key).alias("batch")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count(counted).alias("counted"), F.max("pickup_ts").alias("pickup_ts")
+    ).checkpoint(eager=True)
+    marks = watermark_table(groups, "batch", {"watermark_ts": None})
+    behind_us = F.unix_micros("watermark_ts") - F.unix_micros("window_end")
+    # A group is late at every delay below this one.
+    late = with_watermark(groups, marks, "batch", "watermark_ts").where(behind_us >= 0).select(
+        "vendor_id", "window_end", "trips", "counted", (F.floor(behind_us / MICROS_PER_HOUR) + 1).alias("delay_hours")
+    )
+    trips = late.groupBy("delay_hours").agg(F.sum("trips").alias("trips"))
+    windows = late.where("counted > 0").groupBy("vendor_id", "window_end").agg(F.max("delay_hours").alias("delay_hours"))
+    windows = windows.groupBy("delay_hours").agg(F.count(F.lit(1)).alias("windows"))
+    none = rows.sparkSession.range(1).select(F.col("id").alias("delay_hours"), F.lit(0).cast("bigint").alias("trips"))
+    longer = Window.orderBy(F.desc("delay_hours")).rowsBetween(Window.unboundedPreceding, -1)  # a row for each hour of delay at most
+    lost = lambda name: F.coalesce(F.sum(name).over(longer), F.lit(0).cast("bigint"))
+    return trips.unionByName(none).join(windows, "delay_hours", "left").select(
+        "delay_hours", lost("trips").alias("late_trips"), lost("windows").alias("incomplete_windows")
+    )
+
+
+# Each delay tried on every late row, as DuckDB SQL over a ``taxi_trips`` view, used by the tests.
+WATERMARK_DELAY_TRADEOFF_SQL = """
+WITH k AS (
+  SELECT 'jfkTrips.csv' AS report, 1 AS size, true AS counted, * FROM taxi_trips WHERE passenger_count >= 2 AND rate_code_id = 2
+  UNION ALL
+  SELECT 'largeTrips.csv', 3, epoch_us(dropoff_ts) - epoch_us(pickup_ts) >= 1200000000, * FROM taxi_trips),
+b AS (
+  SELECT report, counted, vendor_id, timezone('UTC', pickup_ts) AS p, date_trunc('hour', timezone('UTC', arrival_ts)) AS b,
+         to_timestamp((epoch_us(pickup_ts) // (size * 3600000000) + 1) * size * 3600)::TIMESTAMP AS e FROM k),
+m AS (
+  SELECT report, b, max(max(p)) OVER (PARTITION BY report ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM b GROUP BY report, b),
+late AS (SELECT * FROM b JOIN m USING (report, b) WHERE e <= wm),
+delays AS (
+  SELECT report, unnest(range(0, CAST(coalesce(max(date_diff('hour', e, wm)), 0) + 2 AS BIGINT))) AS delay_hours
+  FROM (SELECT DISTINCT report FROM k) LEFT JOIN late USING (report) GROUP BY report),
+lost AS (
+  SELECT d.report, delay_hours, count(vendor_id) AS late_trips,
+         count(DISTINCT CASE WHEN counted THEN (vendor_id, e) END) AS incomplete_windows
+  FROM delays d LEFT JOIN late l ON l.report = d.report AND e <= wm - to_hours(delay_hours)
+  GROUP BY d.report, delay_hours)
+SELECT * FROM lost
+QUALIFY delay_hours = 0 OR late_trips < lag(late_trips) OVER (PARTITION BY report ORDER BY delay_hours)
+"""
+
 # The same results as DuckDB SQL over a ``taxi_trips`` view, used by the tests:
 # hourly arrival batches, zero-delay watermark over earlier batches.
 AIRPORT_LATE_TRIPS_SQL = """

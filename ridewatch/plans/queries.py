@@ -20,13 +20,16 @@ from ridewatch.operators import long_trips as LT
 from ridewatch.operators.airport import AIRPORT_TRIPS_HOURLY_SQL
 from ridewatch.operators.lateness import AIRPORT_KEEP_SQL, ON_TIME_SQL_TEMPLATE
 from ridewatch.operators.long_trips import AS_CODED_SQL_TEMPLATE, LONG_TRIPS_3H_SQL, LONG_TRIPS_AS_CODED_SQL
-from ridewatch.plans import jobs
+from ridewatch.plans import corrections, jobs
 from ridewatch.plans.report_files import (
+    AIRPORT_REPORT_FILE,
+    LONG_TRIPS_REPORT_FILE,
     TRIP_LINES_AS_TRIPS_SQL,
     read_report_files,
     report_lines,
     report_lines_sql,
 )
+from ridewatch.sources.schema import TRIP_COLUMNS
 from ridewatch.sources.tables import read_inbox_lines, read_taxi_trips, read_trip_lines, table_path
 from ridewatch.workspace import new_work_dir, use_utc
 
@@ -159,6 +162,40 @@ def long_trip_windows_sliding(spark: SparkSession, tables_dir: str) -> DataFrame
     return LT.long_trips_sliding(read_taxi_trips(spark, tables_dir))
 
 
+def trip_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records, raw trip files and partner feeds as one table that holds every trip once."""
+    use_utc(spark)
+    lines = read_trip_lines(spark, tables_dir).unionByName(read_inbox_lines(spark, tables_dir))
+    trips = jobs.consolidate_trips(read_taxi_trips(spark, tables_dir), lines, new_work_dir(spark, "quarantine"))
+    return _side_table(trips, "all-trips")
+
+
+def daily_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both reports published after every arrival day: each new or corrected row.
+
+    Trips that arrive after their window was reported still reach the reports' users.
+    """
+    use_utc(spark)
+    log = new_work_dir(spark, "report-log")
+    corrections.publish_days(read_taxi_trips(spark, tables_dir), new_work_dir(spark, "report-totals"), log)
+    return spark.read.parquet(log)
+
+
+def watermark_delay_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report stream and watermark delay, the trips lost and the windows left incomplete.
+
+    A longer delay loses fewer trips but reports each window later; this shows what each
+    further hour of waiting would save.
+    """
+    use_utc(spark)
+    rows = _arrival_batches(spark, tables_dir)
+    long = is_long(F.col("pickup_ts"), F.col("dropoff_ts"))
+    airport = lateness.delay_tradeoff(rows.where(A.airport_condition()), "arrival_hour", AIRPORT_WINDOW_US)
+    longs = lateness.delay_tradeoff(rows, "arrival_hour", LONG_WINDOW_US, long)
+    named = lambda df, report: df.select(F.lit(report).alias("report"), "*")
+    return named(airport, AIRPORT_REPORT_FILE).unionByName(named(longs, LONG_TRIPS_REPORT_FILE))
+
+
 # --- report files ----------------------------------------------------------
 
 
@@ -328,6 +365,17 @@ TRIP_REPORTS_STREAM_AS_CODED_SQL = report_lines_sql(
     TRIP_LINES_AS_TRIPS_SQL,
 )
 
+_ALL_FIELDS = ", ".join(TRIP_COLUMNS)
+_SEEN_LINES = "SELECT {f}, file_mtime AS seen FROM ({judged}) JOIN {table} USING (line_id) WHERE bad_field IS NULL"
+TRIP_CONSOLIDATION_SQL = f"""
+SELECT {_ALL_FIELDS}, count(*) AS deliveries, min(seen) AS first_seen_ts
+FROM (
+  SELECT {_ALL_FIELDS.replace("pickup_ts", "timezone('UTC', pickup_ts) AS pickup_ts").replace("dropoff_ts", "timezone('UTC', dropoff_ts) AS dropoff_ts")}, arrival_ts AS seen FROM taxi_trips
+  UNION ALL {_SEEN_LINES.format(f=_ALL_FIELDS, judged=ingest.judged_lines_sql("trip_lines"), table="trip_lines")}
+  UNION ALL {_SEEN_LINES.format(f=_ALL_FIELDS, judged=ingest.judged_lines_sql("inbox_lines"), table="inbox_lines")})
+GROUP BY {_ALL_FIELDS}
+"""
+
 # Valid partner-feed lines as trips (UTC times), for the reports of inbox_reports_job.
 INBOX_TRIPS_SQL = f"""
 SELECT vendor_id, timezone('UTC', pickup_ts) AS pickup_ts, timezone('UTC', dropoff_ts) AS dropoff_ts,

@@ -1,14 +1,17 @@
-"""Replay a stored line table as files that arrive in a folder, and ingest them as a stream.
+"""Replay a stored table as files that arrive in a folder, and read them as a stream.
 
 A table holds what arrived, not arriving files, so a replay first writes one Parquet
-file for each period of file times, with that modification time.  The streaming ingest job then
+file for each period of arrival, with that modification time.  The streaming job then
 takes them one by one, in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ridewatch.functions.timekeys import floor_to, hours
 from ridewatch.sources.tables import read_trip_lines
@@ -16,10 +19,12 @@ from ridewatch.streaming.jobs import start_trip_lines_ingest
 from ridewatch.workspace import list_folders, list_files, move_file, new_work_dir, set_modified, use_utc
 
 
-def stage_line_files(spark: SparkSession, lines: DataFrame, folder: str, period_hours: int = 1) -> list[tuple[int, str]]:
-    """Write ``lines`` as one Parquet file for each period of file_mtime: (its start in epoch microseconds, path), oldest first."""
-    timed = lines.withColumn("arrival", F.unix_micros(floor_to(F.col("file_mtime"), hours(period_hours))))
-    timed.repartition("arrival").write.partitionBy("arrival").parquet(folder)
+def stage_files(
+    spark: SparkSession, rows: DataFrame, folder: str, period_hours: int = 1, time_column: str = "file_mtime"
+) -> list[tuple[int, str]]:
+    """Write ``rows`` as one Parquet file for each period of ``time_column``: (its start in epoch microseconds, path), oldest first."""
+    timed = rows.withColumn("replay_period", F.unix_micros(floor_to(F.col(time_column), hours(period_hours))))
+    timed.repartition("replay_period").write.partitionBy("replay_period").parquet(folder)
     staged = []
     for path in list_folders(spark, folder):
         arrival = int(path.rsplit("=", 1)[1])
@@ -27,6 +32,29 @@ def stage_line_files(spark: SparkSession, lines: DataFrame, folder: str, period_
     return sorted(staged)
 
 
+def replay(
+    spark: SparkSession,
+    rows: DataFrame,
+    work: str,
+    start: Callable[[str], StreamingQuery],
+    period_hours: int = 1,
+    time_column: str = "file_mtime",
+) -> None:
+    """Stage ``rows`` under the new folder ``work`` and stream them in two runs, the second resuming the first.
+
+    ``start`` takes the folder in which the files arrive and starts a query that ends when
+    it has read them all.
+    """
+    staged = stage_files(spark, rows, f"{work}/staged", period_hours, time_column)
+    half = len(staged) // 2
+    for part in (staged[:half], staged[half:]):
+        for arrival, path in part:
+            set_modified(spark, path, arrival // 1000)
+            move_file(spark, path, f"{work}/source/{arrival}.parquet")
+        if part:
+            start(f"{work}/source").awaitTermination()
+
+
 def trip_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream trip_lines as arriving files into a typed trips table, stopping once midway.
 
@@ -41,14 +69,11 @@ def trip_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_lines(spark: SparkSession, lines: DataFrame, work: str, period_hours: int = 1) -> DataFrame:
     """Stage ``lines``, ingest them in two runs under the new folder ``work``, and read the table back."""
-    staged = stage_line_files(spark, lines, f"{work}/staged", period_hours)
-    half = len(staged) // 2
-    for part in (staged[:half], staged[half:]):
-        for arrival, path in part:
-            set_modified(spark, path, arrival // 1000)
-            move_file(spark, path, f"{work}/source/{arrival}.parquet")
-        if part:
-            start_trip_lines_ingest(
-                spark, f"{work}/source", f"{work}/trips", f"{work}/checkpoint", max_files_per_trigger=1, options={"maxFileAge": "3650d"}
-            ).awaitTermination()
+
+    def start(source: str) -> StreamingQuery:
+        return start_trip_lines_ingest(
+            spark, source, f"{work}/trips", f"{work}/checkpoint", max_files_per_trigger=1, options={"maxFileAge": "3650d"}
+        )
+
+    replay(spark, lines, work, start, period_hours)
     return spark.read.parquet(f"{work}/trips")
