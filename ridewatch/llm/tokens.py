@@ -28,7 +28,7 @@ class WordEncoder:
     The memory of words starts afresh when it holds ``remember`` of them.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 400_000):
+    def __init__(self, tokenizer_file: str, remember: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self._tokenizer.get_vocab()
         self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -52,7 +52,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids as little-endian unsigned 32-bit numbers."""
-        split = [t.split() for t in texts]
+        split = [(t if b"<" in t else t.lower()).split() for t in texts]
         fresh = list(set().union(*split).difference(self._known))
         if len(self._known) + len(fresh) > self._remember:
             self._known = {}
