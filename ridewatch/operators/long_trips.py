@@ -19,15 +19,13 @@ Two readings of the same report:
     first 20 minutes of an hour.  Groups whose final count is at least five are
     reported with the final span.
 
-The fold is not associative, so it cannot be partially aggregated.  It runs as a
-streaming fold over rows sorted by (group, order columns): Spark shuffles on the
-group key, its external sorter orders each partition (spilling as needed), and
-``mapInPandas`` walks the sorted Arrow batches carrying only the current group's
-state, so no group is ever held in memory.  Short rows can only matter when they
-follow a group's last long row (a short row in a long state is skipped; a short
-row in a short state is replaced by whatever comes next), so short rows are first
-reduced to the last one per group with a partial aggregate; only long rows and
-one short row per group reach the sort.
+The fold is not associative, so it cannot be partially aggregated.  One aggregate over
+one scan first removes what the fold does not need: copies of a long trip become one
+row with a count, and of a group's short rows only the last stays.  (A short row in a
+long state is skipped, and in a short state it is replaced by whatever comes next, so
+only one that follows the last long row can matter.)  What is left is shuffled on the
+group key and sorted by Spark's external sorter, and ``mapInPandas`` walks the sorted
+batches with the current group's state alone, so no group is ever held in memory.
 """
 
 from __future__ import annotations
@@ -174,7 +172,10 @@ def _wrapped_long_us(span_us: int, min_minutes: int) -> bool:
 
 
 def _fold_sorted(batches: Iterator[pd.DataFrame], min_minutes: int) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (vendor_id, window_start_us, _key) into one row per group."""
+    """Fold rows sorted by (vendor_id, window_start_us, _key) into one row per group.
+
+    A row with ``copies`` acts as so many equal rows, in constant work.
+    """
     key = None
     start = end = count = 0
     long_state = False
@@ -193,19 +194,23 @@ def _fold_sorted(batches: Iterator[pd.DataFrame], min_minutes: int) -> Iterator[
         starts = pdf["start_us"].tolist()
         ends = pdf["end_us"].tolist()
         longs = pdf["is_long"].tolist()
-        for v, w, s, e, lg in zip(vendors, windows, starts, ends, longs):
+        copies = pdf["copies"].tolist()
+        for v, w, s, e, lg, n in zip(vendors, windows, starts, ends, longs, copies):
             row_key = (v, w)
             if row_key != key:
                 if key is not None:
                     emit()
-                key, start, end, count, long_state = row_key, s, e, int(lg), lg
+                key, start, end, count, long_state = row_key, s, e, n if lg else 0, lg
             elif not long_state:
-                start, end, count, long_state = s, e, int(lg), lg
+                start, end, count, long_state = s, e, n if lg else 0, lg
             elif lg:
                 start = min(start, s)
                 end = max(end, e)
-                count += 1
                 long_state = _wrapped_long_us(end - start, min_minutes)
+                if long_state or n == 1:
+                    count += n
+                else:  # the first copy makes the span short, the second starts afresh
+                    start, end, count, long_state = s, e, n - 1, True
         if out["trips"]:
             yield _fold_frame(out)
             out = {k: [] for k in out}
@@ -275,22 +280,21 @@ def long_trips_as_coded_groups(
             "is_long"
         ),
     )
-    long_rows = rows.where("is_long")
-    # Only the last short row of a group can change the fold's result.
-    last_short = (
-        rows.where(~F.col("is_long"))
-        .groupBy("vendor_id", "window_start_us")
-        .agg(
-            F.max("_key").alias("_key"),
-            F.max_by("start_us", "_key").alias("start_us"),
-            F.max_by("end_us", "_key").alias("end_us"),
-        )
-        .withColumn("is_long", F.lit(False))
+    # Long rows are grouped with their copies, short rows all together.
+    own = [F.when(F.col("is_long"), F.col(c)).alias(f"long_{c}") for c in ("_key", "start_us", "end_us")]
+    needed_rows = rows.groupBy("vendor_id", "window_start_us", "is_long", *own).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max("_key").alias("_key"),
+        F.max_by("start_us", "_key").alias("last_start_us"),
+        F.max_by("end_us", "_key").alias("last_end_us"),
+    )
+    needed_rows = needed_rows.withColumns(
+        {c: F.when(F.col("is_long"), F.col(f"long_{c}")).otherwise(F.col(f"last_{c}")) for c in ("start_us", "end_us")}
     )
     # repartition (not rebalance): adaptive execution may coalesce these
     # partitions but never splits one, so a window's rows stay in one task.
     sequence = (
-        long_rows.unionByName(last_short)
+        needed_rows.select("vendor_id", "window_start_us", "_key", "start_us", "end_us", "is_long", "copies")
         .repartition("vendor_id", "window_start_us")
         .sortWithinPartitions("vendor_id", "window_start_us", "_key")
     )

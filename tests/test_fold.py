@@ -1,6 +1,6 @@
 """The as-coded fold against a plain Python fold over every row.
 
-The library reduces short rows to the last one per group before sorting; the
+The library counts copies and keeps only a group's last short row before sorting; the
 streaming variant folds collected long rows inside the JVM.  Both must match the
 rule applied literally to every row in order.
 """
@@ -107,6 +107,23 @@ def test_arrival_order_fold(spark, seed):
     assert got == want and want
 
 
+@pytest.mark.parametrize("seed", [8, 9, 10])
+def test_trips_that_come_many_times(spark, seed):
+    rnd = random.Random(seed)
+    rows = random_rows(seed, 60)
+    rows += [dict(r) for r in rnd.sample(rows, 12) for _ in range(rnd.choice([1, 2, 3, 200]))]
+    for order, key in ((PICKUP_ORDER, ("pickup", "dropoff")), (ARRIVAL_ORDER, ("arrival", "record_id"))):
+        want = brute_force(rows, lambda r: tuple(r[k] for k in key), min_trips=2)
+        got = rows_of(long_trips_as_coded(frame(spark, rows), order, min_trips=2), *REPORT)
+        assert got == want and want
+
+
+def test_the_fold_reads_its_trips_once(spark, tmp_path):
+    frame(spark, random_rows(1, 20)).write.parquet(str(tmp_path / "trips"))
+    plan = long_trips_as_coded(spark.read.parquet(str(tmp_path / "trips")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("seed", [6, 7])
 def test_jvm_fold_of_the_stream(spark, seed):
     rows = random_rows(seed)
