@@ -104,10 +104,10 @@ def perfect_hash(keys: np.ndarray) -> np.ndarray:
         groups[g].append(i)
     out = np.zeros(n // GROUP_KEYS + 1, np.int32)
     for g, members in sorted(groups.items(), key=lambda x: -len(x[1])):
-        own, base = keys[members], 0
+        own, base, width = keys[members][:, None], 0, 16
         while True:
-            tried = np.arange(base, base + 256)
-            slots = np.stack([_slots(np.full(256, k), tried, n) for k in own])
+            tried = np.arange(base, base + width)
+            slots = _slots(own, tried, n)
             good = free[slots].all(axis=0)
             if len(own) > 1:
                 good &= (np.diff(np.sort(slots, axis=0), axis=0) > 0).all(axis=0)
@@ -116,7 +116,7 @@ def perfect_hash(keys: np.ndarray) -> np.ndarray:
                 out[g] = base + first
                 free[slots[:, first]] = False
                 break
-            base += 256
+            base, width = base + width, min(2 * width, 1024)
     return out
 
 

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from tokenizers import Tokenizer
+import string
+import unicodedata
 
 import numpy as np
+from tokenizers import Tokenizer, normalizers
+
+_MARKS = string.punctuation.encode()
 
 
 def _stem(word: bytes) -> tuple[bytes, bytes]:
-    """A lower-cased word without a full stop or comma at its end, and that mark.
+    """A lower-cased word without the ASCII punctuation at its end, and that punctuation.
 
-    A word that may hold a special token, whose case matters, stays as it is.
+    A word that may hold a special token, whose case matters, stays as it is.  So does one
+    that has no letter or digit before the punctuation: the two could be one run of marks.
     """
     if b"<" in word:
         return word, b""
     word = word.lower()
-    if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
-        return word[:-1], word[-1:]
+    stem = word.rstrip(_MARKS)
+    if len(stem) < len(word) and stem[-4:].decode(errors="ignore").lower()[-1:].isalnum():
+        return stem, word[len(stem) :]
     return word, b""
 
 
@@ -30,6 +36,8 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str, remember: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._bare = Tokenizer.from_file(tokenizer_file)  # for words that are in normal form already
+        self._bare.normalizer = normalizers.Sequence([])
         vocabulary = self._tokenizer.get_vocab()
         self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self._closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -41,13 +49,13 @@ class WordEncoder:
         self._known.update((w.encode(), np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
 
     def _encode_together(self, groups: list[list[str]]) -> None:
-        """Words of letters only, many in one text: each ends at the next id that closes a word."""
-        for words, e in zip(groups, self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        """Words of lower-case letters only, many in one text: each ends at the next id that closes a word."""
+        for words, e in zip(groups, self._bare.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
             ends = np.flatnonzero(self._closes[ids]) + 1
             if len(ends) == len(words):
                 self._known.update((w.encode(), ids[a:z].tobytes()) for w, a, z in zip(words, [0, *ends[:-1]], ends))
-            else:  # lower case or composition gave some letter a mark, which parts its word
+            else:  # a letter to Python is none to the tokenizer, which parts its word
                 self._encode_alone(words)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -60,8 +68,8 @@ class WordEncoder:
         parts = [_stem(w) for w in fresh]
         stems = list(set(p for pair in parts for p in pair if p).difference(self._known))
         words = [w.decode() for w in stems]
-        plain = [w for w in words if w.isalpha()]
-        self._encode_alone([w for w in words if not w.isalpha()])
+        plain = [w for w in words if w.isalpha() and (w.isascii() or w == w.lower() and unicodedata.is_normalized("NFC", w))]
+        self._encode_alone(list(set(words).difference(plain)))
         self._encode_together([plain[at : at + 256] for at in range(0, len(plain), 256)])
         self._known[b""] = b""
         self._known.update((w, self._known[stem] + self._known[mark]) for w, (stem, mark) in zip(fresh, parts))

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from ridewatch.llm.packing import best_fit_plan, pack_documents
 from ridewatch.llm.token_store import perfect_hash, read_documents, write_store, _groups, _slots
+from ridewatch.llm.tokens import WordEncoder
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +19,21 @@ def ids(texts, tokenizer_file):
     return {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for k, t in texts.items()}
 
 
+#: Made up for the test: letters that change length in lower case, marks after letters, composed and decomposed forms.
+ODD_TEXTS = [
+    "", "  \n", "İ!! x", "e\u0301!! É, a\u0338=", "€!! 3.5%, l'été's 'S ²³!! Ⅷ. ١٢, ΑΣ. ΑΣ σ", "ǅ Ǆ, ß. ẞ!", "A\u030a. 한글! \u1112\u1161\u11ab.",
+    "don't, DON'T!! it'sx 's x'!! y'.", "<|endoftext|>. a<b. ʰ! ª. ﬁ. K Ω", "<|ENDOFTEXT|>", "か\u3099か\u3099.", "word,*** word,%%% ---",
+]
+
+
+@pytest.mark.parametrize("remember", [5, 1_000_000])
+def test_words_encode_as_in_their_text(tokenizer_file, remember):
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file), WordEncoder(tokenizer_file, remember)
+    for texts in (ODD_TEXTS, ODD_TEXTS[::-1], *([t] for t in ODD_TEXTS)):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])]
+        assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_plan_fills_every_slot_once():
     histogram = {4096: 3, 3000: 7, 1096: 5, 1000: 22, 7: 900, 1: 13}
     slots, used = best_fit_plan(histogram, 4096), defaultdict(list)
