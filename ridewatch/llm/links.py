@@ -197,7 +197,7 @@ def similar_components(items: DataFrame, signed: DataFrame, rule: SetRule, unit_
     """
     reps = saved(representatives(signed), "sets")
     banded = reps.select("id", F.explode("bands").alias("band"))
-    members_key = F.sum(F.xxhash64("id").cast("decimal(38,0)"))
+    members_key = F.bit_xor(F.xxhash64("id"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("low"), members_key.alias("key")).where("size > 1")
     # Copies with few changes share most of their bands: buckets of the same members are one.
     buckets = buckets.groupBy("size", "low", "key").agg(F.min("band").alias("band")).select("band", "size")
