@@ -252,6 +252,8 @@ class LateRowRecorder:
         jvm = spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.state_dir)
         fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"batch={batch_id - 1}")):  # ids follow one another
+            return spark.read.parquet(f"{self.state_dir}/batch={batch_id - 1}").first()["watermark_ts"]
         if not fs.exists(root):
             return None
         earlier = [
