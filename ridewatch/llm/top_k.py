@@ -61,7 +61,7 @@ def _best(scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) ->
     """The ``k`` best candidates of each query in one block, ties by id; a query never finds itself."""
     order = np.argsort(ids, kind="stable")
     scores, ids = scores[:, order], ids[order]
-    least = np.iinfo(np.int64).min
+    least = np.iinfo(np.int64).min + 1  # the minimum itself has no negative
     scores[query_ids[:, None] == ids] = least
     if k < len(ids):
         bound = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
