@@ -20,7 +20,7 @@ SHINGLE = 8
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every SHINGLE bytes in a row of each line."""
+    """Hashes of every SHINGLE bytes in a row of each line; a shorter line's bytes are hashed by a seed of their number."""
     sizes = np.diff(offsets)
     counts = np.where(sizes > 0, np.maximum(sizes - SHINGLE + 1, 1), 0)
     edges = np.concatenate([[0], np.cumsum(counts)])
@@ -29,8 +29,9 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     for j in range(SHINGLE):
         codes |= padded[j : j + len(data)].astype(np.uint64) << np.uint64(8 * j)
     at = np.arange(edges[-1]) + np.repeat(offsets[:-1] - edges[:-1], counts)
-    left = np.minimum(np.repeat(offsets[1:], counts) - at, SHINGLE).astype(np.uint64)
-    return mix((codes[at] & (~np.uint64(0) >> (np.uint64(64) - left * np.uint64(8)))) ^ seeds(1, 11)[0]), edges
+    left = np.minimum(np.repeat(offsets[1:], counts) - at, SHINGLE)
+    kept = ~np.uint64(0) >> (np.uint64(64) - left.astype(np.uint64) * np.uint64(8))
+    return mix((codes[at] & kept) ^ seeds(SHINGLE, 11)[SHINGLE - left]), edges
 
 
 #: A pair of lines at 80 % is missed once in 1,300 times, one at 90 % once in 500,000.
@@ -79,12 +80,12 @@ def _occurrences(documents: DataFrame, least: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, line long, id long")
 
 
-def repeated_lines(documents: DataFrame, least: int = 20) -> DataFrame:
+def repeated_lines(documents: DataFrame, least: int = 1) -> DataFrame:
     """(doc_id, line) of every line that is like a line in an earlier place.
 
     "Like" means that their 8-byte shingles overlap by 80 % of their union, or that other
-    lines link the two so.  Lines are numbered from 0.  Lines under ``least`` bytes stay:
-    they are too short to tell a copy from a coincidence.
+    lines link the two so; a line under 8 bytes is like its exact copies only.  Lines are
+    numbered from 0.  Empty lines stay, and so do lines under ``least`` bytes if that is given.
     """
     documents = spread(own_columns(documents, "doc_id", "text"))
     signed = saved(_distinct_lines(documents, least, sign=True), "line-signatures")
@@ -99,7 +100,7 @@ def repeated_lines(documents: DataFrame, least: int = 20) -> DataFrame:
     return placed.join(repeated, "id").where(place != F.col("first")).select("doc_id", "line")
 
 
-def without_repeated_lines(documents: DataFrame, least: int = 20) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, least: int = 1) -> DataFrame:
     """Every document with its repeated lines taken out of ``text``, and with n_lines and n_dropped.
 
     Columns that already have these two names are replaced; all others stay as they are.  A null text stays null and has no lines.  Rows that

@@ -63,8 +63,8 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_repeated_lines(corpus, texts, no_documents):
-    lines = {(k, i): line.encode() for k, t in texts.items() if t for i, line in enumerate(t.split("\n")) if len(line.encode()) >= 20}
-    sets = {k: frozenset(v[i : i + 8] for i in range(len(v) - 7)) for k, v in lines.items()}
+    lines = {(k, i): line.encode() for k, t in texts.items() if t for i, line in enumerate(t.split("\n")) if line}
+    sets = {k: frozenset(v[i : i + 8] for i in range(max(1, len(v) - 7))) for k, v in lines.items()}
     expected = {k for k, c in components(sets, 80).items() if c != k}
     assert {tuple(r) for r in repeated_lines(corpus).collect()} == expected
     cleaned = {r.doc_id: r for r in without_repeated_lines(corpus).collect()}
@@ -74,6 +74,13 @@ def test_repeated_lines(corpus, texts, no_documents):
     assert without_repeated_lines(no_documents).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["Menu\n\nab\nabc", "Menu\n\nab\0\nMenu.", "Read more here\nabc\nab", "Read more here\n \nMenu"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in repeated_lines(table).collect()} == {(1, 0), (2, 1), (2, 2), (3, 0), (3, 2)}
+    assert repeated_lines(table, least=20).count() == 0
+
+
 def test_classes_of_the_transform():
     rng = np.random.default_rng(1)
     for length in (1, 2, 3, 5) * 10:
