@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document without lines that stand, alike, in an earlier place; a document that loses all its text goes."""
-    cleaned = without_repeated_lines(docs).where("n_dropped = 0 or trim(text) <> ''")  # a copy of earlier lines throughout
+    cleaned = without_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))  # else a copy of earlier lines throughout
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ridewatch.llm import links
 from ridewatch.llm.components import connected_components
 from ridewatch.llm.line_dedup import repeated_lines, without_repeated_lines
@@ -81,6 +82,19 @@ def test_short_lines_repeat_too(spark):
     assert repeated_lines(table, least=20).count() == 0
 
 
+def test_one_of_each_group_of_copies_is_packed(spark, scratch, tokenizer_file):
+    copied = "Title\n\n\nby me\n \nThis line is long enough to be told from others"
+    texts = {1: copied, 2: "another text stands alone", 3: copied, 4: copied, 5: "\n", 6: None}
+    tables = {
+        "documents": spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+        "labels": spark.createDataFrame([], "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {1, 2, 5, 6}
+
+
 def test_classes_of_the_transform():
     rng = np.random.default_rng(1)
     for length in (1, 2, 3, 5) * 10:
