@@ -68,16 +68,23 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _counts(documents: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """How often shingles that pass the filter occur in each batch of documents."""
+def _widths(windows: DataFrame) -> list[int]:
+    """How many words the windows' shingles have: SHINGLE, or all words of a shorter window."""
+    return sorted(r.w for r in windows.select(F.least("n", F.lit(SHINGLE)).alias("w")).distinct().collect())  # 3 rows at most
+
+
+def _counts(documents: DataFrame, bitmap: np.ndarray, widths: list[int]) -> DataFrame:
+    """How often shingles of ``widths`` words that pass the filter occur in each batch of documents."""
     sent = documents.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches):
         for b in batches:
             for _, _, data, starts, ends, texts in _words(b.column(0)):
-                hashes, _ = shingle_hashes(span_hashes(data, starts, ends), texts, SHINGLE)
-                values, n = np.unique(hashes[_passes(sent.value, hashes)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["shingle", "n"])
+                words = span_hashes(data, starts, ends)
+                for width in widths:
+                    hashes, _ = shingle_hashes(words, texts, width)
+                    values, n = np.unique(hashes[_passes(sent.value, hashes)], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
     return documents.select("text").mapInArrow(run, "shingle long, n long")
 
@@ -122,16 +129,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
     documents = spread(own_columns(documents, "doc_id", "text"))
     windows = saved(item_windows(own_columns(benchmark, "item_id", "text"), size), "windows")
     shingles = windows.select(F.explode("shingle").alias("shingle")).distinct()
-    counts = _counts(documents, _filter(shingles)).groupBy("shingle").agg(F.sum("n").alias("seen"))
+    counts = _counts(documents, _filter(shingles), _widths(windows)).groupBy("shingle").agg(F.sum("n").alias("seen"))
 
     # Of each window, the rarest shingle; a window with a shingle that no document has cannot occur.
     parts = windows.select("window", "n", F.posexplode("shingle").alias("pos", "shingle")).distinct()
     parts = parts.join(counts, "shingle", "left").fillna(0, ["seen"])
     rarest = F.row_number().over(Window.partitionBy("window").orderBy("seen", "shingle", "pos"))
     prefixes = saved(parts.withColumn("r", rarest).where("r = 1 and seen > 0").drop("r", "seen"), "prefixes")
-    widths = [r.w for r in prefixes.select(F.least("n", F.lit(SHINGLE)).alias("w")).distinct().collect()]  # 3 rows at most
 
-    placed = saved(_places(documents, _filter(prefixes), size, sorted(widths)), "places")
+    placed = saved(_places(documents, _filter(prefixes), size, _widths(prefixes)), "places")
     place = placed.select("doc_id", "n_words", F.explode("places").alias("p")).select("doc_id", "n_words", "p.*")
     start = F.col("at") - F.col("pos")
     text = F.array_join(F.concat(F.slice("before", F.size("before") - F.col("pos") + 1, F.col("pos")), F.slice("after", F.lit(1), F.col("n") - F.col("pos"))), " ")
