@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridewatch.llm.decontaminate import contamination
+from ridewatch.llm.filter_audit import failures, filter_audit
 from ridewatch.llm.language_id import page_languages
 from ridewatch.llm.line_dedup import without_repeated_lines
 from ridewatch.llm.near_dedup import near_duplicates
@@ -89,3 +90,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each web page by its text, its declaration and its address."""
     return page_languages(_table(spark, tables_dir, "pages"), _table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, for each order in which they can run."""
+    return filter_audit(failures(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "labels"))
