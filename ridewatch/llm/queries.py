@@ -17,6 +17,7 @@ from ridewatch.llm.line_dedup import without_repeated_lines
 from ridewatch.llm.near_dedup import near_duplicates
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.repeats import without_repeats
+from ridewatch.llm.simhash import simhash_groups
 from ridewatch.llm.suffix_lm import language_model_scores
 from ridewatch.llm.token_store import new_store
 from ridewatch.llm.top_k import nearest, quantized
@@ -95,3 +96,8 @@ def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each source, for each order in which they can run."""
     return filter_audit(failures(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "labels"))
+
+
+def alike_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits at most."""
+    return simhash_groups(_table(spark, tables_dir, "documents"))
