@@ -25,11 +25,12 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
 
     ``ids`` holds little-endian unsigned 32-bit numbers; (task, nth) names the row.
     """
+    sent = documents.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_file))
 
     def run(batches):
         from pyspark import TaskContext
 
-        encoder, end, nth, task = WordEncoder(tokenizer_file), end_id.to_bytes(4, "little"), 0, TaskContext.get().partitionId()
+        encoder, end, nth, task = sent.value, end_id.to_bytes(4, "little"), 0, TaskContext.get().partitionId()
         for b in batches:
             keys = b.column(0).to_pylist()
             for first, stop, data, offsets in text_blocks(b.column(1)):

@@ -48,9 +48,11 @@ def write_store(documents: DataFrame, path: str, tokenizer_file: str, end_id: in
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = documents.repartitionByRange(int(size // shard_bytes) + 1, "doc_id").sortWithinPartitions("doc_id")
 
+    sent = spark.sparkContext.broadcast(WordEncoder(tokenizer_file))
+
     def write(batches):
-        encoder, wide = WordEncoder(tokenizer_file), None
-        wide = encoder._tokenizer.get_vocab_size() > 1 << 16
+        encoder = sent.value
+        wide = encoder.vocabulary_size > 1 << 16
         end, dtype, at = end_id.to_bytes(4, "little"), "<u4" if wide else "<u2", 0
         name = f"{uuid.uuid4().hex}.{'u32' if wide else 'u16'}"
         system, folder = _open(f"{path}/shards")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+import sys
 import unicodedata
+from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer, normalizers
@@ -31,10 +33,12 @@ class WordEncoder:
 
     For such a tokenizer the ids of a text are the ids of its words (split at ASCII
     white space) in a row, so a word that comes again costs one look-up.
-    The memory of words starts afresh when it holds ``remember`` of them.
+    A call that finds over ``remember`` bytes in the memory of words keeps only those it needs.
+    An encoder sent as a broadcast is one for each worker process, whatever number of tasks
+    it runs.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, remember: int = 64_000_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._bare = Tokenizer.from_file(tokenizer_file)  # for words that are in normal form already
         self._bare.normalizer = normalizers.Sequence([])
@@ -42,11 +46,20 @@ class WordEncoder:
         self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self._closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[bytes, bytes] = {}
-        self._remember = remember
+        self._remember, self.held = remember, 0
+
+    @property
+    def vocabulary_size(self) -> int:
+        return self._tokenizer.get_vocab_size()
+
+    def _learn(self, words: Iterable[bytes], ids: Iterable[bytes]) -> None:
+        new = dict(zip(words, ids))
+        self._known |= new
+        self.held += 100 * len(new) + sum(map(sys.getsizeof, new)) + sum(map(sys.getsizeof, new.values()))  # 100: places in the table
 
     def _encode_alone(self, words: list[str]) -> None:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self._known.update((w.encode(), np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        self._learn((w.encode() for w in words), (np.array(e.ids, "<u4").tobytes() for e in found))
 
     def _encode_together(self, groups: list[list[str]]) -> None:
         """Words of lower-case letters only, many in one text: each ends at the next id that closes a word."""
@@ -54,24 +67,27 @@ class WordEncoder:
             ids = np.array(e.ids, "<u4")
             ends = np.flatnonzero(self._closes[ids]) + 1
             if len(ends) == len(words):
-                self._known.update((w.encode(), ids[a:z].tobytes()) for w, a, z in zip(words, [0, *ends[:-1]], ends))
+                self._learn((w.encode() for w in words), (ids[a:z].tobytes() for a, z in zip([0, *ends[:-1]], ends)))
             else:  # a letter to Python is none to the tokenizer, which parts its word
                 self._encode_alone(words)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids as little-endian unsigned 32-bit numbers."""
         split = [(t if b"<" in t else t.lower()).split() for t in texts]
-        fresh = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(fresh) > self._remember:
-            self._known = {}
-            fresh = list(set().union(*split))
+        words = set().union(*split)
+        if self.held > self._remember:  # what comes again now is likely to come again later
+            before, self._known, self.held = self._known, {}, 0
+            again = words.intersection(before)
+            self._learn(again, [before[w] for w in again])
+        fresh = list(words.difference(self._known))
         parts = [_stem(w) for w in fresh]
         stems = list(set(p for pair in parts for p in pair if p).difference(self._known))
-        words = [w.decode() for w in stems]
-        plain = [w for w in words if w.isalpha() and (w.isascii() or w == w.lower() and unicodedata.is_normalized("NFC", w))]
-        self._encode_alone(list(set(words).difference(plain)))
+        texts_of_stems = [w.decode() for w in stems]
+        plain = [w for w in texts_of_stems if w.isalpha() and (w.isascii() or w == w.lower() and unicodedata.is_normalized("NFC", w))]
+        self._encode_alone(list(set(texts_of_stems).difference(plain)))
         self._encode_together([plain[at : at + 256] for at in range(0, len(plain), 256)])
         self._known[b""] = b""
-        self._known.update((w, self._known[stem] + self._known[mark]) for w, (stem, mark) in zip(fresh, parts))
+        joined = [(w, stem, mark) for w, (stem, mark) in zip(fresh, parts) if w != stem]
+        self._learn((w for w, _, _ in joined), (self._known[stem] + self._known[mark] for _, stem, mark in joined))
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]

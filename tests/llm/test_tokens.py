@@ -79,3 +79,11 @@ def test_perfect_hash_leaves_no_slot_over():
     keys = np.random.default_rng(0).integers(-(2**62), 2**62, 3000)
     slots = _slots(keys, perfect_hash(keys)[_groups(keys, len(keys))], len(keys))
     assert sorted(slots) == list(range(3000))
+
+
+def test_memory_of_words_is_bounded(tokenizer_file):
+    encoder, held = WordEncoder(tokenizer_file, remember=200_000), []
+    for i in range(20):
+        encoder.encode([" ".join(f"w{i}x{j}." for j in range(500)).encode()])
+        held.append(encoder.held)
+    assert max(held) < 200_000 + 500 * 600 and sorted(held) != held  # one call's words at most beyond the bound
