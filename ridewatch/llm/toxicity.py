@@ -10,13 +10,14 @@ pass over all documents with a small model that every task holds.
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ridewatch.llm.arrays import ALPHANUMERIC, LOWER, mix, seeds, span_hashes, text_blocks, word_spans
-from ridewatch.llm.work import own_columns, spread
+from ridewatch.llm.work import batches_of, own_columns, spread
 
 #: Words in a window, words from one window's start to the next, and bytes in a character sequence.
 WINDOW, STEP, GRAMS = 32, 16, (4, 5)
@@ -229,19 +230,30 @@ def train(texts: list[str], labels: list[int], steps: int = 600, seed: int = 0)
         network.train((table, places[:, part], labels[text[part]]) for part in parts)
         steps -= len(parts)
         worst = np.concatenate([network.score(table, places[:, at : at + 2048]) for at in range(0, len(text), 2048)])
+    if len(text):
+        network.p["offset"] += _shift(np.maximum.reduceat(worst, np.flatnonzero(np.diff(text, prepend=-1))), labels[np.unique(text)])
     return pickle.dumps((_odds(keys, counts, totals), network.p))
 
 
-def fit(labelled: DataFrame, max_documents: int = 4000) -> bytes:
-    """A model from rows (doc_id, text, toxic), at most ``max_documents`` of them, half of each label if there are so many.
+def _shift(scores: np.ndarray, labels: np.ndarray) -> float:
+    """What to add to the offset: windows are trained one by one, but a text scores as the highest of many."""
+    scores = np.clip(scores.astype(np.float64), 1e-7, 1 - 1e-7)
+    logits, shifts = np.log(scores / (1 - scores)), np.linspace(-8, 8, 161)
+    losses = [np.logaddexp(0, np.where(labels == 1, -1, 1) * (logits + shift)).mean() for shift in shifts]
+    return float(shifts[int(np.argmin(losses))])
 
-    The rows are picked by a hash of their ids.  They meet in one task, so the driver sees
-    the model only.  Rows without a label are left out.
+
+def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 4000) -> bytes:
+    """A model from the texts that ``labels`` (doc_id, toxic) mark, at most ``max_documents``, half of each label if there are so many.
+
+    They are picked by a hash of their ids, before any text is read.  They meet in one task,
+    so the driver sees the model only.  Rows without a label are left out; a document with
+    both labels teaches both.
     """
-    ids = labelled.where("toxic in (0, 1)").select("doc_id", "toxic")
+    ids = labels.where("toxic in (0, 1)").join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
     pick = lambda y: ids.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents // 2)
-    rows = F.broadcast(pick(0).unionByName(pick(1)).distinct())  # max_documents rows at most
-    sample = labelled.select("doc_id", "text").join(rows, "doc_id").select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id")
+    rows = F.broadcast(pick(0).unionByName(pick(1)))  # max_documents rows at most
+    sample = documents.select("doc_id", "text").join(rows, "doc_id").select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id", "toxic")
 
     def run(batches):
         texts, labels = [], []
@@ -265,6 +277,12 @@ def score_block(data: np.ndarray, offsets: np.ndarray, model: tuple) -> np.ndarr
     return np.maximum.reduceat(np.concatenate(parts), np.searchsorted(text, np.arange(len(offsets) - 1)))
 
 
+def _scores(texts: pa.Array, model: tuple) -> Iterator[tuple[int, np.ndarray]]:
+    """(first row, scores) of each block of texts."""
+    for first, _, data, offsets in text_blocks(texts):
+        yield first, score_block(data, offsets, model).astype(np.float64)
+
+
 def score(documents: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, score): how likely each whole text is toxic, from 0 to 1.
 
@@ -275,8 +293,8 @@ def score(documents: DataFrame, model: bytes) -> DataFrame:
     def run(batches):
         own = pickle.loads(sent.value)
         for b in batches:
-            for first, stop, data, offsets in text_blocks(b.column(1)):
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(first, stop - first), pa.array(score_block(data, offsets, own).astype(np.float64))], ["doc_id", "score"])
+            for first, scores in _scores(b.column(1), own):
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(scores)), pa.array(scores)], ["doc_id", "score"])
 
     return spread(own_columns(documents, "doc_id", "text")).mapInArrow(run, "doc_id long, score double")
 
@@ -289,11 +307,20 @@ def held_out(fold: int, folds: int = 5):
 def toxicity(documents: DataFrame, labels: DataFrame, fold: int = 0) -> DataFrame:
     """(doc_id, held_out, score, predicted), learned from the labels outside ``fold`` only."""
     known = own_columns(labels, "doc_id", "toxic").where(~held_out(fold))
-    model = fit(own_columns(documents, "doc_id", "text").join(known, "doc_id"))
+    model = fit(own_columns(documents, "doc_id", "text"), known)
     return score(documents, model).select("doc_id", held_out(fold).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below one half, with all their columns."""
-    toxic = toxicity(documents, labels).where("predicted = 1").select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti")
+def without_toxic(documents: DataFrame, labels: DataFrame, fold: int = 0) -> DataFrame:
+    """The documents that score below one half, with all their columns; each is judged where it is read."""
+    known = own_columns(labels, "doc_id", "toxic").where(~held_out(fold))
+    model = fit(own_columns(documents, "doc_id", "text"), known)
+    sent, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index("text")
+
+    def run(batches):
+        own = pickle.loads(sent.value)
+        for b in batches_of(batches):
+            scores = np.concatenate([part for _, part in _scores(b.column(at), own)])
+            yield b.filter(pa.array(scores < 0.5))
+
+    return spread(documents).mapInArrow(run, documents.schema)
