@@ -31,6 +31,7 @@ from ridewatch.plans.report_files import (
 )
 from ridewatch.sources.schema import TRIP_COLUMNS
 from ridewatch.sources.tables import read_inbox_lines, read_taxi_trips, read_trip_lines, table_path
+from ridewatch.streaming import replay
 from ridewatch.workspace import new_work_dir, use_utc
 
 
@@ -241,106 +242,58 @@ def _arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.withColumn("arrival_hour", lateness.arrival_hour())
 
 
-def _side_table(late: DataFrame, purpose: str) -> DataFrame:
-    """``late`` written to a table of its own, and read back."""
-    path = new_work_dir(late.sparkSession, purpose)
-    late.write.parquet(path)
-    return late.sparkSession.read.schema(late.schema).parquet(path)
+def _side_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to a table of its own, and read back."""
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def airport_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Airport-rate trips the hourly-batch airport stream drops as late, with the watermark.
+    """Airport-rate trips that arrived after their hour was reported, with the watermark that closed it.
 
-    The side output of the stream: trips that would otherwise vanish silently,
-    each with the watermark that had already closed its window.
+    The side table of the airport stream: trips that would otherwise vanish silently.
     """
-    use_utc(spark)
-    kept = _arrival_batches(spark, tables_dir).where(A.airport_condition())
-    split = lateness.split_late(kept, "arrival_hour", AIRPORT_WINDOW_US)
-    late = split.where("is_late").select(
-        "record_id", "vendor_id", "pickup_ts", "arrival_ts", "window_start", "watermark_ts"
-    )
-    return _side_table(late, "airport-late")
+    late = replay.airport_report(spark, tables_dir).read(spark, "late")
+    return late.select("record_id", "vendor_id", "pickup_ts", "arrival_ts", "window_start", "watermark_ts")
 
 
 def long_trips_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips the hourly-batch long-trips stream drops as late, with the watermark and flag.
+    """Trips that arrived after their 3-hour window was reported, with the watermark that closed it.
 
     Every trip moves this stream's watermark, so short trips can be late too;
     ``is_long`` tells which late trips the report would have counted.
     """
-    use_utc(spark)
-    rows = _arrival_batches(spark, tables_dir)
-    split = lateness.split_late(rows, "arrival_hour", LONG_WINDOW_US)
-    late = split.where("is_late").select(
-        "record_id",
-        "vendor_id",
-        "pickup_ts",
-        "dropoff_ts",
-        "arrival_ts",
-        "window_start",
-        "watermark_ts",
-        F.coalesce(is_long(F.col("pickup_ts"), F.col("dropoff_ts")), F.lit(False)).alias("is_long"),
-    )
-    return _side_table(late, "long-trips-late")
+    late = replay.long_trips_report(spark, tables_dir).read(spark, "late")
+    long = F.coalesce(is_long(F.col("pickup_ts"), F.col("dropoff_ts")), F.lit(False))
+    return late.select("record_id", "vendor_id", "pickup_ts", "dropoff_ts", "arrival_ts", "window_start", "watermark_ts", long.alias("is_long"))
 
 
 def airport_trips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the hourly-batch airport stream emits: the report over qualifying, on-time trips.
-
-    Batches are UTC arrival hours; see :mod:`ridewatch.operators.lateness`.  The
-    streaming job itself is :func:`ridewatch.streaming.reports.airport_stream`.
-    """
-    use_utc(spark)
-    kept = _arrival_batches(spark, tables_dir).where(A.airport_condition())
-    return A.airport_trips(lateness.on_time(kept, "arrival_hour", AIRPORT_WINDOW_US))
+    """The airport report as a stream over arriving trips emits it, without late trips."""
+    return replay.airport_report(spark, tables_dir).read(spark)
 
 
 def long_trips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the hourly-batch long-trips stream emits (every trip moves the watermark)."""
-    use_utc(spark)
-    rows = _arrival_batches(spark, tables_dir)
-    return LT.long_trips(lateness.on_time(rows, "arrival_hour", LONG_WINDOW_US))
+    """The documented long-trips report as a stream over arriving trips emits it."""
+    return replay.long_trips_report(spark, tables_dir).read(spark)
 
 
 def long_trips_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the hourly-batch as-coded long-trips stream emits (fold in pickup order)."""
-    use_utc(spark)
-    rows = _arrival_batches(spark, tables_dir)
-    return LT.long_trips_as_coded(lateness.on_time(rows, "arrival_hour", LONG_WINDOW_US), LT.PICKUP_ORDER)
-
-
-def _stream_report_lines(spark: SparkSession, tables_dir: str, as_coded: bool) -> DataFrame:
-    # Parse once into a work table (all 18 fields validated), then both reports
-    # and both watermark tables read the six columns they need from it.
-    lines = read_trip_lines(spark, tables_dir)
-    cols = ["vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "rate_code_id", "file_mtime"]
-    parsed = new_work_dir(spark, "parsed-trips")
-    ingest.strict_trips(lines, carry=("file_mtime",)).select(*cols).write.parquet(parsed)
-    trips = spark.read.parquet(parsed)
-    # One aggregate gives both streams' watermarks per batch.
-    marks = lateness.watermark_table(trips, "file_mtime", {"airport": A.airport_condition(), "all": None})
-    kept = trips.where(A.airport_condition())
-    airport = A.airport_trips(lateness.on_time_by(kept, marks, "file_mtime", "airport", AIRPORT_WINDOW_US))
-    on_time = lateness.on_time_by(trips, marks, "file_mtime", "all", LONG_WINDOW_US)
-    longs = LT.long_trips_as_coded(on_time, LT.PICKUP_ORDER) if as_coded else LT.long_trips(on_time)
-    return report_lines(airport, longs)
+    """The as-coded long-trips report as a stream over arriving trips emits it, each window folded in pickup order."""
+    return replay.long_trips_report(spark, tables_dir, as_coded=True).read(spark)
 
 
 def trip_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the file stream over trip_lines writes: both report files as (report, line).
-
-    Batches are files sharing a modification time, in time order.  The streaming
-    job itself is :func:`ridewatch.streaming.jobs.start_trip_report_streams`.
-    """
+    """Both reports as streams over arriving trip files write them, as (report, line)."""
     use_utc(spark)
-    return _stream_report_lines(spark, tables_dir, as_coded=False)
+    return replay.replay_line_reports(spark, read_trip_lines(spark, tables_dir), new_work_dir(spark, "report-streams"))
 
 
 def trip_reports_stream_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`trip_reports_stream`, with the as-coded long-trips rule."""
     use_utc(spark)
-    return _stream_report_lines(spark, tables_dir, as_coded=True)
+    return replay.replay_line_reports(spark, read_trip_lines(spark, tables_dir), new_work_dir(spark, "report-streams"), as_coded=True)
 
 
 # --- the same results as DuckDB SQL, used by the tests -------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ridewatch.functions.durations import is_long
 from ridewatch.operators.long_trips import MIN_LONG_TRIPS, window_start_us
 from ridewatch.sources.tables import read_taxi_trips
-from ridewatch.streaming.replay import replay
+from ridewatch.streaming.replay import PERIOD_HOURS, replay
 from ridewatch.streaming.reports import read_trip_stream, start_append
 from ridewatch.workspace import new_work_dir, use_utc
 
@@ -77,19 +77,19 @@ def long_trip_alerts(trips: DataFrame, min_trips: int = MIN_LONG_TRIPS) -> DataF
     )
 
 
-def replay_alerts(spark: SparkSession, trips: DataFrame, work: str, period_hours: int = 24) -> DataFrame:
-    """Replay stored ``trips`` as arriving files under the new folder ``work``, stopping once midway; the alerts raised."""
+def replay_alerts(spark: SparkSession, trips: DataFrame, work: str, period_hours: int = PERIOD_HOURS) -> DataFrame:
+    """Replay stored ``trips`` as arriving files under the new folder ``work``, stopping after each period; the alerts raised."""
 
     def start(source: str):
-        stream = read_trip_stream(spark, source, options={"maxFileAge": "3650d"})
-        return start_append(long_trip_alerts(stream), f"{work}/alerts", f"{work}/checkpoint")
+        stream = read_trip_stream(spark, source, max_files_per_trigger=None)
+        return [start_append(long_trip_alerts(stream), f"{work}/alerts", f"{work}/checkpoint")]
 
     replay(spark, trips, work, start, period_hours, "arrival_ts")
     return spark.read.parquet(f"{work}/alerts")
 
 
 def long_trip_alerts_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alerts that a stream over taxi_trips raises, with one micro-batch for each day of arrivals."""
+    """The alerts that a stream over taxi_trips raises, with one micro-batch for each week of arrivals."""
     use_utc(spark)
     return replay_alerts(spark, read_taxi_trips(spark, tables_dir), new_work_dir(spark, "alerts"))
 

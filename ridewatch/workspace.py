@@ -84,12 +84,6 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.toString() for path in found if not path.getName().startswith(("_", ".")))
 
 
-def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    """Set a file's modification time, by which a file stream orders its files."""
-    fs, p = _fs(spark, path)
-    fs.setTimes(p, epoch_ms, epoch_ms)
-
-
 def move_file(spark: SparkSession, source: str, target: str) -> None:
     """Move a file of this run to a new path, making its folder."""
     fs, p = _fs(spark, source)

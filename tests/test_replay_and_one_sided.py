@@ -36,7 +36,7 @@ def test_each_hour_of_file_times_is_one_batch_across_a_restart(spark, scratch, s
     lines = spark.read.parquet(os.path.join(small_tables, "trip_lines.parquet"))
     times = [r[0] for r in lines.select("file_mtime").distinct().orderBy("file_mtime").limit(7).collect()]
     lines = lines.where(F.col("file_mtime").isin(times))
-    got = replay_lines(spark, lines, scratch)
+    got = replay_lines(spark, lines, scratch, period_hours=1)
     assert sorted(r[0] for r in got.select("line_id").collect()) == sorted(r[0] for r in lines.select("line_id").collect())
     assert len(glob.glob(f"{scratch}/checkpoint/commits/[0-9]*")) == len(times)
 
