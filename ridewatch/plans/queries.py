@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridewatch.functions.durations import is_long
 from ridewatch.functions.timekeys import MICROS_PER_HOUR, hours
 from ridewatch.operators import airport as A
-from ridewatch.operators import disorder, durations, ingest, lateness
+from ridewatch.operators import disorder, durations, fleets, ingest, lateness, revenue, rides
 from ridewatch.operators import long_trips as LT
 from ridewatch.operators.airport import AIRPORT_TRIPS_HOURLY_SQL
 from ridewatch.operators.lateness import AIRPORT_KEEP_SQL, ON_TIME_SQL_TEMPLATE
@@ -171,6 +171,45 @@ def trip_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _side_table(trips, "all-trips")
 
 
+def revenue_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of all three feeds by vendor, day and pickup zone with every subtotal, each trip billed once."""
+    return _side_table(revenue.revenue_statements(trip_consolidation(spark, tables_dir)), "revenue")
+
+
+def corrected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that a later, slightly different record of the same ride replaces, so that none is billed twice."""
+    return rides.corrected_trips(read_taxi_trips(spark, tables_dir))
+
+
+def refund_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each refund with the charge it most likely takes back."""
+    use_utc(spark)
+    return rides.refund_charges(read_taxi_trips(spark, tables_dir))
+
+
+def peak_cars_on_road(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most cars each fleet ever had on the road at once, and when: what its size and permits must cover."""
+    use_utc(spark)
+    return fleets.peak_cars_on_road(read_taxi_trips(spark, tables_dir))
+
+
+def fleet_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches without an idle hour in which each fleet works."""
+    use_utc(spark)
+    return fleets.fleet_shifts(read_taxi_trips(spark, tables_dir))
+
+
+def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and slow travel times of each route, to plan rides and tell which trips are long for their route."""
+    return fleets.route_travel_times(read_taxi_trips(spark, tables_dir))
+
+
+def vendor_route_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different routes each fleet served in the last day, week and 30 days, from stored daily summaries."""
+    summaries = _side_table(fleets.route_summaries(read_taxi_trips(spark, tables_dir)), "route-summaries")
+    return fleets.vendor_route_reach(summaries)
+
+
 def daily_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both reports published after every arrival day: each new or corrected row.
 
@@ -329,6 +368,8 @@ FROM (
 GROUP BY {_ALL_FIELDS}
 """
 
+REVENUE_STATEMENTS_SQL = revenue.REVENUE_STATEMENTS_SQL.format(TRIPS=TRIP_CONSOLIDATION_SQL)
+
 # Valid partner-feed lines as trips (UTC times), for the reports of inbox_reports_job.
 INBOX_TRIPS_SQL = f"""
 SELECT vendor_id, timezone('UTC', pickup_ts) AS pickup_ts, timezone('UTC', dropoff_ts) AS dropoff_ts,
