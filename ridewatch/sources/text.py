@@ -33,7 +33,7 @@ def stream_text_lines(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of the lines of raw text files arriving under ``path``:
-    (line_id, file_name, line_no, line) with line ids and numbers unknown (null)."""
+    (line_id, file_name, line_no, line, file_mtime) with line ids and numbers unknown (null)."""
     reader = spark.readStream.format("text").options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -43,4 +43,5 @@ def stream_text_lines(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"),
     )

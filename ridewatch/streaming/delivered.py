@@ -20,7 +20,7 @@ delivery must not be split over two.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridewatch.functions.timekeys import floor_to, hours
 from ridewatch.operators.airport import AIRPORT_WINDOW_HOURS, airport_condition, airport_trips
-from ridewatch.operators.long_trips import LONG_WINDOW_HOURS, long_trips, long_trips_as_coded
+from ridewatch.operators.long_trips import LONG_WINDOW_HOURS, MIN_LONG_TRIPS, PICKUP_ORDER, long_trips, long_trips_as_coded
+from ridewatch.plans.report_files import long_trips_report_lines
 
 #: What the reports read of a trip, and what is kept of it while its window is open.
 OPEN_COLUMNS = ("vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "rate_code_id")
@@ -38,12 +39,22 @@ class DeliveredReport:
     """A ``foreachBatch`` job that writes ``report``, ``late`` and ``open`` tables under ``folder``.
 
     ``delivery``: the time at which a trip was delivered.  ``keep``: the trips that take part
-    and move the watermark; None: all.
+    and move the watermark; None: all.  ``columns``: what ``report`` reads of a trip.
+    ``lines_dir``: another folder for the report, which then has one text column.
     """
 
-    def __init__(self, folder: str, delivery: Column, window_hours: int, report: Callable[[DataFrame], DataFrame], keep: Column | None = None):
-        self.folder = folder.rstrip("/")
-        self.delivery, self.report, self.keep = delivery, report, keep
+    def __init__(
+        self,
+        folder: str,
+        delivery: Column,
+        window_hours: int,
+        report: Callable[[DataFrame], DataFrame],
+        keep: Column | None = None,
+        columns: Sequence[str] = OPEN_COLUMNS,
+        lines_dir: str | None = None,
+    ):
+        self.folder, self.lines_dir = folder.rstrip("/"), lines_dir
+        self.delivery, self.report, self.keep, self.columns = delivery, report, keep, columns
         self.window_start = floor_to(F.col("pickup_ts"), hours(window_hours))
         self.window_end = F.timestamp_micros(F.unix_micros(self.window_start) + F.lit(hours(window_hours)))
 
@@ -66,10 +77,14 @@ class DeliveredReport:
         late = F.coalesce(self.window_end <= F.col("watermark_ts"), F.lit(False))
         self._write(judged.where(late).select(*batch.columns, self.window_start.alias("window_start"), "watermark_ts"), "late", batch_id)
 
-        trips = judged.where(~late).select(*OPEN_COLUMNS)
+        trips = judged.where(~late).select(*self.columns)
         trips = trips if held is None else trips.unionByName(held)
         closed = F.coalesce(self.window_end <= F.lit(latest).cast("timestamp"), F.lit(False))
-        self._write(self.report(trips.where(closed)), "report", batch_id)
+        report = self.report(trips.where(closed))
+        if self.lines_dir:
+            report.write.mode("overwrite").text(f"{self.lines_dir}/batch={batch_id}")
+        else:
+            self._write(report, "report", batch_id)
         self._write(trips.where(~closed), "open", batch_id)
         rows.unpersist()
 
@@ -89,6 +104,17 @@ def airport_job(folder: str, delivery: Column) -> DeliveredReport:
     return DeliveredReport(folder, delivery, AIRPORT_WINDOW_HOURS, airport_trips, airport_condition())
 
 
-def long_trips_job(folder: str, delivery: Column, as_coded: bool = False) -> DeliveredReport:
-    """The long-trips report, in either reading; every trip moves its watermark."""
-    return DeliveredReport(folder, delivery, LONG_WINDOW_HOURS, long_trips_as_coded if as_coded else long_trips)
+def long_trips_job(
+    folder: str, delivery: Column, as_coded: bool = False, order_by: Sequence[str] = PICKUP_ORDER, min_trips: int = MIN_LONG_TRIPS, lines_dir: str | None = None
+) -> DeliveredReport:
+    """The long-trips report, in either reading; every trip moves its watermark.
+
+    ``order_by``: the order in which the as-coded reading folds a window's trips.
+    """
+
+    def report(trips: DataFrame) -> DataFrame:
+        rows = long_trips_as_coded(trips, order_by, min_trips=min_trips) if as_coded else long_trips(trips, min_trips=min_trips)
+        return long_trips_report_lines(rows) if lines_dir else rows
+
+    columns = tuple(dict.fromkeys([*OPEN_COLUMNS, *(order_by if as_coded else ())]))
+    return DeliveredReport(folder, delivery, LONG_WINDOW_HOURS, report, columns=columns, lines_dir=lines_dir)

@@ -26,11 +26,11 @@ from ridewatch.plans.report_files import (
     long_trips_report_lines,
 )
 from ridewatch.operators.airport import airport_condition
+from ridewatch.streaming.delivered import long_trips_job
 from ridewatch.streaming.reports import (
     LateRowRecorder,
     airport_stream,
     long_trips_stream,
-    long_trips_stream_as_coded,
     prepare_session,
     read_line_stream,
     start_append,
@@ -76,20 +76,21 @@ def start_trip_report_streams(
     prepare_session(spark)
     out_dir, checkpoint_dir = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
 
-    def trips() -> DataFrame:
+    def trips(carry: tuple[str, ...] = ()) -> DataFrame:
         if input_format == "text":
             lines = stream_text_lines(spark, source_dir, max_files_per_trigger, options)
         else:
             lines = read_line_stream(spark, source_dir, max_files_per_trigger, options)
-        return strict_trips(lines)
+        return strict_trips(lines, carry)
 
     airport = airport_report_lines(airport_stream(trips()))
-    longs_report = long_trips_stream_as_coded(trips()) if as_coded else long_trips_stream(trips())
-    longs = long_trips_report_lines(longs_report)
-    queries = [
-        start_append(airport, f"{out_dir}/{AIRPORT_REPORT_FILE}", f"{checkpoint_dir}/airport", "text", available_now),
-        start_append(longs, f"{out_dir}/{LONG_TRIPS_REPORT_FILE}", f"{checkpoint_dir}/long", "text", available_now),
-    ]
+    queries = [start_append(airport, f"{out_dir}/{AIRPORT_REPORT_FILE}", f"{checkpoint_dir}/airport", "text", available_now)]
+    longs_dir = f"{out_dir}/{LONG_TRIPS_REPORT_FILE}"
+    if as_coded:  # its fold needs a window's trips in order, so they are kept as rows until the window closes
+        job = long_trips_job(f"{checkpoint_dir}/long", F.col("file_mtime"), as_coded=True, lines_dir=longs_dir)
+        queries.append(job.start(trips(("file_mtime",)), available_now))
+    else:
+        queries.append(start_append(long_trips_report_lines(long_trips_stream(trips())), longs_dir, f"{checkpoint_dir}/long", "text", available_now))
     if late_dir:
         late_dir = late_dir.rstrip("/")
         columns = ("line_id", "file_name", "line_no", "vendor_id", "pickup_ts", "dropoff_ts")

@@ -26,16 +26,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridewatch.functions.durations import LONG_TRIP_MINUTES, is_long, is_long_wrapped
-from ridewatch.functions.timekeys import floor_to, hours, utc_date
+from ridewatch.functions.durations import is_long
+from ridewatch.functions.timekeys import floor_to, hours
 from ridewatch.operators.airport import airport_condition, airport_trips
-from ridewatch.operators.long_trips import LONG_WINDOW_HOURS, MIN_LONG_TRIPS, PICKUP_ORDER, long_trips
+from ridewatch.operators.long_trips import long_trips
 from ridewatch.sources.schema import LINE_TABLE_SCHEMA, TAXI_TRIPS_SCHEMA
 from ridewatch.workspace import write_single_file
 
@@ -79,7 +78,8 @@ def read_line_stream(
     reader = spark.readStream.schema(LINE_TABLE_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir).select("line_id", "file_name", "line_no", "line")
+    delivered = F.coalesce("file_mtime", "_metadata.file_modification_time").alias("file_mtime")
+    return reader.parquet(source_dir).select("line_id", "file_name", "line_no", "line", delivered)
 
 
 def airport_stream(trips: DataFrame) -> DataFrame:
@@ -92,85 +92,6 @@ def long_trips_stream(trips: DataFrame) -> DataFrame:
     return long_trips(trips)
 
 
-def long_trips_stream_as_coded(
-    trips: DataFrame,
-    min_minutes: int = LONG_TRIP_MINUTES,
-    min_trips: int = MIN_LONG_TRIPS,
-    window_hours: int = LONG_WINDOW_HOURS,
-    watermark_delay: str = "0 seconds",
-    order_by: Sequence[str] = PICKUP_ORDER,
-) -> DataFrame:
-    """As-coded long-trips report over a trip stream, each window folded in ``order_by`` order.
-
-    Rows of one window arrive in any order across micro-batches, so the fold runs
-    when the window closes.  The state keeps each open window's long rows and
-    only its last short row (the only short row that can change the result);
-    the fold then walks the long rows in order (by default pickup, then
-    dropoff; ``ARRIVAL_ORDER`` folds them as they arrived) with ``aggregate``,
-    all inside the JVM.  Late rows are judged per window by Spark's aggregate.
-    """
-    # The buffered row holds each column once, order columns first, so sorting
-    # the structs sorts by the order (in pickup order it is just the span).
-    fields = list(dict.fromkeys([*order_by, "pickup_ts", "dropoff_ts"]))
-    base = trips.select(*dict.fromkeys(["vendor_id", *fields])).withWatermark("pickup_ts", watermark_delay)
-    lg = F.coalesce(is_long_wrapped(F.col("pickup_ts"), F.col("dropoff_ts"), min_minutes), F.lit(False))
-    row = F.struct(*[F.col(c) for c in fields])
-    grouped = base.groupBy(F.col("vendor_id"), F.window("pickup_ts", f"{window_hours} hours").alias("window"))
-    agg = grouped.agg(
-        F.collect_list(F.when(lg, row)).alias("long_rows"),
-        F.max(F.when(~lg, row)).alias("last_short"),
-    )
-    row_type = base.select(row.alias("r")).schema["r"].dataType.simpleString()
-    final = _fold_expr(F.col("long_rows"), F.col("last_short"), min_minutes, row_type)
-    return agg.select("vendor_id", final.alias("r")).where(F.col("r.n") >= min_trips).select(
-        "vendor_id",
-        utc_date(F.col("r.lo")).alias("trip_day"),
-        F.col("r.n").alias("trips"),
-        F.col("r.lo").alias("first_pickup_ts"),
-        F.col("r.hi").alias("last_dropoff_ts"),
-    )
-
-
-def _fold_expr(long_rows, last_short, min_minutes: int, row_type: str):
-    """Final fold state {lo, hi, n, lg} of a window's sorted long rows and last short row.
-
-    Rows are structs of type ``row_type``: the order columns first, with
-    ``pickup_ts`` and ``dropoff_ts`` among the fields.
-    """
-    zero = F.struct(
-        F.lit(None).cast("timestamp").alias("lo"),
-        F.lit(None).cast("timestamp").alias("hi"),
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(False).alias("lg"),
-        F.lit(None).cast(row_type).alias("last"),
-    )
-
-    def step(acc, x):
-        lo = F.least(acc["lo"], x["pickup_ts"])
-        hi = F.greatest(acc["hi"], x["dropoff_ts"])
-        fresh = F.struct(
-            x["pickup_ts"].alias("lo"),
-            x["dropoff_ts"].alias("hi"),
-            F.lit(1).cast("bigint").alias("n"),
-            F.lit(True).alias("lg"),
-            x.alias("last"),
-        )
-        merged = F.struct(
-            lo.alias("lo"),
-            hi.alias("hi"),
-            (acc["n"] + 1).alias("n"),
-            is_long_wrapped(lo, hi, min_minutes).alias("lg"),
-            x.alias("last"),
-        )
-        return F.when(~acc["lg"], fresh).otherwise(merged)
-
-    folded = F.aggregate(F.array_sort(long_rows), zero, step)
-    wiped = (~folded["lg"]) & last_short.isNotNull() & (
-        folded["last"].isNull() | (last_short > folded["last"])
-    )
-    return F.when(wiped, zero).otherwise(folded)
-
-
 def start_append(
     df: DataFrame,
     sink_dir: str,

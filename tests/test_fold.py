@@ -1,7 +1,7 @@
 """The as-coded fold against a plain Python fold over every row.
 
 The library counts copies and keeps only a group's last short row before sorting; the
-streaming variant folds collected long rows inside the JVM.  Both must match the
+stream folds each window once it has closed.  Both must match the
 rule applied literally to every row in order.
 """
 
@@ -11,9 +11,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridewatch.operators.long_trips import ARRIVAL_ORDER, PICKUP_ORDER, long_trips_as_coded
-from ridewatch.streaming.reports import long_trips_stream_as_coded
+from ridewatch.streaming.delivered import long_trips_job
+from ridewatch.streaming.reports import end_of_input_trip
 from tests.helpers import rows_of, trips_frame
 
 EPOCH = dt.datetime(2019, 6, 1)
@@ -125,8 +127,11 @@ def test_the_fold_reads_its_trips_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("seed", [6, 7])
-def test_jvm_fold_of_the_stream(spark, seed):
+def test_fold_of_the_stream(spark, tmp_path, seed):
     rows = random_rows(seed)
     want = brute_force(rows, lambda r: (r["pickup"], r["dropoff"]), min_trips=2)
-    got = rows_of(long_trips_stream_as_coded(frame(spark, rows), min_trips=2), *REPORT)
+    job, trips = long_trips_job(str(tmp_path), F.lit(0), as_coded=True, min_trips=2), frame(spark, rows)
+    job(trips, 0)
+    job(end_of_input_trip(spark), 1)  # closes the last window
+    got = rows_of(job.read(spark), *REPORT)
     assert got == want and want

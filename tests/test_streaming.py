@@ -18,6 +18,7 @@ from ridewatch.operators.ingest import strict_trips
 from ridewatch.operators.long_trips import long_trips, long_trips_as_coded
 from ridewatch.plans.report_files import report_lines
 from ridewatch.streaming import reports as S
+from ridewatch.streaming.delivered import long_trips_job
 from ridewatch.streaming.jobs import read_stream_reports, start_trip_lines_ingest, start_trip_report_streams
 from ridewatch.workspace import write_single_file
 from tests.helpers import rows_of, trips_frame
@@ -130,13 +131,12 @@ def test_as_coded_stream_in_arrival_order(spark, scratch):
     frames = _frames_of(spark, _random_batches(21, batches=6, per_batch=40))
     source = f"{scratch}/source"
     _stage(frames, source, S.end_of_input_trip(spark))
-    S.prepare_session(spark)
-    report = S.long_trips_stream_as_coded(S.read_trip_stream(spark, source), min_trips=2, order_by=ARRIVAL_ORDER)
-    S.start_append(report, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    job = long_trips_job(f"{scratch}/out", lateness.arrival_hour(), as_coded=True, order_by=ARRIVAL_ORDER, min_trips=2)
+    job.start(S.read_trip_stream(spark, source)).awaitTermination()
     trips = _union(frames).withColumn("arrival_hour", lateness.arrival_hour())
     kept = lateness.on_time(trips, "arrival_hour", 3 * MICROS_PER_HOUR)
     want = rows_of(long_trips_as_coded(kept, ARRIVAL_ORDER, min_trips=2), *LONG)
-    assert rows_of(spark.read.parquet(f"{scratch}/out"), *LONG) == want and want
+    assert rows_of(job.read(spark), *LONG) == want and want
 
 
 def test_long_trip_streams_emit_the_batch_model(spark, scratch):
@@ -145,16 +145,15 @@ def test_long_trip_streams_emit_the_batch_model(spark, scratch):
     _stage(frames, source, S.end_of_input_trip(spark))
     S.prepare_session(spark)
     q1 = S.start_append(S.long_trips_stream(S.read_trip_stream(spark, source)), f"{scratch}/doc", f"{scratch}/ck1")
-    q2 = S.start_append(
-        S.long_trips_stream_as_coded(S.read_trip_stream(spark, source), min_trips=2), f"{scratch}/coded", f"{scratch}/ck2"
-    )
+    job = long_trips_job(f"{scratch}/coded", lateness.arrival_hour(), as_coded=True, min_trips=2)
+    q2 = job.start(S.read_trip_stream(spark, source))
     q1.awaitTermination()
     q2.awaitTermination()
     trips = _union(frames).withColumn("arrival_hour", lateness.arrival_hour())
     kept = lateness.on_time(trips, "arrival_hour", 3 * MICROS_PER_HOUR)
     assert kept.count() < trips.count()
     assert rows_of(spark.read.parquet(f"{scratch}/doc"), *LONG) == rows_of(long_trips(kept), *LONG)
-    coded = rows_of(spark.read.parquet(f"{scratch}/coded"), *LONG)
+    coded = rows_of(job.read(spark), *LONG)
     assert coded == rows_of(long_trips_as_coded(kept, min_trips=2), *LONG) and coded
 
 
