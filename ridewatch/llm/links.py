@@ -30,6 +30,8 @@ from ridewatch.llm.work import saved
 
 #: Odd sketches have this many 64-bit words.
 SKETCH_WORDS = 4
+#: Ids that are sent to every task to pick texts by: about 60 MB.
+MOST_SENT = 2_000_000
 SIGNATURE = "id long, n long, set_a long, set_b long, sketch binary, bands array<long>"
 
 
@@ -181,7 +183,10 @@ def _forest(apart, ids, sizes, starts, flat, sketches, marked, rule: SetRule) ->
 
 def _confirmed(units: DataFrame, items: DataFrame, rule: SetRule) -> DataFrame:
     """Links found in units (unit, id, sketch); each unit's texts come from ``items``, whose ids may repeat."""
-    items = items.join(units.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    wanted = units.select("id").distinct()
+    if wanted.count() <= MOST_SENT:  # else every text is shuffled once, to find those that are wanted
+        wanted = F.broadcast(wanted)
+    items = items.join(wanted, "id", "left_semi").dropDuplicates(["id"])
     units = units.withColumn("unit", F.xxhash64("unit")).distinct()
     rows = units.join(items.select("id", "text"), "id").select("unit", "id", "sketch", "text")
     # Most units are small: a task's call takes many of them, about a thousand rows in all.
