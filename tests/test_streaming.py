@@ -179,18 +179,19 @@ def _line_frames(spark, frames):
     return out
 
 
-def test_report_streams_over_line_files(spark, scratch):
+@pytest.mark.parametrize("as_coded", [False, True])
+def test_report_streams_over_line_files(spark, scratch, as_coded):
     frames = _frames_of(spark, _random_batches(5, batches=4, per_batch=30))
     lines = _line_frames(spark, frames)
     source = f"{scratch}/source"
     _stage(lines, source, S.end_of_input_line(spark))
-    queries = start_trip_report_streams(spark, source, f"{scratch}/out", f"{scratch}/ck")
+    queries = start_trip_report_streams(spark, source, f"{scratch}/out", f"{scratch}/ck", as_coded=as_coded)
     for q in queries:
         q.awaitTermination()
     got = sorted(tuple(r) for r in read_stream_reports(spark, f"{scratch}/out").collect())
     trips = strict_trips(_union(lines), carry=("file_mtime",))
     airport = airport_trips(lateness.on_time(trips.where(airport_condition()), "file_mtime", MICROS_PER_HOUR))
-    longs = long_trips(lateness.on_time(trips, "file_mtime", 3 * MICROS_PER_HOUR))
+    longs = (long_trips_as_coded if as_coded else long_trips)(lateness.on_time(trips, "file_mtime", 3 * MICROS_PER_HOUR))
     want = sorted(tuple(r) for r in report_lines(airport, longs).collect())
     assert got == want and got
 
