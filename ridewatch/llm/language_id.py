@@ -23,8 +23,37 @@ from ridewatch.llm.work import own_columns, saved, spread
 BUCKETS = 1 << 14
 #: A page's text counts as this many independent trigrams at most: neighbours say much the same.
 INDEPENDENT = 40
-_NOT_TEXT = re.compile(rb"<(script|style|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
-_DECLARED = re.compile(rb"<html\b[^>]*?\blang\s*=\s*[\"']?([a-zA-Z]{2,3})\b", re.I)
+_OPENING = re.compile(rb"<(?:(!--)|(script|style|head)\b)?", re.I)
+_CLOSINGS = {b"!--": re.compile(b"-->")} | {name: re.compile(b"</" + name + rb"\s*>", re.I) for name in (b"script", b"style", b"head")}
+_TAG_END = re.compile(b">")
+_DECLARED = re.compile(rb"<html\b[^<>]*?\blang\s*=\s*[\"']?([a-zA-Z]{2,3})\b", re.I)
+
+
+def visible_text(html: bytes) -> bytes:
+    """A page with a space for each tag, comment, script, style and head.
+
+    Of a comment or an element that is never closed, only the opening tag goes.  Each closing is
+    looked for until there are none left, so the time is in proportion to the page.
+    """
+    kept, at, used_up = [], 0, set()
+    while opening := _OPENING.search(html, at):
+        own = _CLOSINGS.get((opening[1] or opening[2] or b"").lower())
+        for closing in filter(None, (own, _TAG_END)):
+            end = None if closing in used_up else closing.search(html, opening.end())
+            if end:
+                break
+            used_up.add(closing)
+        else:
+            break
+        kept.append(html[at : opening.start()])
+        at = end.end()
+    return b" ".join([*kept, html[at:]])
+
+
+def declared_language(html: bytes) -> str | None:
+    """The language code of the page's ``html`` tag."""
+    found = _DECLARED.search(html)
+    return found[1].decode().lower() if found else None
 
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +104,8 @@ def _read_pages(pages: DataFrame, names: list[str], model: np.ndarray) -> DataFr
         table[0] = 0  # crosses a text's end
         for b in batches:
             html = [(h or "").encode("utf-8", "replace") for h in b.column(2).to_pylist()]
-            declared = [m[1].decode().lower() if (m := _DECLARED.search(h)) else None for h in html]
-            for first, stop, data, offsets in text_blocks(pa.array([_NOT_TEXT.sub(b" ", h) for h in html], pa.binary())):
+            declared = [declared_language(h) for h in html]
+            for first, stop, data, offsets in text_blocks(pa.array([visible_text(h) for h in html], pa.binary())):
                 code, _ = _trigrams(data, offsets)
                 sums = np.vstack([np.zeros(len(names)), np.cumsum(table[code], axis=0, dtype=np.float64)])
                 sums = sums[offsets[1:]] - sums[offsets[:-1]]
