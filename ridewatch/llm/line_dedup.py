@@ -35,7 +35,7 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 #: A pair of lines at 80 % is missed once in 1,300 times, one at 90 % once in 500,000.
-RULE = SetRule(_shingles, percent=80, bands=10, rows=3)
+RULE = SetRule(_shingles, percent=80, bands=10, rows=3, samples=30, words=4)
 
 
 def _lines(texts: pa.Array, least: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -109,10 +109,12 @@ def without_repeated_lines(documents: DataFrame, least: int = 1) -> DataFrame:
     gone = "repeated lines of this doc_id"  # dropped again below; no column of the input should be called so
     found = repeated_lines(documents, least).groupBy("doc_id").agg(F.collect_set("line").alias(gone))
     lines, repeated = F.split("text", "\n", -1), F.col(f"`{gone}`")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(repeated, i.cast("long")))
+    numbers = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), repeated)
+    # As the only element of an array, the lines are split once, not once for each number.
+    kept = F.transform(F.array(lines), lambda split: F.transform(numbers, lambda i: split[i]))[0]
     joined = documents.join(found, "doc_id", "left").withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
         "n_dropped": F.when(repeated.isNull(), 0).otherwise(F.size(repeated)).cast("long"),
-        "text": F.when(repeated.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "text": F.when(repeated.isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
     })
     return joined.drop(gone)

@@ -28,8 +28,6 @@ from ridewatch.llm.arrays import mix, seeds, text_blocks
 from ridewatch.llm.components import connected_components
 from ridewatch.llm.work import saved
 
-#: Odd sketches have this many 64-bit words.
-SKETCH_WORDS = 4
 #: Ids that are sent to every task to pick texts by: about 60 MB.
 MOST_SENT = 2_000_000
 SIGNATURE = "id long, n long, set_a long, set_b long, sketch binary, bands array<long>"
@@ -38,22 +36,27 @@ SIGNATURE = "id long, n long, set_a long, set_b long, sketch binary, bands array
 @dataclass(frozen=True)
 class SetRule:
     """``shingles``: (bytes, offsets of texts) to (hashes, offsets).  ``percent``: the least
-    intersection as a share of the union.  ``bands`` of ``rows`` MinHashes each."""
+    intersection as a share of the union.  ``bands`` of ``rows`` MinHashes each.  Odd sketches
+    fold ``samples`` MinHashes, those of the bands among them, into ``words`` 64-bit words."""
 
     shingles: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     percent: int
     bands: int
     rows: int
+    samples: int
+    words: int
 
     @property
     def most_differing_bits(self) -> int:
-        """No similar pair's sketches differ in more bits, but for one in tens of millions.
+        """No similar pair's sketches differ in more bits, but for one in millions.
 
-        Each MinHash that differs flips two bits at most; six standard deviations
-        above the expected number are allowed for.
+        Each MinHash that differs flips one bit of either sketch, and flips of one bit cancel.
+        Five standard deviations above the expected number of differing bits are allowed for.
         """
-        k, p = self.bands * self.rows, 1 - self.percent / 100
-        return int(2 * (k * p + 6 * (k * p * (1 - p)) ** 0.5)) + 1
+        m, p = 64 * self.words, 1 - self.percent / 100
+        one, two = ((1 - p + p * (1 - 2 * bits / m) ** 2) ** self.samples for bits in (1, 2))  # mean sign of a bit, and of two bits' product
+        variance = m * (1 - one**2) / 4 + m * (m - 1) * (two - one**2) / 4
+        return int(m * (1 - one) / 2 + 5 * variance**0.5) + 1
 
 
 def min_hashes(hashes: np.ndarray, offsets: np.ndarray, k: int) -> np.ndarray:
@@ -68,11 +71,11 @@ def min_hashes(hashes: np.ndarray, offsets: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
+def odd_sketches(samples: np.ndarray, words: int) -> np.ndarray:
     """Folds each set's MinHashes into a parity bitmap: a bit is set if an odd number of them falls on it."""
     with np.errstate(over="ignore"):
-        spots = mix(samples + seeds(samples.shape[1], 5)) % np.uint64(64 * SKETCH_WORDS)
-    out = np.zeros((len(samples), SKETCH_WORDS), np.uint64)
+        spots = mix(samples + seeds(samples.shape[1], 5)) % np.uint64(64 * words)
+    out = np.zeros((len(samples), words), np.uint64)
     rows = np.arange(len(samples))
     for column in spots.T:
         out[rows, column >> np.uint64(6)] ^= np.uint64(1) << (column & np.uint64(63))
@@ -100,14 +103,13 @@ def signature_batch(ids: pa.Array, texts: pa.Array, rule: SetRule, exact: bool =
         with np.errstate(over="ignore"):
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(h)]) for h in (hashes, mix(hashes))]
             keys = [s[offsets[1:]] - s[offsets[:-1]] for s in sums]
-        samples = min_hashes(hashes, offsets, rule.bands * rule.rows)
-        sketch = np.ascontiguousarray(odd_sketches(samples)).view(f"S{8 * SKETCH_WORDS}").ravel()
+        samples = min_hashes(hashes, offsets, rule.samples)
+        raw = odd_sketches(samples, rule.words).tobytes()
         with np.errstate(over="ignore"):
-            grouped = samples.reshape(len(samples), rule.bands, rule.rows) * (seeds(rule.rows, 6) | np.uint64(1))
+            grouped = samples[:, : rule.bands * rule.rows].reshape(len(samples), rule.bands, rule.rows) * (seeds(rule.rows, 6) | np.uint64(1))
             bands = mix(grouped.sum(axis=2, dtype=np.uint64) + seeds(rule.bands, 7)).view(np.int64)
         band_offsets = np.arange(len(sizes) + 1, dtype=np.int32) * rule.bands
-        raw = np.ascontiguousarray(sketch).tobytes()
-        width = 8 * SKETCH_WORDS
+        width = 8 * rule.words
         sketches = pa.Array.from_buffers(
             pa.binary(), len(sizes),
             [None, pa.py_buffer(np.arange(len(sizes) + 1, dtype=np.int32) * width), pa.py_buffer(raw)],
@@ -146,7 +148,7 @@ def unit_links(table: pa.Table, rule: SetRule) -> pa.Table:
     sizes = np.array([len(s) for s in sets], np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, rule.words)
     marked = np.zeros(len(values), bool)
     order = np.lexsort((ids, units))
     links = []

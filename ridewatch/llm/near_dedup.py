@@ -18,7 +18,8 @@ def word_rule(words: int, percent: int) -> SetRule:
         return shingle_hashes(span_hashes(data, starts, ends), texts, words)
 
     # 16 bands of 4: a pair at 80 % is missed once in 5,000 times, one at 85 % once in 100,000.
-    return SetRule(shingles, percent, bands=16, rows=4)
+    # The wide sketches tell documents that share half their text, such as a long header, from similar ones.
+    return SetRule(shingles, percent, bands=16, rows=4, samples=256, words=8)
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

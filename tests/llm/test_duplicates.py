@@ -57,6 +57,21 @@ def test_kept_documents_have_all_columns(corpus, no_documents):
     assert without_near_duplicates(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("words, percent, most", [(3, 85, 0.01), (5, 80, 0.1)])
+def test_sketches_tell_half_alike_sets_from_similar_ones(words, percent, most):
+    rule, rng = word_rule(words, percent), np.random.default_rng(3)
+
+    def passing(share):
+        common = int(share * 200)
+        own = (200 - common) // 2
+        draws = rng.integers(1 << 63, size=(300, 200)).astype(np.uint64)
+        sides = [draws[:, : common + own], np.delete(draws, np.s_[common : common + own], axis=1)[:, : common + own]]
+        a, b = (links.odd_sketches(links.min_hashes(s.ravel(), np.arange(301) * s.shape[1], rule.samples), rule.words) for s in sides)
+        return (np.bitwise_count(a ^ b).sum(axis=1) <= rule.most_differing_bits).mean()
+
+    assert passing(percent / 100) == 1 and passing(0.55) <= most
+
+
 def test_components_of_a_long_chain(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
@@ -82,6 +97,13 @@ def test_short_lines_repeat_too(spark):
     assert repeated_lines(table, least=20).count() == 0
 
 
+def test_a_text_of_very_many_repeated_lines(spark):
+    lines = [f"{i * 7919:x}" for i in range(100_000)]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(["first", *lines, "", "last"])), (2, None)], "doc_id long, text string")
+    got = {(r.doc_id, r.text) for r in without_repeated_lines(table).collect()}
+    assert got == {(1, "\n".join(lines)), (2, "first\n\nlast"), (2, None)}
+
+
 def test_one_of_each_group_of_copies_is_packed(spark, scratch, tokenizer_file):
     copied = "Title\n\n\nby me\n \nThis line is long enough to be told from others"
     texts = {1: copied, 2: "another text stands alone", 3: copied, 4: copied, 5: "\n", 6: None}
