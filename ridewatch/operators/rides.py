@@ -17,6 +17,23 @@ def different_trips(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates(list(TRIP_COLUMNS))
 
 
+def _with_neighbours(trips: DataFrame, tolerance_us: int) -> DataFrame:
+    """Each different trip, under its first delivery, that may start within ``tolerance_us`` of another on its route.
+
+    Routes are cut into stretches of time, so that a busy one is shared out; a trip near the
+    edge of its stretch always stays.  One shuffle serves both the copies and the neighbours.
+    """
+    start, length = F.unix_micros("pickup_ts"), 100 * tolerance_us
+    stretch = [*ROUTE, "stretch"]
+    dealt = trips.select(*TRIP_COLUMNS, "arrival_ts", "record_id", F.floor(start / F.lit(length)).alias("stretch")).repartition(*stretch)
+    rides = dealt.groupBy("stretch", *TRIP_COLUMNS).agg(F.min(F.struct("arrival_ts", "record_id")).alias("at"))
+    rides = rides.select(*stretch, "at", "total_amount", start.alias("start"), F.unix_micros("dropoff_ts").alias("end"))
+    by_start = Window.partitionBy(*stretch).orderBy("start")
+    near = lambda time, edge: F.abs(F.col("start") - F.coalesce(time, edge)) <= tolerance_us
+    before, after = near(F.lag("start").over(by_start), F.col("stretch") * length), near(F.lead("start").over(by_start), (F.col("stretch") + 1) * length)
+    return rides.withColumn("near", before | after).where("near").drop("stretch", "near")
+
+
 def corrected_trips(trips: DataFrame, tolerance_us: int = TOLERANCE_US) -> DataFrame:
     """record_id, new_record_id, total_amount, new_total_amount of every trip that a later record of the same ride replaces.
 
@@ -24,30 +41,28 @@ def corrected_trips(trips: DataFrame, tolerance_us: int = TOLERANCE_US) -> DataF
     of the first.  A later trip of the same vendor and zones replaces it when pickup and
     dropoff are each at most ``tolerance_us`` apart; of several, the last one to arrive counts.
 
-    Both times are cut into cells as long as the tolerance, so only trips in neighbouring
-    cells are compared.  All trips of one cell replace each other: the latest of a cell stands
-    for it there, and a crowded cell needs no pairs within it.
+    Most trips have no other on their route that starts within the tolerance, and are left out
+    first.  For the rest, both times are cut into cells as long as the tolerance, so only trips
+    in neighbouring cells are compared.  All trips of one cell replace each other: the latest of
+    a cell stands for it there, and a crowded cell needs no pairs within it.
     """
-    first = F.min(F.struct("arrival_ts", "record_id")).alias("at")
-    rides = trips.groupBy(*TRIP_COLUMNS).agg(first)
-    start, end = F.unix_micros("pickup_ts"), F.unix_micros("dropoff_ts")
-    rides = rides.select(*ROUTE, "at", "total_amount", start.alias("start"), end.alias("end"))
+    rides = _with_neighbours(trips, tolerance_us)
     cell = lambda time: F.floor(F.col(time) / F.lit(tolerance_us))
     rides = rides.withColumns({"start_cell": cell("start"), "end_cell": cell("end")}).checkpoint()
     cells = [*ROUTE, "start_cell", "end_cell"]
-    newest = F.max(F.struct("at", "total_amount")).alias("newest")
-    same = rides.groupBy(*cells).agg(newest)
-    replaced = rides.join(same, cells).where("newest.at > at").select("at", "total_amount", "newest")
-
-    near = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j))
-    around = rides.withColumn("to", F.explode(near)).withColumns({"start_cell": F.col("start_cell") + F.col("to.i"), "end_cell": F.col("end_cell") + F.col("to.j")})
-    later = rides.select(*cells, F.struct("at", "total_amount").alias("newest"), F.col("start").alias("new_start"), F.col("end").alias("new_end"))
-    close = (F.abs(F.col("new_start") - F.col("start")) <= tolerance_us) & (F.abs(F.col("new_end") - F.col("end")) <= tolerance_us)
-    across = around.join(later, cells).where(close & (F.col("newest.at") > F.col("at"))).select("at", "total_amount", "newest")
-    last = replaced.unionByName(across).groupBy("at", "total_amount").agg(F.max("newest").alias("newest"))
-    return last.select(
-        F.col("at.record_id").alias("record_id"), F.col("newest.at.record_id").alias("new_record_id"),
-        "total_amount", F.col("newest.total_amount").alias("new_total_amount"),
+    own = F.struct("at", "total_amount")
+    replaced = rides.select(own.alias("ride"), F.max(own).over(Window.partitionBy(*cells)).alias("newest"))
+
+    # Two cells that touch meet once: half of the cells around each one lie ahead of it.
+    ahead = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in ((0, 1), (1, -1), (1, 0), (1, 1))))
+    moved = rides.withColumn("to", F.explode(ahead)).withColumns({"start_cell": F.col("start_cell") + F.col("to.i"), "end_cell": F.col("end_cell") + F.col("to.j")})
+    here, other = (rides_of.select(*cells, own.alias(name), F.col("start").alias(f"{name}_start"), F.col("end").alias(f"{name}_end")) for rides_of, name in ((rides, "here"), (moved, "other")))
+    close = (F.abs(F.col("here_start") - F.col("other_start")) <= tolerance_us) & (F.abs(F.col("here_end") - F.col("other_end")) <= tolerance_us)
+    across = here.join(other, cells).where(close).select(F.least("here", "other").alias("ride"), F.greatest("here", "other").alias("newest"))
+    pairs = replaced.unionByName(across).where("newest.at > ride.at")
+    return pairs.groupBy("ride").agg(F.max("newest").alias("newest")).select(
+        F.col("ride.at.record_id").alias("record_id"), F.col("newest.at.record_id").alias("new_record_id"),
+        F.col("ride.total_amount").alias("total_amount"), F.col("newest.total_amount").alias("new_total_amount"),
     )
 
 

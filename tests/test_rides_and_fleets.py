@@ -80,3 +80,14 @@ def test_silence_whatever_the_batches(spark, scratch):
             at = cut
         alerts = rows_of(spark.read.parquet(f"{scratch}/{name}/alerts"), "vendor_id", "silent_since_ts")
         assert [(v, t.hour) for v, t in alerts] == expected
+
+
+def test_trips_alone_on_their_route_are_not_compared(spark):
+    edge = START.replace(hour=0) - dt.timedelta(microseconds=int(START.timestamp() * 1e6) % (100 * rides.TOLERANCE_US))  # where two stretches meet
+    minutes = {1: -5, 2: 4, 3: 300, 4: 308, 5: 400}
+    route = {"vendor_id": 1, "pu_location_id": 2, "do_location_id": 3, "arrival_ts": START}
+    times = {i: edge + dt.timedelta(minutes=m) for i, m in minutes.items()}
+    rows = [route | {"record_id": i, "pickup_ts": t, "dropoff_ts": t + dt.timedelta(minutes=9), "total_amount": float(i)} for i, t in times.items()]
+    trips = trips_frame(spark, rows + rows[-1:])
+    assert rows_of(rides._with_neighbours(trips, rides.TOLERANCE_US), "total_amount") == [(1.0,), (2.0,), (3.0,), (4.0,)]
+    assert rows_of(rides.corrected_trips(trips), "record_id", "new_record_id") == [(1, 2), (3, 4)]
