@@ -8,9 +8,15 @@ import unicodedata
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
+from ridewatch.llm.arrays import column_bytes
+
 _MARKS = string.punctuation.encode()
+#: Bytes that a word and its ids take beside their own: two objects and a place in the table.
+_EACH = 100 + 2 * sys.getsizeof(b"")
 
 
 def _stem(word: bytes) -> tuple[bytes, bytes]:
@@ -55,7 +61,7 @@ class WordEncoder:
     def _learn(self, words: Iterable[bytes], ids: Iterable[bytes]) -> None:
         new = dict(zip(words, ids))
         self._known |= new
-        self.held += 100 * len(new) + sum(map(sys.getsizeof, new)) + sum(map(sys.getsizeof, new.values()))  # 100: places in the table
+        self.held += _EACH * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
 
     def _encode_alone(self, words: list[str]) -> None:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -65,29 +71,42 @@ class WordEncoder:
         """Words of lower-case letters only, many in one text: each ends at the next id that closes a word."""
         for words, e in zip(groups, self._bare.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
-            ends = np.flatnonzero(self._closes[ids]) + 1
+            ends = 4 * (np.flatnonzero(self._closes[ids]) + 1)
             if len(ends) == len(words):
-                self._learn((w.encode() for w in words), (ids[a:z].tobytes() for a, z in zip([0, *ends[:-1]], ends)))
+                ids, ends = ids.tobytes(), ends.tolist()
+                self._learn((w.encode() for w in words), (ids[a:z] for a, z in zip([0, *ends], ends)))
             else:  # a letter to Python is none to the tokenizer, which parts its word
                 self._encode_alone(words)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids as little-endian unsigned 32-bit numbers."""
-        split = [(t if b"<" in t else t.lower()).split() for t in texts]
-        words = set().union(*split)
+        split = pc.ascii_split_whitespace(pa.array([t if b"<" in t else t.lower() for t in texts], pa.binary()).cast(pa.string()))
+        found = split.flatten().dictionary_encode()  # each different word is looked up once
+        data, offsets = column_bytes(found.dictionary)
+        raw, offsets = data.tobytes(), offsets.tolist()
+        words = [raw[a:z] for a, z in zip(offsets, offsets[1:])]
         if self.held > self._remember:  # what comes again now is likely to come again later
             before, self._known, self.held = self._known, {}, 0
-            again = words.intersection(before)
+            again = [w for w in words if w in before]
             self._learn(again, [before[w] for w in again])
-        fresh = list(words.difference(self._known))
-        parts = [_stem(w) for w in fresh]
+        self._known[b""] = b""
+        self._encode_fresh([w for w in words if w not in self._known])
+        ids = [self._known[w] for w in words]
+
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        at = found.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        first = (np.cumsum(sizes) - sizes)[at] - ends[:-1]
+        joined = np.frombuffer(b"".join(ids), "<u4")[np.arange(ends[-1]) + np.repeat(first, sizes[at])].tobytes()
+        edges = 4 * ends[split.offsets.to_numpy()]
+        return [joined[a:z] for a, z in zip(edges[:-1], edges[1:])]
+
+    def _encode_fresh(self, fresh: list[bytes]) -> None:
+        parts = [(w, b"") if w.isalpha() and w.islower() else _stem(w) for w in fresh]
         stems = list(set(p for pair in parts for p in pair if p).difference(self._known))
         texts_of_stems = [w.decode() for w in stems]
         plain = [w for w in texts_of_stems if w.isalpha() and (w.isascii() or w == w.lower() and unicodedata.is_normalized("NFC", w))]
         self._encode_alone(list(set(texts_of_stems).difference(plain)))
         self._encode_together([plain[at : at + 256] for at in range(0, len(plain), 256)])
-        self._known[b""] = b""
         joined = [(w, stem, mark) for w, (stem, mark) in zip(fresh, parts) if w != stem]
-        self._learn((w for w, _, _ in joined), (self._known[stem] + self._known[mark] for _, stem, mark in joined))
-        known = self._known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        self._learn([w for w, _, _ in joined], [self._known[stem] + self._known[mark] for _, stem, mark in joined])

@@ -87,3 +87,12 @@ def test_memory_of_words_is_bounded(tokenizer_file):
         encoder.encode([" ".join(f"w{i}x{j}." for j in range(500)).encode()])
         held.append(encoder.held)
     assert max(held) < 200_000 + 500 * 600 and sorted(held) != held  # one call's words at most beyond the bound
+
+
+def test_blank_texts_and_repeated_words_keep_their_places(tokenizer_file):
+    texts = ["", " \t", "  a cat, a cat,\n", "", "Cat", "Été été."]
+    stated = Tokenizer.from_file(tokenizer_file)
+    expected = [stated.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder = WordEncoder(tokenizer_file, remember=0)
+    for some in (texts, texts[:2], texts):
+        assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode([t.encode() for t in some])] == expected[: len(some)]
