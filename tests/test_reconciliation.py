@@ -56,3 +56,15 @@ def test_a_feed_without_rows(spark, scratch, small_tables):
     totals = job.summary(spark).groupBy().sum("matched_trips", "records_only", "lines_only").first()
     assert tuple(totals) == (0, trips.select(*TRIP_COLUMNS).distinct().count(), 0)
     assert replay_feeds(spark, trips.limit(0), lines.limit(0), f"{scratch}/none").summary(spark).count() == 0
+
+
+def test_a_batch_moves_each_trip_once(spark, scratch):
+    job = FeedReconciliation(scratch)
+    job(_deliveries(spark, [(1, RECORDS, "01 00")]), 0)
+    trips = job.by_trip(_deliveries(spark, [(1, LINES, "02 00"), (2, LINES, "02 00")]), 1)
+    rows = job.outcomes(trips, job._seen(spark, [], 1), {RECORDS: None, LINES: None})
+    assert rows_of(rows, "vendor_id", "outcome") == [(1, "matched"), (2, "waiting")]
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan
+    shuffles = [line for line in rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2  # the trips, and the keys of earlier ones
