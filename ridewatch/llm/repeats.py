@@ -11,7 +11,9 @@ Burrows-Wheeler transform answers it.
    the transform are extended backwards, breadth first, which finds the common prefixes of
    neighbouring suffixes in increasing order.  What has none by the time ``length`` is reached
    has a longer one: those suffixes start with the same string.
-4. An anchor with too many stretches for one unit has its strings grouped one by one.
+4. An anchor with too many stretches for one unit says too little about its neighbours.
+   Its stretches are cut again, at anchors that are longer by half of what is left of
+   ``length``, and go through the same steps.
 """
 
 from __future__ import annotations
@@ -28,15 +30,15 @@ _PLACE_BITS, _SLICE = 24, 8 << 20
 STRETCHES = "anchor long, stretch long, doc_id long, at long, n int"
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
     """(anchor hash, hash of the stretch, start, number of strings) of every stretch in a block of texts."""
     n = len(data) - length + 1
     if n <= 0:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    at = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(data, at, at + ANCHOR)
+    at = np.arange(len(data) - anchor + 1)
+    hashes = span_hashes(data, at, at + anchor)
     least = (hashes & ~np.uint64((1 << _PLACE_BITS) - 1)) | at.astype(np.uint64)
-    width, span = length - ANCHOR + 1, 1
+    width, span = length - anchor + 1, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -46,7 +48,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     start = np.flatnonzero(np.arange(n) + length <= offsets[1:][text])
     if not len(start):
-        return stretches(data[:0], offsets[:1], length)
+        return stretches(data[:0], offsets[:1], length, anchor)
     new = np.flatnonzero(np.concatenate([[True], (np.diff(place[start]) != 0) | (np.diff(start) != 1)]))
     first, count = start[new], np.diff(np.append(new, len(start)))
     return hashes[place[first]], span_hashes(data, first, first + count + length - 1), first, count
@@ -70,6 +72,37 @@ def _stretch_rows(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(run, STRETCHES)
 
 
+def _cut_again(rows: DataFrame, length: int, anchor: int) -> DataFrame:
+    """The same strings in stretches with anchors of ``anchor`` bytes, and the bytes of each stretch."""
+
+    def run(batches):
+        for b in batches:
+            for row, _, data, offsets in text_blocks(b.column(2)):
+                anchors, own, first, count = stretches(data, offsets, length, anchor)
+                before = np.searchsorted(offsets, first, "right") - 1
+                raw, ends = data.tobytes(), first + count + length - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors.view(np.int64)), pa.array(own.view(np.int64)), b.column(0).take(pa.array(before + row)),
+                     pa.array(b.column(1).to_numpy()[before + row] + first - offsets[before]), pa.array(count.astype(np.int32)),
+                     pa.array([raw[a:z] for a, z in zip(first, ends)], pa.binary())],
+                    ["anchor", "stretch", "doc_id", "at", "n", "bytes"],
+                )
+
+    return rows.select("doc_id", "at", "bytes").mapInArrow(run, f"{STRETCHES}, bytes binary")
+
+
+def _sifted(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of stretches that equal an earlier one, and the first of each kind where an anchor has several."""
+    by_anchor = Window.partitionBy("anchor")
+    first = F.row_number().over(Window.partitionBy("anchor", "stretch").orderBy("doc_id", "at")) == 1
+    rows = rows.repartition("anchor").withColumn("first", first).withColumns({
+        "rows": F.count("*").over(by_anchor), "kinds": F.count(F.when(F.col("first"), 1)).over(by_anchor),
+    })
+    rows = saved(rows.where("rows > 1"), "stretches")
+    equal = rows.where("not first").select("doc_id", F.col("at").alias("low"), (F.col("at") + F.col("n") + length - 1).alias("high"))
+    return equal, rows.where("first and kinds > 1").drop("stretch", "first", "rows")
+
+
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in order, by prefix doubling.  The last symbol must occur once only; symbols stay below 2^21 - 1."""
     padded = np.concatenate([symbols + 1, [0, 0]]).astype(np.int64)  # three symbols of 21 bits to begin with
@@ -153,29 +186,20 @@ def _repeated_in_unit(table: pa.Table, length: int) -> pa.Table:
 def repeated_spans(documents: DataFrame, length: int = 100, unit_bytes: int = 1 << 18) -> DataFrame:
     """(doc_id, low, high): byte ranges, possibly overlapping, of ``length``-byte strings that start earlier too."""
     documents = spread(own_columns(documents, "doc_id", "text"))
-    rows = _stretch_rows(documents, length).repartition("anchor")
-    place, by_anchor = F.struct("doc_id", "at"), Window.partitionBy("anchor")
-    first = F.row_number().over(Window.partitionBy("anchor", "stretch").orderBy("doc_id", "at")) == 1
-    rows = rows.withColumn("first", first).withColumns({
-        "rows": F.count("*").over(by_anchor), "kinds": F.count(F.when(F.col("first"), 1)).over(by_anchor),
-    })
-    rows = saved(rows.where("rows > 1"), "stretches")
-    equal = rows.where("not first").select("doc_id", F.col("at").alias("low"), (F.col("at") + F.col("n") + length - 1).alias("high"))
-
-    mixed = rows.where("first and kinds > 1").select("anchor", "kinds", "doc_id", "at", "n")
+    equal, mixed = _sifted(_stretch_rows(documents, length), length)
     cut = F.expr(f"substring(cast(text as binary), cast(at + 1 as int), n + {length - 1})")
     mixed = saved(mixed.join(documents, "doc_id").select("anchor", "kinds", "doc_id", "at", "n", cut.alias("bytes")), "mixed-stretches")
-    small = F.col("kinds") * 2 * length <= unit_bytes
-    units = (mixed.where(small).agg(F.sum(F.length("bytes"))).first()[0] or 0) // (unit_bytes // 2) + 1
-    met = mixed.where(small).withColumn("unit", F.pmod(F.xxhash64("anchor"), F.lit(units))).select("unit", "doc_id", "at", "bytes")
-    met = met.groupBy("unit").applyInArrow(lambda t: _repeated_in_unit(t, length), "doc_id long, low long, high long")
-
-    one = mixed.where(~small).select("doc_id", "at", "bytes", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
-    string = F.expr(f"substring(bytes, i + 1, {length})")
-    one = one.select("doc_id", (F.col("at") + F.col("i")).alias("at"), F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b"))
-    earliest = one.groupBy("a", "b").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    one = one.join(earliest, ["a", "b"]).where(place != F.col("earliest")).select("doc_id", F.col("at").alias("low"), (F.col("at") + length).alias("high"))
-    return equal.unionByName(met).unionByName(one)
+    small, anchor = F.col("kinds") * 2 * length <= unit_bytes, ANCHOR
+    while True:
+        met, left = mixed.agg(F.sum(F.when(small, F.length("bytes"))), F.count(F.when(~small, 1))).first()
+        unit = F.pmod(F.xxhash64("anchor"), F.lit((met or 0) // (unit_bytes // 2) + 1))
+        met = mixed.where(small).select(unit.alias("unit"), "doc_id", "at", "bytes").groupBy("unit")
+        equal = equal.unionByName(met.applyInArrow(lambda t: _repeated_in_unit(t, length), "doc_id long, low long, high long"))
+        if not left:
+            return equal
+        anchor = (anchor + length + 1) // 2  # at last a whole string, so that all stretches of an anchor are equal
+        again, mixed = _sifted(_cut_again(mixed.where(~small), length, anchor), length)
+        equal = equal.unionByName(again)
 
 
 def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:

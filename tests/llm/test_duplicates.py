@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 import numpy as np
@@ -145,3 +146,14 @@ def test_repeated_strings(corpus, texts, no_documents):
     assert without_repeats(no_documents).count() == 0
     marks = lambda spans: {(r.doc_id, i) for r in spans.collect() for i in range(r.low, r.high)}
     assert marks(repeated_spans(corpus, unit_bytes=300)) == marks(repeated_spans(corpus))
+
+
+def test_strings_around_a_frequent_passage_are_not_listed_one_by_one(spark):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    passage, copied = word(60), word(120)
+    texts = [word(80) + passage + word(80) for _ in range(40)] + [word(50) + copied + passage + word(80 + i) for i in range(2)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = repeated_spans(table, unit_bytes=2000).collect()
+    assert {(r.doc_id, i) for r in spans for i in range(r.low, r.high)} == {(41, i) for i in range(50, 230)}
+    assert len(spans) < 40  # of 81 strings
