@@ -151,9 +151,13 @@ def test_repeated_strings(corpus, texts, no_documents):
 def test_strings_around_a_frequent_passage_are_not_listed_one_by_one(spark):
     rng = random.Random(8)
     word = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
-    passage, copied = word(60), word(120)
-    texts = [word(80) + passage + word(80) for _ in range(40)] + [word(50) + copied + passage + word(80 + i) for i in range(2)]
+    passage = word(60)
+    around = [word(25) + passage + word(25) for _ in range(20)]
+    texts = [word(50) + around[i % 20] + word(50) for i in range(40)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     spans = repeated_spans(table, unit_bytes=2000).collect()
-    assert {(r.doc_id, i) for r in spans for i in range(r.low, r.high)} == {(41, i) for i in range(50, 230)}
-    assert len(spans) < 40  # of 81 strings
+    first = {}
+    strings = [(d, i, first.setdefault(t[i : i + 100], (d, i))) for d, t in enumerate(texts) for i in range(len(t) - 99)]
+    expected = {(d, k) for d, i, place in strings if place != (d, i) for k in range(i, i + 100)}
+    assert {(r.doc_id, i) for r in spans for i in range(r.low, r.high)} == expected
+    assert len(spans) < 50  # for more than 200 strings
