@@ -25,9 +25,7 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     counts = np.where(sizes > 0, np.maximum(sizes - SHINGLE + 1, 1), 0)
     edges = np.concatenate([[0], np.cumsum(counts)])
     padded = np.concatenate([data, np.zeros(SHINGLE, np.uint8)])
-    codes = np.zeros(len(data), np.uint64)
-    for j in range(SHINGLE):
-        codes |= padded[j : j + len(data)].astype(np.uint64) << np.uint64(8 * j)
+    codes = np.ndarray(len(data), "<u8", padded, strides=(1,))  # the SHINGLE bytes from each byte on, as one number
     at = np.arange(edges[-1]) + np.repeat(offsets[:-1] - edges[:-1], counts)
     left = np.minimum(np.repeat(offsets[1:], counts) - at, SHINGLE)
     kept = ~np.uint64(0) >> (np.uint64(64) - left.astype(np.uint64) * np.uint64(8))

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ridewatch.llm.arrays import mix, seeds, text_blocks
 from ridewatch.llm.components import connected_components
@@ -30,6 +30,8 @@ from ridewatch.llm.work import saved
 
 #: Ids that are sent to every task to pick texts by: about 60 MB.
 MOST_SENT = 2_000_000
+#: Bytes of text that are signed at once, so that their hashes stay in a core's cache.
+SIGNED_BYTES = 1 << 18
 SIGNATURE = "id long, n long, set_a long, set_b long, sketch binary, bands array<long>"
 
 
@@ -65,9 +67,10 @@ def min_hashes(hashes: np.ndarray, offsets: np.ndarray, k: int) -> np.ndarray:
     full = np.flatnonzero(np.diff(offsets))
     if len(full):
         starts = offsets[:-1][full]
+        scaled = np.empty_like(hashes)
         with np.errstate(over="ignore"):
             for i, factor in enumerate(seeds(k, 4) | np.uint64(1)):
-                out[full, i] = np.minimum.reduceat(hashes * factor, starts)
+                out[full, i] = np.minimum.reduceat(np.multiply(hashes, factor, out=scaled), starts)
     return out
 
 
@@ -84,9 +87,13 @@ def odd_sketches(samples: np.ndarray, words: int) -> np.ndarray:
 
 def _distinct(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorts each set and drops repeats."""
-    parts = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-    sizes = np.array([len(p) for p in parts], np.int64)
-    return np.concatenate(parts) if parts else hashes[:0], np.concatenate([[0], np.cumsum(sizes)])
+    hashes = hashes.copy()
+    for a, b in zip(offsets[:-1], offsets[1:]):
+        hashes[a:b].sort()  # several times as fast as np.unique
+    first = np.ones(len(hashes), bool)
+    first[1:] = hashes[1:] != hashes[:-1]
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    return hashes[first], np.concatenate([[0], np.cumsum(first)])[offsets]
 
 
 def signature_batch(ids: pa.Array, texts: pa.Array, rule: SetRule, exact: bool = True) -> Iterator[pa.RecordBatch]:
@@ -95,7 +102,7 @@ def signature_batch(ids: pa.Array, texts: pa.Array, rule: SetRule, exact: bool =
     If not ``exact``, repeated shingles count each time in the size and the key of a set.
     That saves sorting; texts of equal sets may then differ in key, and are linked like any others.
     """
-    for first, stop, data, offsets in text_blocks(texts):
+    for first, stop, data, offsets in text_blocks(texts, SIGNED_BYTES):
         hashes, offsets = rule.shingles(data, offsets)
         if exact:
             hashes, offsets = _distinct(hashes, offsets)
@@ -133,8 +140,8 @@ def signatures(items: DataFrame, rule: SetRule) -> DataFrame:
 
 def representatives(signed: DataFrame) -> DataFrame:
     """For each set that occurs, the smallest id that has it; empty sets are left out."""
-    first = F.min(F.struct("id", "sketch", "bands")).alias("r")
-    return signed.where("n > 0").groupBy("n", "set_a", "set_b").agg(first).select("n", "set_a", "set_b", "r.*")
+    nth = F.row_number().over(Window.partitionBy("n", "set_a", "set_b").orderBy("id"))
+    return signed.where("n > 0").withColumn("nth", nth).where("nth = 1").select("n", "set_a", "set_b", "id", "sketch", "bands")
 
 
 def unit_links(table: pa.Table, rule: SetRule) -> pa.Table:
@@ -204,11 +211,12 @@ def similar_components(items: DataFrame, signed: DataFrame, rule: SetRule, unit_
     """
     reps = saved(representatives(signed), "sets")
     banded = reps.select("id", F.explode("bands").alias("band"))
-    members_key = F.bit_xor(F.xxhash64("id"))
-    buckets = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("low"), members_key.alias("key")).where("size > 1")
+    # Most bands are in one set only: these rows move once and are gone.
+    shared = saved(banded.withColumn("size", F.count("*").over(Window.partitionBy("band"))).where("size > 1"), "shared-bands")
+    buckets = shared.groupBy("band", "size").agg(F.min("id").alias("low"), F.bit_xor(F.xxhash64("id")).alias("key"))
     # Copies with few changes share most of their bands: buckets of the same members are one.
-    buckets = buckets.groupBy("size", "low", "key").agg(F.min("band").alias("band")).select("band", "size")
-    members = banded.join(buckets, "band").join(reps.select("id", "sketch"), "id")
+    buckets = buckets.groupBy("size", "low", "key").agg(F.min("band").alias("band")).select("band")
+    members = shared.join(buckets, "band").join(reps.select("id", "sketch"), "id")
     members = saved(members.withColumn("units", F.ceil(F.col("size") / unit_size)), "buckets")
 
     own = F.pmod(F.xxhash64("id"), F.col("units"))

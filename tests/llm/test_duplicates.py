@@ -15,6 +15,7 @@ from ridewatch.llm.components import connected_components
 from ridewatch.llm.line_dedup import repeated_lines, without_repeated_lines
 from ridewatch.llm.near_dedup import near_duplicates, without_near_duplicates, word_rule
 from ridewatch.llm.repeats import repeat_classes, repeated_spans, without_repeats
+from ridewatch.llm.work import saved
 
 
 def components(sets: dict, percent: int) -> dict:
@@ -53,6 +54,18 @@ def test_large_buckets_are_cut_without_losing_links(spark, corpus, texts):
     assert {r.id: r.component_id for r in got.collect()} == expected
 
 
+def test_bands_are_unfolded_once(spark, corpus, monkeypatch):
+    plans = []
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return saved(df, purpose)
+
+    monkeypatch.setattr(links, "saved", noted)
+    near_duplicates(corpus).collect()
+    assert sum(len(re.findall(r"explode\(bands", p)) for p in plans) == 1
+
+
 def test_kept_documents_have_all_columns(corpus, no_documents):
     assert without_near_duplicates(corpus).columns == corpus.columns
     assert without_near_duplicates(no_documents).count() == 0
