@@ -1,17 +1,17 @@
 """A language model: a probabilistic suffix tree over words, and one over spellings for words it has not seen.
 
 A text is a row of words and one end of text.  The next word depends on the longest stored
-suffix of the words before it.  A context is stored only if its next-symbol distribution
+suffix of the up to three words before it.  A context is stored only if its next-word distribution
 diverges enough from that of its own suffix, and each distribution is smoothed towards its
-suffix's.  Words that make up a thousandth of all tokens are symbols of their own; all others
-share one, and are told apart by their counts.  So there is a bound on what can follow a
-context, while rare words still are contexts: "la, a rarer word" tells more than nothing.
+suffix's.  Every word is a symbol of its own, however rare, and every context that occurs is
+looked at.
 
 A word that was not seen is scored by its bytes, with a tree of the same kind.
 
 Documents are read once, in chunks: a chunk keeps a dictionary of its words, and its documents
-as places in it.  The dictionaries and each chunk's different sequences, not the documents, are
-counted, scored and joined.
+as places in it.  The tree over words is never in one place.  Each chunk asks how often its
+different runs of words occur in all chunks, and how much their contexts diverge, by sorted
+hashes in packed blocks; the sums are made where equal hashes meet.
 """
 
 from __future__ import annotations
@@ -20,11 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ridewatch.llm.arrays import LOWER, NOT_SPACE, column_bytes, mix, span_hashes, text_blocks, word_spans
-from ridewatch.llm.work import own_columns, saved, spread
+from ridewatch.llm.arrays import LOWER, NOT_SPACE, column_bytes, mix, seeds, span_hashes, text_blocks, word_spans
+from ridewatch.llm.work import own_columns, saved, shuffles_removed, spread
 
 
 @dataclass(frozen=True)
@@ -73,14 +72,17 @@ class Tree:
 
 #: Bytes and the end of a word.
 SPELLING, WORD_END = Tree(bits=9, depth=6, symbols=257), 256
-#: Common words, all other words, and the end of a text.
-WORDS, COMMON, OTHER, TEXT_END = Tree(bits=10, depth=3, symbols=1002), 1000, 1000, 1001
-#: A common word occurs this often at least, and has no more bytes, so that the list of them is small.
-LEAST_COUNT, MOST_BYTES = 5, 100
+#: Words before a token that can be its context.
+DEPTH = 3
+#: Counts that a shorter context's distribution stands for in a longer one's, and the nats by which a stored context diverges.
+STRENGTH, DIVERGENCE = 5.0, 10.0
 #: Blocks of text in a chunk, of a million or so bytes each, that share a dictionary.
 BLOCKS = 12
 CHUNKS = "chunk string, doc_ids array<long>, held_out array<boolean>, sizes array<long>, places binary, words array<binary>, counts array<long>"
-#: Words in a list, and events in each group of contexts.
+ANSWERS = "part string, step int, nth int, numbers binary"
+_ASKED = pa.schema({"part": pa.string(), "step": pa.int32(), "nth": pa.int32(), "keys": pa.binary(), "adds": pa.binary()})
+_NEXT = seeds(1, 4)[0] | np.uint64(1)
+#: Words in a list, and events in each group of contexts; ten times as many tokens are in each group of runs.
 LISTED, GROUPED = 100_000, 200_000
 
 
@@ -126,58 +128,106 @@ def _chunks(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, CHUNKS)
 
 
-def _text_events(places: bytes, sizes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(place in the dictionary, event) of every token of a chunk, ends of text among them, and each text's first token.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of eight bytes, all first bytes first: those of small numbers compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    ``symbols``: that of each word of the dictionary, which ends with the end of text.
-    """
-    own = np.frombuffer(places, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    edges = np.concatenate([[0], np.cumsum(sizes + 1)])
-    at = np.full(edges[-1], len(symbols) - 1)
-    inner = np.ones(len(at), bool)
-    inner[edges[1:] - 1] = False
-    at[inner] = own
-    nth = np.arange(len(at)) - np.repeat(edges[:-1], sizes + 1)
-    return at, WORDS.codes(symbols[at], nth), edges[:-1]
-
-
-def _sequences(chunks: DataFrame, common: list[bytes]) -> DataFrame:
-    """(chunk, event, n): each chunk's different events, with their counts in documents that are not held out."""
-    listed = pa.array([*common, b""], pa.binary())
-
-    def run(batches):
-        for b in batches:
-            for i in range(b.num_rows):
-                name, held, sizes, places, words = (b.column(c)[i] for c in range(5))
-                symbols = pc.fill_null(pc.index_in(words.values, listed), OTHER).to_numpy().astype(np.int64)
-                symbols[-1] = TEXT_END
-                sizes = sizes.values.to_numpy()
-                _, events, _ = _text_events(places.as_py(), sizes, symbols)
-                events, at = np.unique(events, return_inverse=True)
-                learn = np.repeat(~held.values.to_numpy(zero_copy_only=False).astype(bool), sizes + 1)
-                n = np.bincount(at[learn], minlength=len(events))
-                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(events)), pa.array(events.view(np.int64)), pa.array(n)], ["chunk", "event", "n"])
 
-    return chunks.select("chunk", "held_out", "sizes", "places", "words").mapInArrow(run, "chunk string, event long, n long")
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
-def _rated_sequences(sequences: DataFrame) -> DataFrame:
-    """(event, score): the log10 probability of each event's last symbol.
+@dataclass(frozen=True)
+class _Tokens:
+    """The tokens of a chunk, with a start before each text.
 
-    The tree is never in one place: contexts that end alike are counted and asked where their events meet.
+    ``at``: places in the dictionary, where the last word is the end of text and one more the start.
+    ``nth``: places in the text, 0 for the start.  ``learn``: those of texts that are not held out.
     """
-    bits, depth = WORDS.bits, WORDS.depth
-    counted = saved(sequences.groupBy("event").agg(F.sum("n").alias("n")), "events")
-    pair = F.shiftleft(F.shiftright("event", bits * depth), bits).bitwiseOR(F.col("event").bitwiseAND(2**bits - 1))
-    pairs = counted.groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toArrow()
-    after_one = sequences.sparkSession.sparkContext.broadcast(WORDS.after_one(pairs.column("pair").to_numpy(), pairs.column("n").to_numpy()))
-
-    def rate(table: pa.Table) -> pa.Table:
-        events = table.column("event").to_numpy().view(np.uint64)
-        return pa.table({"event": table.column("event"), "score": np.log10(WORDS.chances(events, table.column("n").to_numpy(), after_one.value))})
 
-    group = F.pmod(F.xxhash64(F.shiftright("event", bits * (depth - 1))), F.lit(counted.count() // GROUPED + 1))
-    return counted.groupBy(group.alias("group")).applyInArrow(rate, "event long, score double")
+    at: np.ndarray
+    nth: np.ndarray
+    learn: np.ndarray
+    starts: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, places: bytes, sizes: np.ndarray, held_out: np.ndarray, words: pa.Array) -> _Tokens:
+        own = np.frombuffer(places, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        edges = np.concatenate([[0], np.cumsum(sizes + 2)])
+        at, inner = np.full(edges[-1], len(words)), np.ones(edges[-1], bool)
+        at[edges[1:] - 1] = len(words) - 1
+        inner[edges[:-1]] = inner[edges[1:] - 1] = False
+        at[inner] = own
+        data, offsets = column_bytes(words)
+        hashes = np.append(span_hashes(data, offsets[:-1], offsets[1:]), np.uint64(2**64 - 1))  # in order, as the dictionary is
+        hashes[-2] = 2**64 - 2
+        return cls(at, np.arange(len(at)) - np.repeat(edges[:-1], sizes + 2), np.repeat(~held_out, sizes + 2), edges[:-1], hashes)
+
+    def chances(self, n: np.ndarray, chance: np.ndarray, answers: dict[int, np.ndarray]) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+        """Each token's probability after its longest stored context, and what must be asked before that is known.
+
+        ``n`` and ``chance``: the count of each word of the dictionary, and its probability without a context.
+        Step 2k asks for the counts of runs of k + 1 tokens, step 2k + 1 for the divergence of contexts of k:
+        (sorted hashes, what this chunk adds to each).  ``answers`` holds the sums over all chunks by step.
+        """
+        asked, keys, count, place = {}, self.hashes, n, self.at  # the run that ends at each token, as a place in ``keys``
+        seen, chance = n[self.at], chance[self.at]
+        for step in range(2, 2 * DEPTH + 2, 2):
+            before = np.roll(place, 1)
+            total = np.where(self.nth > 0, count[before], 0)
+            # A context that occurs once never diverges enough, nor does a longer one around it.
+            again = total > 1
+            wanted = np.flatnonzero(again & (seen > 0))
+            longer, at = np.unique(mix(keys[before[wanted]] * _NEXT + self.hashes[self.at[wanted]]), return_inverse=True)
+            if step not in answers:
+                asked[step] = longer, np.bincount(at, weights=self.learn[wanted], minlength=len(longer))
+                break
+            seen = np.zeros(len(total), np.int64)
+            seen[wanted] = answers[step][at]
+            own = (seen + STRENGTH * chance) / (total + STRENGTH)
+            if step + 1 in answers:
+                stored = np.zeros(len(keys), bool)
+                stored[count > 1] = answers[step + 1]
+                chance = np.where(again & stored[before], own, chance)
+            else:  # each occurrence adds its part of n * D(context || suffix); symbols that never follow keep ``rest`` of their probability
+                i = np.flatnonzero(again & self.learn)
+                own, chance_i, rest = own[i], chance[i], STRENGTH / (total[i] + STRENGTH)
+                rest *= np.log(rest)
+                gain = total[i] / seen[i] * (own * np.log(own / chance_i) - chance_i * rest) + rest
+                asked[step + 1] = keys[count > 1], np.bincount(before[i], weights=gain, minlength=len(keys))[count > 1]
+            place = np.full(len(total), len(longer))
+            place[wanted] = at
+            keys, count = np.append(longer, np.uint64(0)), np.append(answers[step], 0)
+        return chance, asked
+
+
+def _summed(asked: DataFrame) -> DataFrame:
+    """The sums over all chunks of what each adds to a hash, in the order in which it asked; for divergences, if they are enough."""
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, adds = ([_unpacked(v, kind) for v in table.column(c).to_pylist()] for c, kind in (("keys", np.uint64), ("adds", np.float64)))
+        keys = [np.cumsum(k, dtype=np.uint64) for k in keys]
+        different, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(at, weights=np.concatenate(adds), minlength=len(different))
+        if table.column("step")[0].as_py() % 2:
+            sums = (sums >= DIVERGENCE).astype(float)
+        split = np.split(sums[at].astype(np.int64), np.cumsum([len(k) for k in keys])[:-1])
+        return table.select(["part", "step", "nth"]).append_column("numbers", pa.array([_packed(v) for v in split], pa.binary()))
+
+    return asked.groupBy("step", "nth").applyInArrow(add, ANSWERS)
+
+
+def _asked_rows(chunk: str, asked: dict[int, tuple[np.ndarray, np.ndarray]], groups: int) -> pa.Table:
+    """What a chunk asks, cut by ranges of hashes that are the same for all chunks."""
+    rows = []
+    for step, (keys, adds) in asked.items():
+        group = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+        found, first = np.unique(group, return_index=True)
+        adds = adds.astype(np.float32).astype(float) if step % 2 else adds  # of divergences, nearly half the bytes are zero then
+        for nth, a, z in zip(found.tolist(), first, [*first[1:], len(keys)]):
+            rows.append((chunk, step, nth, _packed(np.diff(keys[a:z], prepend=np.uint64(0))), _packed(adds[a:z])))
+    return pa.Table.from_pylist([dict(zip(_ASKED.names, r)) for r in rows], _ASKED)
 
 
 def _events(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +242,7 @@ def _events(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return SPELLING.codes(symbols, np.arange(edges[-1]) - np.repeat(edges[:-1], sizes)), edges
 
 
-def next_level(events: np.ndarray, n: np.ndarray, parent: np.ndarray, length: int, tree: Tree, strength: float = 5.0, divergence: float = 10.0) -> np.ndarray:
+def next_level(events: np.ndarray, n: np.ndarray, parent: np.ndarray, length: int, tree: Tree, strength: float = STRENGTH, divergence: float = DIVERGENCE) -> np.ndarray:
     """The probability of each event after its last ``length`` symbols, or ``parent`` where these are not stored.
 
     ``events`` are all events of their contexts that occur, ``n`` their counts and ``parent`` their
@@ -311,56 +361,62 @@ def language_model_scores(documents: DataFrame, is_held_out: Column) -> DataFram
 
     Tokens are lower-cased words between white space, then one end of text; a null text is
     the end alone.  The model learns from rows where ``is_held_out`` is false.  ``score`` is the
-    log10 probability of the text: each token's symbol after those before it and, for a word
-    that is not common, its share of all such words.  Words that were seen give up a part of a
-    count each, which unseen words share by their spelling.  ``base_score`` is that of word counts
-    with a half added.
+    log10 probability of the text, each token's after those before it.  Words that were seen, and
+    the end, give up a part of a count each, which unseen words share by their spelling.
+    ``base_score`` is that of word counts with a half added.
     """
     rows = spread(own_columns(documents, "doc_id", "text")).select("doc_id", "text", F.coalesce(is_held_out, F.lit(False)).alias("held_out"))
     chunks = saved(_chunks(rows), "chunks")
     entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "e")).select("chunk", "at", F.col("e.words").alias("word"), "e.counts")
     vocabulary = saved(entries.groupBy("word").agg(F.sum("counts").alias("n")), "vocabulary")
     is_word = F.length("word") > 0
+    seen, unseen = vocabulary.where(is_word & (F.col("n") > 0)), vocabulary.where(is_word & (F.col("n") == 0))
     tokens, distinct = vocabulary.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    is_common = is_word & (F.length("word") <= MOST_BYTES) & (F.col("n") >= max(LEAST_COUNT, tokens / COMMON))
-    common = sorted(bytes(r.word) for r in vocabulary.where(is_common).select("word").collect())
-    other = vocabulary.where(is_word & ~is_common & (F.col("n") > 0))
     one, two = (F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))
-    others, kinds, one, two = other.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), one, two).first()
+    kinds, one, two, symbols = seen.agg(F.count("*"), one, two, F.coalesce(F.sum(F.length("word") + 1), F.lit(0))).first()
     less = (one + 1) / (one + 2 * two + 2)
 
-    seen, unseen = vocabulary.where(is_word & (F.col("n") > 0)), vocabulary.where(is_word & (F.col("n") == 0))
-    symbols = seen.agg(F.sum(F.length("word") + 1)).first()[0] or 0
-    left = float(np.log10(less * kinds / others)) if others else 0.0
-    share = F.when(is_common | ~is_word, F.lit(0.0)).otherwise(F.log10((F.col("n") - less) / max(others, 1)))
-    symbol = F.when(~is_word, TEXT_END).when(is_common, -1).otherwise(OTHER)
-    rated = vocabulary.where(~is_word | (F.col("n") > 0)).select("word", "n", share.alias("score"), symbol.alias("symbol"))
-    rated = rated.unionByName(spelled(seen, unseen, symbols).select("word", F.lit(0).alias("n"), (F.col("score") + left).alias("score"), F.lit(OTHER).alias("symbol")))
-    places = documents.sparkSession.createDataFrame([(bytearray(w), i) for i, w in enumerate(common)], "word binary, nth int")
-    rated = rated.join(F.broadcast(places), "word", "left").withColumn("symbol", F.coalesce("nth", "symbol")).drop("nth")
-
-    base = F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1)))
-    words = entries.select("chunk", "at", "word").join(rated, "word")
-    words = words.select(F.col("chunk").alias("part"), F.col("at").cast("long").alias("key"), "symbol", (F.col("n") > 0).alias("known"), base.cast("double").alias("base"), "score")
-    sequences = saved(_sequences(chunks, common), "sequences")
-    events = sequences.select("chunk", "event").join(_rated_sequences(sequences), "event")
-    values = words.unionByName(events.select(F.col("chunk").alias("part"), F.col("event").alias("key"), "score"), allowMissingColumns=True)
-
-    def add_up(chunk: pa.Table, values: pa.Table) -> pa.Table:
-        is_word = values.column("symbol").is_valid()
-        own, after = (values.filter(kind).sort_by("key") for kind in (is_word, pc.invert(is_word)))
-        sizes = chunk.column("sizes").combine_chunks().flatten().to_numpy()
-        at, events, starts = _text_events(chunk.column("places")[0].as_py(), sizes, own.column("symbol").to_numpy().astype(np.int64))
-        known, base, score = (own.column(c).to_numpy().astype(float)[at] for c in ("known", "base", "score"))
-        score = score + after.column("score").to_numpy()[np.searchsorted(after.column("key").to_numpy(), events.view(np.int64))]
-        total = lambda v: np.add.reduceat(v, starts)
+    rated = vocabulary.where(~is_word | (F.col("n") > 0)).withColumn("spelling", F.lit(0.0)).unionByName(spelled(seen, unseen, symbols).select("word", F.lit(0).alias("n"), F.col("score").alias("spelling")))
+
+    def pack(words: pa.Table) -> pa.Table:
+        words = words.sort_by("at")
+        numbers = [_packed(words.column(c).to_numpy().astype(kind)) for c, kind in (("n", np.int64), ("spelling", np.float64))]
+        return pa.table({"part": [words.column("chunk")[0].as_py()] * 2, "step": pa.array([0, 1], pa.int32()), "nth": pa.array([0, 0], pa.int32()), "numbers": pa.array(numbers, pa.binary())})
+
+    answers = saved(entries.select("chunk", "at", "word").join(rated, "word").drop("word").groupBy("chunk").applyInArrow(pack, ANSWERS), "words")
+    texts = chunks.select("chunk", "doc_ids", "held_out", "sizes", "places", "words")
+    groups = (chunks.select(F.sum(F.length("places"))).first()[0] or 0) // (4 * 10 * GROUPED) + 1
+
+    def scored(chunk: pa.Table, answers: pa.Table):
+        found = {}
+        for r in answers.sort_by([("step", "ascending"), ("nth", "ascending")]).to_pylist():
+            found.setdefault(r["step"], []).append(_unpacked(r["numbers"], np.float64 if r["step"] == 1 else np.int64))
+        found = {step: np.concatenate(v) for step, v in found.items()}
+        n, spelling = found.pop(0), found.pop(1)
+        sizes, held, words = (chunk.column(c).combine_chunks().flatten() for c in ("sizes", "held_out", "words"))
+        own = _Tokens.of(chunk.column("places")[0].as_py(), sizes.to_numpy(), held.to_numpy(zero_copy_only=False), words)
+        start = np.append(n, n[-1])  # as many starts as ends
+        is_end = np.arange(len(start)) == len(n) - 1
+        chance = np.where(start > 0, start - less, less * (kinds + 1)) / (tokens + 1)
+        chance[is_end] = (n[-1] + 1 - less) / (tokens + 1)
+        return own, n, spelling, *own.chances(start, chance, found)
+
+    def ask(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _asked_rows(chunk.column("chunk")[0].as_py(), scored(chunk, answers)[-1], groups)
+
+    def add_up(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        own, n, spelling, chance, _ = scored(chunk, answers)
+        total = lambda of_words: np.add.reduceat(np.append(of_words, 0)[own.at], own.starts)
+        base = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
         return pa.table({
-            "doc_id": chunk.column("doc_ids").combine_chunks().flatten(), "held_out": chunk.column("held_out").combine_chunks().flatten(), "n_tokens": sizes + 1,
-            "n_known": np.round(total(known)).astype(np.int64), "base_score": total(base), "score": total(score),
+            "doc_id": chunk.column("doc_ids").combine_chunks().flatten(), "held_out": chunk.column("held_out").combine_chunks().flatten(), "n_tokens": total(np.ones(len(n), np.int64)),
+            "n_known": total((n > 0).astype(np.int64)), "base_score": total(base), "score": total(spelling) + np.add.reduceat(np.where(own.nth > 0, np.log10(chance), 0), own.starts),
         })
 
+    with shuffles_removed(documents.sparkSession):
+        for _ in range(DEPTH + 1):
+            asked = texts.groupBy("chunk").cogroup(answers.groupBy("part")).applyInArrow(ask, "part string, step int, nth int, keys binary, adds binary")
+            answers = answers.unionByName(saved(_summed(asked), "runs"))
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    texts = chunks.select("chunk", "doc_ids", "held_out", "sizes", "places")
-    scored = texts.groupBy("chunk").cogroup(values.groupBy("part")).applyInArrow(add_up, result)
-    return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
+    scores = texts.groupBy("chunk").cogroup(answers.groupBy("part")).applyInArrow(add_up, result)
+    return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridewatch.workspace import new_work_dir
 
@@ -21,6 +22,21 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, each query's shuffle files are removed when it ends, not when the driver next collects its garbage.
+
+    This is for steps that store what they make, so that many of them take no more disk than the largest.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def own_columns(documents: DataFrame, *names: str) -> DataFrame:
     """Only the named columns, so that further columns never clash with an operator's own."""
     return documents.select(*(F.col(f"`{n}`") for n in names))

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridewatch.llm import suffix_lm
-from ridewatch.llm.suffix_lm import OTHER, TEXT_END, language_model_scores
+from ridewatch.llm.suffix_lm import language_model_scores
 
-START = -1
+START, END = "<", ">"
 
 
 def _texts(rng: random.Random) -> list[list[str]]:
@@ -30,34 +30,31 @@ def _texts(rng: random.Random) -> list[list[str]]:
 def _stated(learned: list[list[str]]):
     """The log10 probability of a text of seen words, as a function."""
     counts = Counter(w for t in learned for w in t)
-    tokens = sum(counts.values()) + len(learned)
-    common = {w: i for i, w in enumerate(sorted(counts)) if counts[w] >= max(5, tokens / 1000)}
-    symbols = lambda text: [common.get(w, OTHER) for w in text] + [TEXT_END]
     after = defaultdict(Counter)
     for text in learned:
-        row = [START, *symbols(text)]
+        row = [START, *text, END]
         for i in range(1, len(row)):
-            for length in range(4):
-                if length <= i:
-                    after[tuple(row[i - length : i])][row[i]] += 1
+            for length in range(1, min(3, i) + 1):
+                after[tuple(row[i - length : i])][row[i]] += 1
+    kinds = list(counts.values())
+    less = (kinds.count(1) + 1) / (kinds.count(1) + 2 * kinds.count(2) + 2)
+    tokens = sum(kinds) + len(learned)
 
     @cache
-    def chance(context: tuple, symbol: int) -> float:
-        shorter = (lambda s: chance(context[1:], s)) if context else (lambda s: 1 / 1002)
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            return ((len(learned) + 1 if word == END else counts[word]) - less) / (tokens + 1)
+        shorter = lambda w: chance(context[1:], w)
         seen, total = after[context], sum(after[context].values())
-        own = lambda s: (seen[s] + 5 * shorter(s)) / (total + 5)
+        own = lambda w: (seen[w] + 5 * shorter(w)) / (total + 5)
         rest = 5 / (total + 5)
-        gain = sum(own(s) * math.log(own(s) / shorter(s)) for s in list(seen) if seen[s])
-        gain += (1 - sum(shorter(s) for s in list(seen) if seen[s])) * rest * math.log(rest)
-        return own(symbol) if not context or total * gain >= 10 else shorter(symbol)
-
-    other = [n for w, n in counts.items() if w not in common]
-    less = (other.count(1) + 1) / (other.count(1) + 2 * other.count(2) + 2)
+        gain = sum(own(w) * math.log(own(w) / shorter(w)) for w in list(seen) if seen[w])
+        gain += (1 - sum(shorter(w) for w in list(seen) if seen[w])) * rest * math.log(rest)
+        return own(word) if total * gain >= 10 else shorter(word)
 
     def score(text: list[str]) -> float:
-        row = [START, *symbols(text)]
-        after_those = sum(math.log10(chance(tuple(row[max(0, i - 3) : i]), row[i])) for i in range(1, len(row)))
-        return after_those + sum(math.log10((counts[w] - less) / sum(other)) for w in text if w not in common)
+        row = [START, *text, END]
+        return sum(math.log10(chance(tuple(row[max(0, i - 3) : i]), row[i])) for i in range(1, len(row)))
 
     return score
 
@@ -75,3 +72,13 @@ def test_scores_of_seen_words(spark, monkeypatch, grouped):
         assert math.isclose(got[i], score(text), rel_tol=1e-6)
     fox, owl = got[len(learned)], got[len(learned) + 1]
     assert fox > owl + 0.5  # "of" alone does not tell them apart
+
+
+def test_rare_words_are_contexts_of_their_own(spark):
+    rng = random.Random(5)
+    filler = [" ".join(rng.choices(["one", "two", "three"], k=1000)) for _ in range(10)]
+    pairs = ["amber lynx", "cobalt heron"] * 6  # each word 6 times in 10,000
+    rows = list(enumerate([*filler, *pairs, "amber lynx", "amber heron"]))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    score = {r.doc_id: r.score for r in language_model_scores(documents, F.col("doc_id") >= len(rows) - 2).collect()}
+    assert score[len(rows) - 2] > score[len(rows) - 1] + 0.5
