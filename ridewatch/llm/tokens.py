@@ -12,9 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
-from ridewatch.llm.arrays import column_bytes
+from ridewatch.llm.arrays import column_bytes, table_of
 
 _MARKS = string.punctuation.encode()
+_ENDS_STEM = table_of((string.ascii_letters + string.digits).encode())
 #: Bytes that a word and its ids take beside their own: two objects and a place in the table.
 _EACH = 100 + 2 * sys.getsizeof(b"")
 
@@ -34,6 +35,21 @@ def _stem(word: bytes) -> tuple[bytes, bytes]:
     return word, b""
 
 
+def _without_marks(words: pa.Array) -> tuple[list[bytes], list[int], list[bytes]]:
+    """Words without the punctuation after an ASCII letter or digit at their end, the places of those that had some, and it.
+
+    So a word is learned once, whatever stands after it.  Other words stay whole.
+    """
+    data, offsets = column_bytes(words)
+    starts, ends = offsets[:-1], offsets[1:]
+    cut = starts + pc.binary_length(pc.ascii_rtrim(words, string.punctuation)).to_numpy()
+    parts = (cut > starts) & (cut < ends) & ~pc.match_substring(words, "<").to_numpy(zero_copy_only=False)
+    parts[parts] = _ENDS_STEM[data[cut[parts] - 1]]
+    marked, raw = np.flatnonzero(parts), data.tobytes()
+    stems = [raw[a:z] for a, z in zip(starts.tolist(), np.where(parts, cut, ends).tolist())]
+    return stems, marked.tolist(), [raw[a:z] for a, z in zip(cut[marked].tolist(), ends[marked].tolist())]
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases, drops white space and parts letters from punctuation.
 
@@ -82,16 +98,17 @@ class WordEncoder:
         """For each UTF-8 text, its ids as little-endian unsigned 32-bit numbers."""
         split = pc.ascii_split_whitespace(pa.array([t if b"<" in t else t.lower() for t in texts], pa.binary()).cast(pa.string()))
         found = split.flatten().dictionary_encode()  # each different word is looked up once
-        data, offsets = column_bytes(found.dictionary)
-        raw, offsets = data.tobytes(), offsets.tolist()
-        words = [raw[a:z] for a, z in zip(offsets, offsets[1:])]
+        words, marked, marks = _without_marks(found.dictionary)
+        different = {*words, *marks}
         if self.held > self._remember:  # what comes again now is likely to come again later
             before, self._known, self.held = self._known, {}, 0
-            again = [w for w in words if w in before]
+            again = different.intersection(before)
             self._learn(again, [before[w] for w in again])
         self._known[b""] = b""
-        self._encode_fresh([w for w in words if w not in self._known])
+        self._encode_fresh(list(different.difference(self._known)))
         ids = [self._known[w] for w in words]
+        for i, mark in zip(marked, marks):
+            ids[i] += self._known[mark]
 
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         at = found.indices.to_numpy()

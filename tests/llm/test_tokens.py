@@ -96,3 +96,9 @@ def test_blank_texts_and_repeated_words_keep_their_places(tokenizer_file):
     encoder = WordEncoder(tokenizer_file, remember=0)
     for some in (texts, texts[:2], texts):
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode([t.encode() for t in some])] == expected[: len(some)]
+
+
+def test_a_word_is_learned_once_whatever_stands_after_it(tokenizer_file):
+    encoder = WordEncoder(tokenizer_file)
+    encoder.encode([b"Owl, owl. owl!?", b"owl owl's. 7, --"])
+    assert set(encoder._known) == {b"", b"owl", b",", b".", b"!?", b"owl's", b"7", b"--"}
